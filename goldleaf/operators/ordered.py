@@ -6,11 +6,11 @@ one task. A window partitioned by a low-cardinality column (five regions, one
 of them holding 40% of the rows) is barely better. The functions here keep
 the same results but spread the work:
 
-1. ``range_buckets`` cuts the sort order into contiguous key ranges, with
-   split points taken from a bounded sample of the sort key. Equal keys always
+1. ``range_buckets`` cuts the leading sort column into contiguous ranges,
+   with split points from one approximate-percentile pass. Equal keys always
    land in the same range, so ties stay together.
-2. The window runs inside each range (partitioned by the range id), in
-   parallel over all ranges.
+2. The window runs inside each range (partitioned by the range id and any
+   grouping columns), in parallel over all ranges.
 3. A per-range summary (one row per range and group, so its size is bounded by
    the number of ranges plus groups) supplies what earlier ranges contribute:
    their sum, or their last value.
@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 BUCKET = "_range_bucket"
 # Sample rows drawn per range when choosing split points.
@@ -43,47 +44,51 @@ def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_boundaries(df: DataFrame, keys: Sequence[str], n: int) -> list:
-    """Up to ``n - 1`` ascending split points of the composite key ``keys``
-    (NULLs first), chosen from a sample bounded by ``MAX_SAMPLE_ROWS``."""
+def range_boundaries(df: DataFrame, key: str, n: int) -> list:
+    """Up to ``n - 1`` ascending split points of column ``key`` that cut its
+    non-NULL values into ``n`` ranges of about equal row counts.
+
+    Orderable numeric and date-time columns use one ``percentile_approx``
+    aggregate (mergeable per-partition sketches, so one distributed pass and
+    ``n - 1`` values back to the driver). Other types fall back to a sample
+    bounded by ``MAX_SAMPLE_ROWS``.
+    """
     if n <= 1:
         return []
-    keyed = df.select(*keys)
-    total = keyed.count()
-    if total == 0:
-        return []
-    want = min(MAX_SAMPLE_ROWS, n * SAMPLE_PER_BUCKET)
-    sample = keyed if total <= want else keyed.sample(fraction=min(1.0, 2.0 * want / total), seed=17)
-    rows = sample.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(MAX_SAMPLE_ROWS).collect()
-    if not rows:
-        return []
-    step = len(rows) / n
+    dtype = df.schema[key].dataType
+    if isinstance(dtype, (NumericType, DateType, TimestampType, TimestampNTZType)):
+        probs = [i / n for i in range(1, n)]
+        row = df.agg(F.percentile_approx(key, probs, 10_000).alias("_b")).first()
+        values = row["_b"] or []
+    else:
+        keyed = df.select(key).where(F.col(key).isNotNull())
+        total = keyed.count()
+        want = min(MAX_SAMPLE_ROWS, n * SAMPLE_PER_BUCKET)
+        sample = keyed if total <= want else keyed.sample(fraction=min(1.0, 2.0 * want / total), seed=17)
+        rows = [r[0] for r in sample.orderBy(key).limit(MAX_SAMPLE_ROWS).collect()]
+        step = len(rows) / n if rows else 0
+        values = [rows[min(len(rows) - 1, int(math.floor(i * step)))] for i in range(1, n)] if rows else []
     picks = []
-    for i in range(1, n):
-        row = tuple(rows[min(len(rows) - 1, int(math.floor(i * step)))])
-        if not picks or picks[-1] != row:
-            picks.append(row)
+    for v in values:
+        if v is not None and (not picks or picks[-1] != v):
+            picks.append(v)
     return picks
 
 
-def range_buckets(df: DataFrame, keys: Sequence[str], n: int | None = None) -> DataFrame:
-    """Add ``_range_bucket``: the index of the key range holding each row.
+def range_buckets(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
+    """Add ``_range_bucket``: the index of the ``key`` range holding each row.
 
-    Rows with equal ``keys`` share a bucket, and every key of bucket ``i``
-    sorts before every key of bucket ``i + 1`` (ascending, NULLs first).
+    Rows with equal ``key`` share a bucket, every key of bucket ``i`` sorts
+    before every key of bucket ``i + 1``, and NULL keys go to bucket 0 (so
+    the order is ascending with NULLs first).
     """
     n = n or default_buckets(df)
-    bounds = range_boundaries(df, keys, n)
+    bounds = range_boundaries(df, key, n)
     if not bounds:
         return df.withColumn(BUCKET, F.lit(0))
-    types = {f.name: f.dataType for f in df.schema.fields}
-
-    def as_struct(values) -> Column:
-        return F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, values)])
-
-    key = F.struct(*[F.col(k).alias(k) for k in keys])
-    literal = F.array(*[as_struct(b) for b in bounds])
-    return df.withColumn(BUCKET, F.size(F.filter(literal, lambda b: b <= key)))
+    dtype = df.schema[key].dataType
+    literal = F.array(*[F.lit(b).cast(dtype) for b in bounds])
+    return df.withColumn(BUCKET, F.coalesce(F.size(F.filter(literal, lambda b: b <= F.col(key))), F.lit(0)))
 
 
 def prefix_sum(
@@ -99,15 +104,18 @@ def prefix_sum(
     ``RANGE UNBOUNDED PRECEDING`` frame). Partition values match NULL-safely.
     Meant for one row per distinct key; see the module notes."""
     part = list(partition)
-    b = range_buckets(df, part + list(order), n)
+    b = range_buckets(df, order[0], n)
     local = Window.partitionBy(BUCKET, *part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     b = b.withColumn("_local", F.sum(value).over(local))
     totals = b.groupBy(BUCKET, *part).agg(F.sum(value).alias("_bucket_sum"))
     earlier = Window.partitionBy(*part).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)))
-    offsets = offsets.drop("_bucket_sum")
+    offsets = totals.withColumn("_offset", F.sum("_bucket_sum").over(earlier)).drop("_bucket_sum")
     joined = join_back(b, offsets, [BUCKET, *part])
-    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_local", "_offset", BUCKET)
+    # Like SQL SUM: NULL only while every value so far is NULL.
+    local, offset = F.col("_local"), F.col("_offset")
+    total = F.when(local.isNull() & offset.isNull(), F.lit(None)).otherwise(
+        F.coalesce(local, F.lit(0)) + F.coalesce(offset, F.lit(0)))
+    return joined.withColumn(out, total).drop("_local", "_offset", BUCKET)
 
 
 def previous_value(
@@ -122,7 +130,7 @@ def previous_value(
     same ``partition`` (NULL on the first row). Expects distinct keys: rows
     with equal ``partition + order`` have no defined order among themselves."""
     part = list(partition)
-    b = range_buckets(df, part + list(order), n)
+    b = range_buckets(df, order[0], n)
     ordering = [F.col(c).asc_nulls_first() for c in order]
     local = Window.partitionBy(BUCKET, *part).orderBy(*ordering)
     b = (b.withColumn(out, F.lag(value, 1).over(local))

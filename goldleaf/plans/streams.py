@@ -8,6 +8,7 @@ run's folder, so calling ``start`` again resumes instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,12 @@ class StreamRun:
 
     @classmethod
     def create(cls, spark: SparkSession, job: str, root: str | None = None) -> StreamRun:
+        """Bind ``job`` to ``root`` (a fresh run folder when omitted). The sink
+        table's name and the checkpoint derive from the folder, so calling
+        the job again with the same ``root`` resumes the same stream."""
         location = root or new_run_location(spark, job)
-        return cls(spark, TableStore(spark, location), unique_table_name(job), f"{location}/_checkpoints/{job}")
+        suffix = hashlib.sha1(location.encode()).hexdigest()[:10]
+        return cls(spark, TableStore(spark, location), f"{job}_{suffix}", f"{location}/_checkpoints/{job}")
 
     def result(self) -> DataFrame:
         return self.spark.table(self.table)
