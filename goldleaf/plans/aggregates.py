@@ -51,8 +51,8 @@ def _category_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def category_margin(spark: SparkSession, base: str) -> DataFrame:
     """Markup of each category's sales over its cost basis, in percent."""
-    # The cost table is a fixed reference list of a handful of categories.
-    costs = F.broadcast(table(spark, base, "category_cost"))
+    # No hint: the planner broadcasts the cost list by its measured size.
+    costs = table(spark, base, "category_cost")
     out = margin(_category_sales(spark, base), costs, "category", "total_sales", "cost_basis")
     return out.select("category", "total_sales", "cost_basis", "margin_percent")
 

@@ -55,8 +55,9 @@ def staff_department_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Each employee row with its department's name; unknown departments drop."""
     staff = table(spark, base, "staff_raw").select("employee_id", "name", "department_id")
     departments = table(spark, base, "department")
-    # The department list is a fixed lookup of a few dozen rows.
-    joined = staff.join(F.broadcast(departments), "department_id", "inner")
+    # No hint: the planner broadcasts the department list when its measured
+    # size is under the broadcast threshold, and shuffles otherwise.
+    joined = staff.join(departments, "department_id", "inner")
     return joined.select("employee_id", "name", "department_name")
 
 

@@ -1,7 +1,7 @@
 """Sources and sinks: landed files, inline relations and named tables."""
 
 from goldleaf.sources.catalog import TableStore
-from goldleaf.sources.files import from_rows, read_csv, read_parquet_table, values
+from goldleaf.sources.files import from_rows, read_csv, read_parquet_table, sql_query, values
 from goldleaf.sources.storage import (
     ensure_checkpoint_dir,
     new_run_location,
@@ -10,6 +10,6 @@ from goldleaf.sources.storage import (
 )
 
 __all__ = [
-    "TableStore", "from_rows", "read_csv", "read_parquet_table", "values",
+    "TableStore", "from_rows", "read_csv", "read_parquet_table", "sql_query", "values",
     "ensure_checkpoint_dir", "new_run_location", "storage_root", "unique_table_name",
 ]

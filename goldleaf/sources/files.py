@@ -30,3 +30,11 @@ def from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str | No
 def values(spark: SparkSession, rows: str, columns: str) -> DataFrame:
     """An inline ``VALUES`` relation, e.g. ``values(spark, "(0, 'low'), (1, 'high')", "key, category")``."""
     return spark.sql(f"SELECT * FROM VALUES {rows} AS t({columns})")
+
+
+def sql_query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
+    """Run ``sql`` after exposing each keyword argument as a session view of
+    that name, e.g. ``sql_query(spark, "SELECT ... FROM sales", sales=df)``."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
