@@ -41,13 +41,24 @@ def flag_orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 def full_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               out_key: str) -> DataFrame:
     """Full outer join keeping unmatched rows of both sides; ``out_key`` is the
-    left key, or the right key where there is no left row."""
-    lhs = left.withColumn("_left_present", F.lit(True))
+    left key, or the right key where there is no left row.
+
+    Written as a left join plus the right rows whose key never occurs on the
+    left (an anti join against the distinct left keys). The result equals a
+    full outer join, but AQE can split a hot left key in the left join, which
+    it cannot do for a full outer join.
+    """
     r = right.withColumnRenamed(right_key, "_right_key")
-    joined = lhs.join(r, lhs[left_key] == r["_right_key"], "full")
-    key = F.when(F.col("_left_present"), F.col(left_key)).otherwise(F.col("_right_key"))
-    rest = [c for c in joined.columns if c not in (left_key, "_right_key", "_left_present")]
-    return joined.select(key.alias(out_key), *rest)
+    matched = left.join(r, left[left_key] == r["_right_key"], "left")
+    left_keys = left.select(F.col(left_key).alias("_lkey")).where(F.col("_lkey").isNotNull()).distinct()
+    unmatched = r.join(left_keys, r["_right_key"] == left_keys["_lkey"], "left_anti")
+    rest_left = [c for c in left.columns if c != left_key]
+    rest_right = [c for c in r.columns if c != "_right_key"]
+    first = matched.select(F.col(left_key).alias(out_key), *rest_left, *rest_right)
+    second = unmatched.select(F.col("_right_key").alias(out_key),
+                              *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in rest_left],
+                              *rest_right)
+    return first.unionByName(second)
 
 
 def copartitioned_join(left: DataFrame, right: DataFrame, on: str, n: int,

@@ -106,8 +106,12 @@ def compact(store: TableStore, name: str, n: int) -> str:
 def write_bucketed(store: TableStore, df: DataFrame, name: str, key: str, buckets: int) -> str:
     """Bucket by ``key`` into ``buckets`` buckets, sorted by ``key`` inside each
     file, so an equality lookup on ``key`` reads a single bucket and a join on
-    ``key`` with a table bucketed the same way needs no shuffle."""
-    return store.write(df, name, bucket_by=[key], buckets=buckets, sort_by=[key])
+    ``key`` with a table bucketed the same way needs no shuffle. Rows are
+    first hash-distributed by ``key`` into ``buckets`` tasks (the same hash
+    the bucketing uses), so each task writes one file per bucket rather than
+    every task writing a small file into every bucket."""
+    return store.write(df.repartition(buckets, F.col(key)), name, bucket_by=[key], buckets=buckets,
+                       sort_by=[key])
 
 
 def lookup_bucketed(store: TableStore, name: str, key: str, value) -> DataFrame:

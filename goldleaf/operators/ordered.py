@@ -35,39 +35,48 @@ BUCKET = "_range_bucket"
 SAMPLE_PER_BUCKET = 64
 # Upper bound on the sample collected to the driver, whatever the table size.
 MAX_SAMPLE_ROWS = 200_000
+# Target rows per range, and the finest split the percentile pass offers.
+ROWS_PER_RANGE = 5_000_000
+PERCENTILE_GRID = 4096
+PERCENTILE_ACCURACY = 100_000
 # Counts above this are expanded in several tasks (see ``expand_counts``).
 EXPAND_CHUNK = 250_000
 
 
 def default_buckets(df: DataFrame) -> int:
-    """One range per shuffle partition of the session."""
+    """At least one range per shuffle partition of the session."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_boundaries(df: DataFrame, key: str, n: int) -> list:
-    """Up to ``n - 1`` ascending split points of column ``key`` that cut its
-    non-NULL values into ``n`` ranges of about equal row counts.
+def range_boundaries(df: DataFrame, key: str, n: int | None = None) -> list:
+    """Ascending split points of column ``key`` that cut its non-NULL values
+    into ranges of about equal row counts.
 
-    Orderable numeric and date-time columns use one ``percentile_approx``
-    aggregate (mergeable per-partition sketches, so one distributed pass and
-    ``n - 1`` values back to the driver). Other types fall back to a sample
-    bounded by ``MAX_SAMPLE_ROWS``.
+    With ``n`` unset, the number of ranges grows with the data: one per
+    ``ROWS_PER_RANGE`` rows, at least one per shuffle partition and at most
+    ``PERCENTILE_GRID``. Numeric and date-time keys get the row count and a
+    fine percentile grid from one aggregate pass (mergeable per-partition
+    sketches; only the grid comes back to the driver). Other types use a
+    sample bounded by ``MAX_SAMPLE_ROWS``.
     """
-    if n <= 1:
-        return []
+    floor = default_buckets(df)
     dtype = df.schema[key].dataType
     if isinstance(dtype, (NumericType, DateType, TimestampType, TimestampNTZType)):
-        probs = [i / n for i in range(1, n)]
-        row = df.agg(F.percentile_approx(key, probs, 10_000).alias("_b")).first()
-        values = row["_b"] or []
+        grid = [i / PERCENTILE_GRID for i in range(1, PERCENTILE_GRID)]
+        row = df.agg(F.count(key).alias("_n"),
+                     F.percentile_approx(key, grid, PERCENTILE_ACCURACY).alias("_b")).first()
+        total, points = row["_n"], row["_b"] or []
+        ranges = n or _ranges_for(total, floor)
+        values = [points[min(len(points) - 1, (i * len(grid)) // ranges)] for i in range(1, ranges)] if points else []
     else:
         keyed = df.select(key).where(F.col(key).isNotNull())
         total = keyed.count()
-        want = min(MAX_SAMPLE_ROWS, n * SAMPLE_PER_BUCKET)
+        ranges = n or _ranges_for(total, floor)
+        want = min(MAX_SAMPLE_ROWS, ranges * SAMPLE_PER_BUCKET)
         sample = keyed if total <= want else keyed.sample(fraction=min(1.0, 2.0 * want / total), seed=17)
         rows = [r[0] for r in sample.orderBy(key).limit(MAX_SAMPLE_ROWS).collect()]
-        step = len(rows) / n if rows else 0
-        values = [rows[min(len(rows) - 1, int(math.floor(i * step)))] for i in range(1, n)] if rows else []
+        step = len(rows) / ranges if rows else 0
+        values = [rows[min(len(rows) - 1, int(math.floor(i * step)))] for i in range(1, ranges)] if rows else []
     picks = []
     for v in values:
         if v is not None and (not picks or picks[-1] != v):
@@ -75,6 +84,10 @@ def range_boundaries(df: DataFrame, key: str, n: int) -> list:
     return picks
 
 
+def _ranges_for(total: int, floor: int) -> int:
+    return max(1, min(PERCENTILE_GRID, max(floor, -(-total // ROWS_PER_RANGE))))
+
+
 def range_buckets(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
     """Add ``_range_bucket``: the index of the ``key`` range holding each row.
 
@@ -82,7 +95,6 @@ def range_buckets(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
     before every key of bucket ``i + 1``, and NULL keys go to bucket 0 (so
     the order is ascending with NULLs first).
     """
-    n = n or default_buckets(df)
     bounds = range_boundaries(df, key, n)
     if not bounds:
         return df.withColumn(BUCKET, F.lit(0))
