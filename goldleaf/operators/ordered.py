@@ -35,10 +35,11 @@ BUCKET = "_range_bucket"
 SAMPLE_PER_BUCKET = 64
 # Upper bound on the sample collected to the driver, whatever the table size.
 MAX_SAMPLE_ROWS = 200_000
-# Target rows per range, and the finest split the percentile pass offers.
+# Target rows per range; the first percentile pass offers COARSE_GRID
+# ranges, a second pass (large inputs only) up to MAX_RANGES.
 ROWS_PER_RANGE = 5_000_000
-PERCENTILE_GRID = 4096
-PERCENTILE_ACCURACY = 100_000
+COARSE_GRID = 256
+MAX_RANGES = 8192
 # Counts above this are expanded in several tasks (see ``expand_counts``).
 EXPAND_CHUNK = 250_000
 
@@ -54,20 +55,23 @@ def range_boundaries(df: DataFrame, key: str, n: int | None = None) -> list:
 
     With ``n`` unset, the number of ranges grows with the data: one per
     ``ROWS_PER_RANGE`` rows, at least one per shuffle partition and at most
-    ``PERCENTILE_GRID``. Numeric and date-time keys get the row count and a
-    fine percentile grid from one aggregate pass (mergeable per-partition
-    sketches; only the grid comes back to the driver). Other types use a
-    sample bounded by ``MAX_SAMPLE_ROWS``.
+    ``MAX_RANGES``. Numeric and date-time keys get the row count and a
+    percentile grid from one aggregate pass (mergeable per-partition
+    sketches; only the grid comes back to the driver), plus a finer pass
+    when the count asks for more ranges than the first grid has. Other types
+    use a sample bounded by ``MAX_SAMPLE_ROWS``.
     """
     floor = default_buckets(df)
     dtype = df.schema[key].dataType
     if isinstance(dtype, (NumericType, DateType, TimestampType, TimestampNTZType)):
-        grid = [i / PERCENTILE_GRID for i in range(1, PERCENTILE_GRID)]
-        row = df.agg(F.count(key).alias("_n"),
-                     F.percentile_approx(key, grid, PERCENTILE_ACCURACY).alias("_b")).first()
-        total, points = row["_n"], row["_b"] or []
+        total, points = _count_and_grid(df, key, COARSE_GRID)
         ranges = n or _ranges_for(total, floor)
-        values = [points[min(len(points) - 1, (i * len(grid)) // ranges)] for i in range(1, ranges)] if points else []
+        if ranges > COARSE_GRID:
+            # Only large inputs get here; a second, finer pass is then cheap
+            # next to the work it balances.
+            _, points = _count_and_grid(df, key, ranges)
+        grid = len(points) + 1
+        values = [points[min(len(points) - 1, max(0, (i * grid) // ranges - 1))] for i in range(1, ranges)] if points else []
     else:
         keyed = df.select(key).where(F.col(key).isNotNull())
         total = keyed.count()
@@ -85,7 +89,16 @@ def range_boundaries(df: DataFrame, key: str, n: int | None = None) -> list:
 
 
 def _ranges_for(total: int, floor: int) -> int:
-    return max(1, min(PERCENTILE_GRID, max(floor, -(-total // ROWS_PER_RANGE))))
+    return max(1, min(MAX_RANGES, max(floor, -(-total // ROWS_PER_RANGE))))
+
+
+def _count_and_grid(df: DataFrame, key: str, grid: int) -> tuple[int, list]:
+    """Non-NULL count and the ``grid - 1`` inner percentiles of ``key``, in one
+    aggregate pass; the sketch accuracy follows the grid's resolution."""
+    probs = [i / grid for i in range(1, grid)]
+    accuracy = max(10_000, 10 * grid)
+    row = df.agg(F.count(key).alias("_n"), F.percentile_approx(key, probs, accuracy).alias("_b")).first()
+    return row["_n"], row["_b"] or []
 
 
 def range_buckets(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
