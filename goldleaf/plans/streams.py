@@ -55,29 +55,34 @@ def order_files(spark: SparkSession, base: str) -> DataFrame:
     return jobs.file_stream(spark, base, ORDER_RAW_SCHEMA, glob="order_raw.parquet")
 
 
-def _memory_name(job: str) -> str:
-    return unique_table_name(job)
+def _sink_run(spark: SparkSession, stream: DataFrame, job: str, root: str | None) -> DataFrame:
+    """Run ``stream`` into a checkpointed table until caught up; return the table.
+
+    The table is in the catalog from the first batch on, so it can be queried
+    by name while the stream runs, and unlike the memory sink its rows stay on
+    shared storage instead of accumulating in driver memory.
+    """
+    run = StreamRun.create(spark, job, root)
+    jobs.to_table(stream, run.table, run.checkpoint, path=run.store.location(run.table))()
+    return run.result()
 
 
-def rate_stream_capture(spark: SparkSession, base: str) -> DataFrame:
-    """Capture the stream into an in-memory table, queryable by name while it
-    runs; read after the stream has caught up and stopped."""
-    name = _memory_name("rate_capture")
-    jobs.run_until_caught_up(jobs.to_memory(rate_ticks(spark, base), name))
-    return spark.table(name)
+def rate_stream_capture(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Capture the stream into a named table, queryable while it runs; the
+    result is read after the stream has caught up and stopped."""
+    return _sink_run(spark, rate_ticks(spark, base), "rate_capture", root)
 
 
-def rate_stream_transform(spark: SparkSession, base: str) -> DataFrame:
+def rate_stream_transform(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stateless derived column ``value_x10`` on every row."""
-    name = _memory_name("rate_transform")
     derived = jobs.derive(rate_ticks(spark, base), value_x10=F.col("value") * F.lit(10))
-    jobs.run_until_caught_up(jobs.to_memory(derived.select("value", "value_x10"), name))
-    return spark.table(name)
+    return _sink_run(spark, derived.select("value", "value_x10"), "rate_transform", root)
 
 
 def rate_stream_running_count(spark: SparkSession, base: str) -> DataFrame:
-    """Global running count, re-emitted in full after every batch."""
-    name = _memory_name("rate_running_count")
+    """Global running count, re-emitted in full after every batch. The result
+    is a single row, so the in-memory sink is the right size for it."""
+    name = unique_table_name("rate_running_count")
     counts = jobs.running_count(rate_ticks(spark, base))
     jobs.run_until_caught_up(jobs.to_memory(counts, name, mode="complete"))
     return spark.table(name)
@@ -90,16 +95,14 @@ def rate_stream_table_sink(spark: SparkSession, base: str, root: str | None = No
     return run.result()
 
 
-def rate_stream_static_join(spark: SparkSession, base: str) -> DataFrame:
+def rate_stream_static_join(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Each tick with the category of its value's parity."""
-    name = _memory_name("rate_static_join")
     # A fixed two-row dimension: broadcasting it is always safe.
     dim = F.broadcast(spark.sql(f"SELECT * FROM VALUES {PARITY_CATEGORIES} AS t(key, category)"))
     ticks = rate_ticks(spark, base)
     joined = jobs.enrich_static(ticks, dim, F.pmod(ticks["value"], F.lit(2)) == dim["key"],
                                 ["timestamp", "value", "key", "category"])
-    jobs.run_until_caught_up(jobs.to_memory(joined, name))
-    return spark.table(name)
+    return _sink_run(spark, joined, "rate_static_join", root)
 
 
 def order_stream_bronze_append(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
