@@ -309,3 +309,36 @@ def test_parse_ymd_date(spark, text, expected):
     from goldleaf.functions import parse_ymd_date
     got = spark.createDataFrame([(text,)], "s string").select(parse_ymd_date("s")).first()[0]
     assert got == expected
+
+
+def test_stream_count_state_survives_restart(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(f"{odd_dir}/order_raw.parquet")
+    raw.filter("order_id % 3 = 0").write.parquet(f"{landing}/wave=1")
+    store = TableStore(spark, root)
+
+    def run():
+        from goldleaf.functions import clean_region
+        stream = stream_jobs.file_stream(spark, f"{landing}/wave=*", ORDER_RAW_SCHEMA)
+        counts = stream_jobs.running_count(stream.withColumn("region_clean", clean_region("region")),
+                                           ["region_clean"], name="row_count")
+        stream_jobs.to_replaced_table(counts, store, "region_counts", f"{root}/_checkpoint")()
+        return {r.region_clean: r.row_count for r in store.read("region_counts").collect()}
+
+    first = run()
+    raw.filter("order_id % 3 <> 0").write.parquet(f"{landing}/wave=2")
+    final = run()
+    from goldleaf.functions import clean_region
+    expected = {r[0]: r[1] for r in raw.groupBy(clean_region("region")).count().collect()}
+    assert final == expected
+    assert sum(first.values()) < sum(final.values())
+
+
+def test_typed_load_appends_and_keeps_table(spark, odd_dir):
+    from goldleaf.plans.quality import load_typed_orders
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    raw = order_raw(spark, odd_dir)
+    once = load_typed_orders(store, raw, "typed_twice").count()
+    twice = load_typed_orders(store, raw, "typed_twice").count()
+    assert (once, twice) == (raw.count(), 2 * raw.count())
