@@ -65,7 +65,7 @@ def zorder_key(cols: Sequence[str], bits: int = 16):
     key = F.lit(0).cast("long")
     for bit in range(bits - 1, -1, -1):
         for p in parts:
-            key = F.shiftleft(key, 1) | (F.shiftright(p, bit) & F.lit(1))
+            key = F.shiftleft(key, 1).bitwiseOR(F.shiftright(p, bit).bitwiseAND(F.lit(1).cast("long")))
     return key
 
 

@@ -100,7 +100,3 @@ def file_skipping_report(spark: SparkSession, base: str, value: int = LOOKUP_CUS
     layout.write_partitioned(store, rows, name, ["region_clean"])
     return layout.skipping_report(store.read(name), "customer_id", value)
 
-
-def files_of(df: DataFrame) -> DataFrame:
-    """Data file path of every row, for layout assertions."""
-    return df.select(F.col("_metadata.file_path").alias("file_path"), "*")

@@ -1,15 +1,14 @@
-"""Sources and sinks: landed files, inline relations and named tables."""
+"""Sources and sinks: landed files, SQL over views and named tables."""
 
 from goldleaf.sources.catalog import TableStore
-from goldleaf.sources.files import from_rows, read_csv, read_parquet_table, sql_query, values
+from goldleaf.sources.files import read_csv, read_parquet_table, sql_query
 from goldleaf.sources.storage import (
-    ensure_checkpoint_dir,
     new_run_location,
     storage_root,
     unique_table_name,
 )
 
 __all__ = [
-    "TableStore", "from_rows", "read_csv", "read_parquet_table", "sql_query", "values",
-    "ensure_checkpoint_dir", "new_run_location", "storage_root", "unique_table_name",
+    "TableStore", "read_csv", "read_parquet_table", "sql_query",
+    "new_run_location", "storage_root", "unique_table_name",
 ]

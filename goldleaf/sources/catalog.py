@@ -114,10 +114,6 @@ class TableStore:
                 return r.data_type
         raise KeyError(name)
 
-    def data_files(self, name: str) -> list[str]:
-        """Data files of the table's current version (small metadata listing)."""
-        return list(self.spark.table(name).inputFiles())
-
     def _swap(self, staging: str, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")

@@ -1,9 +1,7 @@
-"""Readers for landed files and small inline relations."""
+"""Readers for landed files, and SQL over session views."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,16 +20,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str | None = None) -> DataFrame:
-    """A small relation from Python rows, e.g. a lookup table or a change set."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def values(spark: SparkSession, rows: str, columns: str) -> DataFrame:
-    """An inline ``VALUES`` relation, e.g. ``values(spark, "(0, 'low'), (1, 'high')", "key, category")``."""
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS t({columns})")
-
-
 def sql_query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
     """Run ``sql`` after exposing each keyword argument as a session view of
     that name, e.g. ``sql_query(spark, "SELECT ... FROM sales", sales=df)``."""

@@ -27,18 +27,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: reuse the configured folder and
-    register it with the context when it is not registered yet."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = storage_root(spark)
-    sc.setCheckpointDir(f"{root}/{PACKAGE_FOLDER}/rdd-checkpoints")
-    return sc.getCheckpointDir()
-
-
 def new_run_location(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     base = (root or storage_root(spark)).rstrip("/")

@@ -342,3 +342,19 @@ def test_typed_load_appends_and_keeps_table(spark, odd_dir):
     once = load_typed_orders(store, raw, "typed_twice").count()
     twice = load_typed_orders(store, raw, "typed_twice").count()
     assert (once, twice) == (raw.count(), 2 * raw.count())
+
+
+def test_zorder_two_columns_keeps_rows(spark, odd_dir):
+    from goldleaf.operators.layout import cluster_zorder
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    raw = order_raw(spark, odd_dir)
+    store.write(raw, "orders_z2")
+    cluster_zorder(store, "orders_z2", ["customer_id", "order_id"], 8)
+    out = store.read("orders_z2")
+    assert 1 <= len(out.inputFiles()) <= 8
+    assert same_bag(out.collect(), raw.collect())
+
+
+def test_salary_bands_dataframe_and_sql_agree(spark, odd_dir):
+    staff = spark.read.parquet(f"{odd_dir}/staff_raw.parquet")
+    assert same_bag(cleanse.staff_bands(staff).collect(), cleanse.staff_band_sql(spark, odd_dir).collect())
