@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 DIGITS_ONLY = r"\A[0-9]+\z"
 SIGNED_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 YEAR_MONTH_DAY = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# White space removed around numbers and dates: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 # Characters kept by phone normalisation: ASCII digits only.
 NON_DIGIT = r"[^0-9]"
 
@@ -26,8 +29,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
+    """Remove leading and trailing white space: spaces, tabs, line breaks,
+    vertical tabs and form feeds (the characters a regex ``\\s`` matches)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def trim_spaces(c: Column | str) -> Column:
@@ -94,9 +98,13 @@ def parse_decimal_amount(c: Column | str, precision: int = 10, scale: int = 2) -
 
 def parse_ymd_date(c: Column | str) -> Column:
     """Date from trimmed ``yyyy-M-d`` text (four-digit year, one- or two-digit
-    month and day) that names a real calendar date, else NULL."""
+    month and day) that names a real calendar date, else NULL.
+
+    The pattern fixes the shape; Spark's own string-to-date cast then checks
+    the calendar (February 30 gives NULL) without a formatter per row.
+    """
     s = strip_whitespace(c)
-    return F.when(s.rlike(YEAR_MONTH_DAY), F.try_to_date(s, "yyyy-M-d"))
+    return F.when(s.rlike(YEAR_MONTH_DAY), s.try_cast("date"))
 
 
 def normalize_phone(c: Column | str) -> Column:
