@@ -96,7 +96,8 @@ def src(name: str) -> Column:
 def upsert_totals(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Replace-not-add upsert of per-key totals: keys in ``new`` take its row,
     keys only in ``old`` keep theirs. NULL keys match each other."""
-    kept = old.join(new.select(key), old[key].eqNullSafe(new[key]), "left_anti")
+    new_keys = new.select(F.col(key).alias("_new_key"))
+    kept = old.join(new_keys, F.col(key).eqNullSafe(F.col("_new_key")), "left_anti")
     return new.unionByName(kept)
 
 
@@ -124,8 +125,9 @@ def scd2(
     """
     ts = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
     cols = dim.columns
-    history = dim.filter(~F.col(CURRENT))
-    current = dim.filter(F.col(CURRENT))
+    is_current = F.coalesce(F.col(CURRENT), F.lit(False))
+    history = dim.filter(~is_current)
+    current = dim.filter(is_current)
     s = source.select(F.col(key).alias("_skey"), F.col(tracked).alias("_stracked"))
     joined = current.join(s, current[key] == s["_skey"], "left")
     changed = (F.col("_skey").isNotNull() & F.col(tracked).isNotNull()

@@ -74,7 +74,7 @@ class TableStore:
             if sort_by:
                 writer = writer.sortBy(*sort_by)
         writer.saveAsTable(staging)
-        self._swap(staging, name)
+        self._swap(staging, name, version)
         return version
 
     def replace(self, df: DataFrame, name: str, **layout) -> str:
@@ -88,7 +88,7 @@ class TableStore:
         coerced = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target])
         coerced.write.insertInto(name)
 
-    def create(self, name: str, schema: StructType, if_exists: str = "keep") -> bool:
+    def create(self, name: str, schema: StructType | str, if_exists: str = "keep") -> bool:
         """Create an empty typed table. Returns True when a table was created.
 
         ``if_exists="keep"`` leaves an existing table alone;
@@ -114,7 +114,26 @@ class TableStore:
                 return r.data_type
         raise KeyError(name)
 
-    def _swap(self, staging: str, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    def _swap(self, staging: str, name: str, version: str) -> None:
+        """Point ``name`` at the freshly written ``staging`` table.
+
+        When the table exists with the same columns and no directory
+        partitions, its location is moved in one catalog update, so the name
+        never disappears. A partitioned table keeps per-partition locations
+        in the catalog, so it (and any table whose layout changes) is
+        re-registered instead: dropped and replaced by the staged entry.
+        """
+        if self.exists(name) and self._same_unpartitioned_layout(staging, name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            self.spark.sql(f"DROP TABLE {staging}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
+
+    def _same_unpartitioned_layout(self, staging: str, name: str) -> bool:
+        def layout(table: str) -> list:
+            return [(c.name, c.dataType, c.isPartition, c.isBucket) for c in self.spark.catalog.listColumns(table)]
+
+        new, old = layout(staging), layout(name)
+        return new == old and not any(part for _, _, part, _ in new)
