@@ -76,3 +76,23 @@ def customer_location_revenue(spark: SparkSession, base: str) -> DataFrame:
         F.sum("_rows").cast("long").alias("order_rows"),
         F.count(F.lit(1)).cast("long").alias("customers"),
     )
+
+
+def customer_location_at_order(spark: SparkSession, base: str) -> DataFrame:
+    """Each order with the customer version in force when it landed: the
+    dimension row with ``start_ts <= ingest_ts`` and ``ingest_ts < end_ts``
+    (an open version has no end). Orders before a customer's first version,
+    or with an unknown or NULL customer, keep NULL name and location.
+
+    An equi-join on the customer plus a range condition on the version's
+    validity: each customer has a handful of versions, so the join stays a
+    hash/sort-merge join on the key and a hot customer is split by AQE."""
+    orders = order_raw(spark, base).select("order_id", "customer_id", "ingest_ts")
+    versions = table(spark, base, "customer_dim").select(
+        F.col("cust_id").alias("_cust"), F.col("start_ts").alias("_start"), F.col("end_ts").alias("_end"),
+        "name", "location")
+    in_force = ((orders["customer_id"] == versions["_cust"]) & (versions["_start"] <= orders["ingest_ts"])
+                & (versions["_end"].isNull() | (orders["ingest_ts"] < versions["_end"])))
+    joined = orders.join(versions, in_force, "left")
+    return joined.select("order_id", "customer_id", "ingest_ts", "_start", "name", "location").withColumnRenamed(
+        "_start", "version_start_ts")
