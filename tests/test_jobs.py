@@ -358,3 +358,21 @@ def test_zorder_two_columns_keeps_rows(spark, odd_dir):
 def test_salary_bands_dataframe_and_sql_agree(spark, odd_dir):
     staff = spark.read.parquet(f"{odd_dir}/staff_raw.parquet")
     assert same_bag(cleanse.staff_bands(staff).collect(), cleanse.staff_band_sql(spark, odd_dir).collect())
+
+
+def test_live_rate_source_transform(spark):
+    import time as _time
+    from goldleaf.streaming import derive, rate_stream, to_memory
+    name = f"live_rate_{os.getpid()}"
+    stream = derive(rate_stream(spark, rows_per_second=200), value_x10=F.col("value") * 10)
+    query = to_memory(stream.select("value", "value_x10"), name).start()
+    try:
+        deadline = _time.time() + 60
+        while _time.time() < deadline and spark.table(name).count() < 50:
+            _time.sleep(0.5)
+    finally:
+        query.stop()
+    rows = spark.table(name).collect()
+    assert len(rows) >= 50
+    assert all(r.value_x10 == 10 * r.value for r in rows)
+    assert len({r.value for r in rows}) == len(rows)
