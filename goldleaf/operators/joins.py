@@ -75,14 +75,12 @@ def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION,
     total = df.count()
     if total == 0:
         return []
-    sample = df.select(key).where(F.col(key).isNotNull())
-    if total > sample_rows:
-        sample = sample.sample(fraction=sample_rows / total, seed=29)
-    counts = sample.groupBy(key).count()
-    n = sample.count()
-    if n == 0:
-        return []
-    rows = counts.filter(F.col("count") >= fraction * n).orderBy(F.desc("count")).limit(int(1 / fraction)).collect()
+    keys = df.select(key)
+    rate = min(1.0, sample_rows / total)
+    sample = keys if rate >= 1.0 else keys.sample(fraction=rate, seed=29)
+    threshold = max(2.0, fraction * total * rate)
+    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
+    rows = counts.filter(F.col("count") >= threshold).orderBy(F.desc("count")).limit(int(1 / fraction)).collect()
     return [r[0] for r in rows]
 
 

@@ -287,7 +287,8 @@ def test_skew_join_equals_plain_join(spark):
     orders = spark.createDataFrame(rows, "order_id long, customer_id long")
     caps = spark.createDataFrame([(c, t) for c in range(50) for t in range(2)] + [(None, 9)],
                                  "cust_id long, snapshot long")
-    from goldleaf.operators.joins import skew_join
+    from goldleaf.operators.joins import hot_keys, skew_join
+    assert hot_keys(orders, "customer_id") == [1]
     got = skew_join(orders, caps, "customer_id", "cust_id", salts=4)
     want = orders.join(caps, orders.customer_id == caps.cust_id)
     assert same_bag(got.select("order_id", "customer_id", "cust_id", "snapshot").collect(),
