@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with reference rows."""
+"""Order-insensitive comparison of Spark results with expected rows."""
 
 from __future__ import annotations
 
