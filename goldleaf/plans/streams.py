@@ -45,12 +45,12 @@ class StreamRun:
         return self.spark.table(self.table)
 
 
-def rate_ticks(spark: SparkSession, base: str) -> DataFrame:
+def _rate_ticks(spark: SparkSession, base: str) -> DataFrame:
     """The rate tick file read as a stream of (timestamp, value)."""
     return jobs.file_stream(spark, base, RATE_TICK_SCHEMA, glob="rate_tick.parquet")
 
 
-def order_files(spark: SparkSession, base: str) -> DataFrame:
+def _order_files(spark: SparkSession, base: str) -> DataFrame:
     """Landed order files read as a stream with the declared bronze schema."""
     return jobs.file_stream(spark, base, ORDER_RAW_SCHEMA, glob="order_raw.parquet")
 
@@ -70,12 +70,12 @@ def _sink_run(spark: SparkSession, stream: DataFrame, job: str, root: str | None
 def rate_stream_capture(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Capture the stream into a named table, queryable while it runs; the
     result is read after the stream has caught up and stopped."""
-    return _sink_run(spark, rate_ticks(spark, base), "rate_capture", root)
+    return _sink_run(spark, _rate_ticks(spark, base), "rate_capture", root)
 
 
 def rate_stream_transform(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stateless derived column ``value_x10`` on every row."""
-    derived = jobs.derive(rate_ticks(spark, base), value_x10=F.col("value") * F.lit(10))
+    derived = jobs.derive(_rate_ticks(spark, base), value_x10=F.col("value") * F.lit(10))
     return _sink_run(spark, derived.select("value", "value_x10"), "rate_transform", root)
 
 
@@ -83,7 +83,7 @@ def rate_stream_running_count(spark: SparkSession, base: str) -> DataFrame:
     """Global running count, re-emitted in full after every batch. The result
     is a single row, so the in-memory sink is the right size for it."""
     name = unique_table_name("rate_running_count")
-    counts = jobs.running_count(rate_ticks(spark, base))
+    counts = jobs.running_count(_rate_ticks(spark, base))
     jobs.run_until_caught_up(jobs.to_memory(counts, name, mode="complete"))
     return spark.table(name)
 
@@ -91,7 +91,7 @@ def rate_stream_running_count(spark: SparkSession, base: str) -> DataFrame:
 def rate_stream_table_sink(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Checkpointed append of the stream into a table."""
     run = StreamRun.create(spark, "rate_table_sink", root)
-    jobs.to_table(rate_ticks(spark, base), run.table, run.checkpoint, path=run.store.location(run.table))()
+    jobs.to_table(_rate_ticks(spark, base), run.table, run.checkpoint, path=run.store.location(run.table))()
     return run.result()
 
 
@@ -99,7 +99,7 @@ def rate_stream_static_join(spark: SparkSession, base: str, root: str | None = N
     """Each tick with the category of its value's parity."""
     # A fixed two-row dimension: broadcasting it is always safe.
     dim = F.broadcast(spark.sql(f"SELECT * FROM VALUES {PARITY_CATEGORIES} AS t(key, category)"))
-    ticks = rate_ticks(spark, base)
+    ticks = _rate_ticks(spark, base)
     joined = jobs.enrich_static(ticks, dim, F.pmod(ticks["value"], F.lit(2)) == dim["key"],
                                 ["timestamp", "value", "key", "category"])
     return _sink_run(spark, joined, "rate_static_join", root)
@@ -108,7 +108,7 @@ def rate_stream_static_join(spark: SparkSession, base: str, root: str | None = N
 def order_stream_bronze_append(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Landed order files appended unchanged to the bronze table."""
     run = StreamRun.create(spark, "order_stream_bronze", root)
-    jobs.to_table(order_files(spark, base), run.table, run.checkpoint, path=run.store.location(run.table))()
+    jobs.to_table(_order_files(spark, base), run.table, run.checkpoint, path=run.store.location(run.table))()
     return run.result()
 
 
@@ -116,7 +116,7 @@ def order_stream_region_count(spark: SparkSession, base: str, root: str | None =
     """Running row count per cleaned region; each batch publishes the full
     counts, and the aggregation state survives restarts."""
     run = StreamRun.create(spark, "order_stream_region_count", root)
-    orders = order_files(spark, base).withColumn("region_clean", clean_region("region"))
+    orders = _order_files(spark, base).withColumn("region_clean", clean_region("region"))
     counts = jobs.running_count(orders, ["region_clean"], name="row_count")
     jobs.to_replaced_table(counts, run.store, run.table, run.checkpoint)()
     return run.result()
@@ -125,7 +125,7 @@ def order_stream_region_count(spark: SparkSession, base: str, root: str | None =
 def order_stream_customer_enrich(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Streamed orders joined to the current customers, read once as a batch."""
     run = StreamRun.create(spark, "order_stream_enrich", root)
-    orders = order_files(spark, base)
+    orders = _order_files(spark, base)
     current = table(spark, base, "customer_dim").filter(F.col("current_flag")).select(
         F.col("cust_id"), "name", "location")
     joined = jobs.enrich_static(orders, current, orders["customer_id"] == current["cust_id"],
@@ -137,7 +137,7 @@ def order_stream_customer_enrich(spark: SparkSession, base: str, root: str | Non
 def order_stream_silver_cleanse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Streamed orders cleansed per row; valid rows appended to silver."""
     run = StreamRun.create(spark, "order_stream_silver", root)
-    silver = cleansed_orders(order_files(spark, base)).filter(is_valid_order()).select(
+    silver = cleansed_orders(_order_files(spark, base)).filter(is_valid_order()).select(
         "order_id", "customer_id", "order_date_clean", "amount_clean", "status_clean", "region_clean", "ingest_ts")
     jobs.to_table(silver, run.table, run.checkpoint, path=run.store.location(run.table))()
     return run.result()
