@@ -25,11 +25,12 @@ def summarize(df: DataFrame, keys: Sequence[str], **measures: Column) -> DataFra
 def above_average(df: DataFrame, key: str, value: str,
                   total: str = "total", mean: str = "mean_total") -> DataFrame:
     """Groups whose total of ``value`` exceeds the mean of the non-NULL group
-    totals, with both figures. The mean is one row, broadcast to the totals."""
+    totals, with both figures. The mean is a single aggregate value, fetched
+    once and applied as a literal."""
     totals = df.groupBy(key).agg(F.sum(value).alias(total))
-    avg = totals.agg(F.avg(total).alias(mean))
-    return (totals.crossJoin(F.broadcast(avg)).filter(F.col(total) > F.col(mean))
-                  .select(key, total, mean))
+    avg = totals.agg(F.avg(total)).first()[0]
+    mean_col = F.lit(avg).cast("double")
+    return totals.filter(F.col(total) > mean_col).select(key, total, mean_col.alias(mean))
 
 
 def margin(totals: DataFrame, costs: DataFrame, key: str, total: str, cost: str,
@@ -46,10 +47,8 @@ def rank_groups(totals: DataFrame, value: str, out: str) -> DataFrame:
     """``RANK()`` of groups by ``value`` descending; NULL values rank after all
     others, at 1 + the number of non-NULL values."""
     ranked = rank_desc_within(totals.withColumn("_all", F.lit(0)), value, out, ["_all"]).drop("_all")
-    non_null = totals.agg(F.count(value).alias("_non_null"))
-    return (ranked.crossJoin(F.broadcast(non_null))
-                  .withColumn(out, F.coalesce(F.col(out), (F.col("_non_null") + 1).cast("int")))
-                  .drop("_non_null"))
+    non_null = totals.agg(F.count(value)).first()[0]
+    return ranked.withColumn(out, F.coalesce(F.col(out), F.lit(non_null + 1).cast("int")))
 
 
 def rising_periods(df: DataFrame, key: str, period: str, value: str,
