@@ -60,5 +60,7 @@ def replay_captures(store: TableStore, dim: str, captures: DataFrame) -> DataFra
 
 
 def customer_dim_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the customer dimension's history from every capture, applying
+    one type 2 step per capture time in time order (evaluated in one pass)."""
     store, name = _seeded(spark, base, "customer_dim_replay")
     return replay_captures(store, name, table(spark, base, "customer_snapshot"))

@@ -28,6 +28,7 @@ RATE_TICK_SCHEMA = "timestamp timestamp_ntz, value bigint"
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one landed table from the folder ``base``."""
     return read_parquet_table(spark, base, name)
 
 
@@ -37,6 +38,7 @@ def order_raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_line(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines as landed: one row per line, repeats included."""
     return table(spark, base, "order_line")
 
 

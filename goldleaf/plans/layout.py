@@ -25,6 +25,8 @@ def write_silver_by_region(store: TableStore, raw: DataFrame, name: str) -> Data
 
 
 def silver_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
+    """Write the cleansed silver orders with one folder per cleaned region,
+    so region filters read only their folder; returns the table."""
     store = _store(spark, "silver_partitioned_write")
     return write_silver_by_region(store, order_raw(spark, base), unique_table_name("silver_orders"))
 
@@ -66,6 +68,7 @@ def compact_table(store: TableStore, name: str, n: int = 4) -> DataFrame:
 
 
 def store_bucketed_orders(store: TableStore, raw: DataFrame, name: str, buckets: int = 32) -> None:
+    """Store orders bucketed and sorted by customer id."""
     layout.write_bucketed(store, raw, name, "customer_id", buckets)
 
 

@@ -40,6 +40,8 @@ def customer_gold(store: TableStore, raw: DataFrame, bronze: str, silver: str, g
 
 
 def customer_gold_medallion(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze, silver and per-customer gold totals for the landed orders,
+    as three tables of a fresh run folder; returns the gold table."""
     store = _store(spark, "customer_gold_medallion")
     return customer_gold(store, order_raw(spark, base), unique_table_name("bronze_orders"),
                          unique_table_name("silver_orders"), unique_table_name("gold_customer_totals"))
@@ -84,6 +86,8 @@ def sales_gold(store: TableStore, raw: DataFrame, changes: DataFrame,
 
 
 def sales_gold_medallion(spark: SparkSession, base: str) -> DataFrame:
+    """The sales ledger pipeline: land, convert to dollars, discount large
+    orders, merge the change feed, publish mean and total as a one-row gold table."""
     store = _store(spark, "sales_gold_medallion")
     return sales_gold(store, order_raw(spark, base), table(spark, base, "order_change"),
                       unique_table_name("sales_bronze"), unique_table_name("sales_silver"),

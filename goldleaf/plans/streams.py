@@ -42,6 +42,7 @@ class StreamRun:
         return cls(spark, TableStore(spark, location), f"{job}_{suffix}", f"{location}/_checkpoints/{job}")
 
     def result(self) -> DataFrame:
+        """The sink table as a batch DataFrame."""
         return self.spark.table(self.table)
 
 

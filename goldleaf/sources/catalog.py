@@ -35,6 +35,7 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether ``name`` is registered in the session catalog."""
         return self.spark.catalog.tableExists(name)
 
     def read(self, name: str, where: str | None = None) -> DataFrame:
@@ -108,6 +109,7 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def current_location(self, name: str) -> str:
+        """Folder of the version ``name`` currently points at."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         for r in rows:
             if r.col_name == "Location":
