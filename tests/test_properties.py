@@ -120,3 +120,35 @@ def test_scd2_replay_equals_step_by_step(spark, dims, captures):
     caps = spark.createDataFrame(capture_rows, "cust_id long, name string, location string, snapshot_ts timestamp_ntz")
     got = scd2_replay(dim, caps, "cust_id", "location", ["name", "location"], "snapshot_ts", ["location", "name"])
     assert same_bag(got.collect(), replay_brute_force(dim_rows, capture_rows))
+
+
+KEYED = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 6)), st.integers(0, 9)), max_size=30)
+
+
+@SETTINGS
+@given(left=KEYED, right=KEYED)
+def test_full_join_equals_full_outer_join(spark, left, right):
+    from goldleaf.operators.joins import full_join
+    lhs = spark.createDataFrame(left, "k long, a long")
+    rhs = spark.createDataFrame(right, "rk long, b long")
+    got = full_join(lhs, rhs, "k", "rk", "key").select("key", "a", "b")
+    plain = lhs.withColumn("_l", F.lit(True)).join(rhs, F.col("k") == F.col("rk"), "full")
+    want = plain.select(F.when(F.col("_l"), F.col("k")).otherwise(F.col("rk")).alias("key"), "a", "b")
+    assert same_bag(got.collect(), want.collect())
+
+
+@SETTINGS
+@given(target=KEYED, source=st.dictionaries(st.integers(1, 8), st.one_of(st.none(), st.integers(0, 9)), max_size=6),
+       null_key_source=st.booleans())
+def test_merge_equals_row_by_row(spark, target, source, null_key_source):
+    from goldleaf.operators.mutate import merge_upsert, src
+    tgt = spark.createDataFrame([(k, float(a), float(a)) for k, a in target], "k long, amount double, usd double")
+    src_rows = list(source.items()) + ([(None, 5)] if null_key_source else [])
+    source_df = spark.createDataFrame(src_rows, "k long, v long")
+    got = merge_upsert(tgt, source_df, "k", update={"usd": src("v")},
+                       insert={"k": src("k"), "usd": src("v")}, check_unique=False)
+    matched_keys = {k for k, _ in target if k is not None}
+    want = [(k, float(a), float(source[k]) if k in source and source[k] is not None else
+             (None if k in source else float(a))) for k, a in target]
+    want += [(k, None, None if v is None else float(v)) for k, v in src_rows if k is None or k not in matched_keys]
+    assert same_bag(got.collect(), want)
