@@ -56,5 +56,5 @@ def rising_periods(df: DataFrame, key: str, period: str, value: str,
     """(key, period) groups whose total beats the same key's previous period
     that has rows, whatever the gap. NULL on either side gives no row."""
     totals = df.groupBy(key, period).agg(F.sum(value).alias(total))
-    with_prev = previous_value(totals, [period], total, prev, partition=[key])
+    with_prev = previous_value(totals, [period], total, prev, partition=[key], split_source=df)
     return with_prev.filter(F.col(total) > F.col(prev)).select(key, period, total, prev)

@@ -101,14 +101,18 @@ def _count_and_grid(df: DataFrame, key: str, grid: int) -> tuple[int, list]:
     return row["_n"], row["_b"] or []
 
 
-def range_buckets(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
+def range_buckets(df: DataFrame, key: str, n: int | None = None,
+                  split_source: DataFrame | None = None) -> DataFrame:
     """Add ``_range_bucket``: the index of the ``key`` range holding each row.
 
     Rows with equal ``key`` share a bucket, every key of bucket ``i`` sorts
     before every key of bucket ``i + 1``, and NULL keys go to bucket 0 (so
-    the order is ascending with NULLs first).
+    the order is ascending with NULLs first). Any split points give correct
+    results; they only decide the balance. ``split_source`` (a frame with the
+    same ``key`` column, e.g. the raw rows an aggregate came from) lets the
+    split-point pass scan one column instead of recomputing ``df``.
     """
-    bounds = range_boundaries(df, key, n)
+    bounds = range_boundaries(split_source if split_source is not None else df, key, n)
     if not bounds:
         return df.withColumn(BUCKET, F.lit(0))
     dtype = df.schema[key].dataType
@@ -123,13 +127,14 @@ def prefix_sum(
     out: str,
     partition: Sequence[str] = (),
     n: int | None = None,
+    split_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``partition`` whose
     ``order`` key is less than or equal to this row's (ties included, like a
     ``RANGE UNBOUNDED PRECEDING`` frame). Partition values match NULL-safely.
     Meant for one row per distinct key; see the module notes."""
     part = list(partition)
-    b = range_buckets(df, order[0], n)
+    b = range_buckets(df, order[0], n, split_source)
     local = Window.partitionBy(BUCKET, *part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     b = b.withColumn("_local", F.sum(value).over(local))
     totals = b.groupBy(BUCKET, *part).agg(F.sum(value).alias("_bucket_sum"))
@@ -150,12 +155,13 @@ def previous_value(
     out: str,
     partition: Sequence[str] = (),
     n: int | None = None,
+    split_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the row just before in ``order`` within the
     same ``partition`` (NULL on the first row). Expects distinct keys: rows
     with equal ``partition + order`` have no defined order among themselves."""
     part = list(partition)
-    b = range_buckets(df, order[0], n)
+    b = range_buckets(df, order[0], n, split_source)
     ordering = [F.col(c).asc_nulls_first() for c in order]
     local = Window.partitionBy(BUCKET, *part).orderBy(*ordering)
     b = (b.withColumn(out, F.lag(value, 1).over(local))
@@ -196,7 +202,9 @@ def dense_rank_desc(df: DataFrame, value: str, out: str, n: int | None = None) -
     than this row's (a gapless rank, highest first), without a global window."""
     distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
     distinct = distinct.withColumn("_neg", -F.col(value)).withColumn("_one", F.lit(1))
-    ranked = prefix_sum(distinct, ["_neg"], "_one", out, n=n).select(value, F.col(out).cast("int").alias(out))
+    source = df.select((-F.col(value)).alias("_neg"))
+    ranked = prefix_sum(distinct, ["_neg"], "_one", out, n=n, split_source=source)
+    ranked = ranked.select(value, F.col(out).cast("int").alias(out))
     return df.join(ranked, value, "left")
 
 
@@ -208,7 +216,8 @@ def rank_desc_within(df: DataFrame, value: str, out: str, partition: Sequence[st
     part = list(partition)
     counts = (df.where(F.col(value).isNotNull()).groupBy(*part, value).agg(F.count(F.lit(1)).alias("_n"))
                 .withColumn("_neg", -F.col(value)))
-    upto = prefix_sum(counts, ["_neg"], "_n", "_upto", partition=part, n=n)
+    source = df.select((-F.col(value)).alias("_neg"))
+    upto = prefix_sum(counts, ["_neg"], "_n", "_upto", partition=part, n=n, split_source=source)
     ranks = upto.select(*part, value, (F.col("_upto") - F.col("_n") + 1).cast("int").alias(out))
     return join_back(df, ranks, [*part, value])
 
