@@ -2,8 +2,9 @@
 
 Each job streams one table's files from its folder (a glob picks the file
 name), runs until it has caught up with everything landed, and returns the
-sink as a batch DataFrame. Checkpoints live beside the sink tables in the
-run's folder, so calling ``start`` again resumes instead of starting over.
+sink as a batch DataFrame. Sink tables and checkpoints live in the run's
+folder; running a job again with the same ``root`` resumes after the last
+committed batch instead of starting over.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from goldleaf.sources.catalog import TableStore
 from goldleaf.sources.storage import new_run_location, unique_table_name
 from goldleaf.streaming import jobs
 
+# Parity dimension (key, category): even values are low, odd values high.
 PARITY_CATEGORIES = "(0L, 'low'), (1L, 'high')"
 
 
