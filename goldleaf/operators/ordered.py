@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from goldleaf.sources.storage import checkpointed
+
 BUCKET = "_range_bucket"
 # Sample rows drawn per range when choosing split points.
 SAMPLE_PER_BUCKET = 64
@@ -175,16 +177,21 @@ def previous_value(
                   .drop("_pos", "_carry", BUCKET))
 
 
-def expand_counts(df: DataFrame, count: str, index: str = "_copy", chunk: int = EXPAND_CHUNK) -> DataFrame:
+def expand_counts(df: DataFrame, count: str, index: str = "_copy", chunk: int = EXPAND_CHUNK,
+                  materialize: bool = True) -> DataFrame:
     """Turn each row with ``count = c`` into ``c`` rows numbered 1..c in
     ``index``; rows with a count below 1 disappear.
 
     Counts up to ``chunk`` expand in place. Larger counts (hot keys: at most
     total rows / ``chunk`` of them) are first cut into chunks that are spread
     round-robin over the cluster, so no single task produces a hot key's
-    rows and no array holds more than ``chunk`` elements.
+    rows and no array holds more than ``chunk`` elements. The two paths read
+    the same input, so by default it is checkpointed once instead of being
+    computed for each.
     """
     c = F.col(count)
+    if materialize:
+        df = checkpointed(df)
     small = df.filter(c.between(1, chunk)).withColumn(index, F.explode(F.sequence(F.lit(1), c.cast("int"))))
     big = df.filter(c > chunk)
     n_chunks = F.ceil(c / F.lit(chunk)).cast("long")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "goldleaf"
 
@@ -27,6 +27,18 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the session's checkpoint folder, with
+    its lineage cut there, so later branches read it instead of recomputing it
+    and a lost executor does not force a recomputation from the sources. The
+    folder is ``spark.checkpoint.dir``; only a session without one gets a
+    folder under the warehouse."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{storage_root(df.sparkSession)}/{PACKAGE_FOLDER}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_location(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     base = (root or storage_root(spark)).rstrip("/")
