@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from goldleaf.functions import clean_region, parse_ymd_date
 from goldleaf.operators import layout
