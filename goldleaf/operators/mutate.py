@@ -206,8 +206,7 @@ def scd2_replay(
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     ev = (ev.withColumn("_rn", F.row_number().over(order))
             .withColumn("_prev", F.last(tracked, ignorenulls=True).over(before))
-            .withColumn("_first", F.first(tracked).over(order.rowsBetween(Window.unboundedPreceding,
-                                                                          Window.unboundedFollowing))))
+            .withColumn("_first", F.first(tracked).over(order)))
     existing = F.col("_has_current").isNotNull()
     base = F.when(existing, F.col("_base")).otherwise(F.col("_first"))
     ref = F.when(existing, F.coalesce(F.col("_prev"), F.col("_base"))).otherwise(F.col("_prev"))
