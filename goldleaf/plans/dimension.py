@@ -9,6 +9,7 @@ from goldleaf.plans.inputs import table
 from goldleaf.sources.catalog import TableStore
 from goldleaf.sources.storage import new_run_location, unique_table_name
 
+# Type 2 step time, and the attributes a new customer version carries.
 AS_OF = "2025-07-01 00:00:00"
 ATTRIBUTES = ["name", "location"]
 

@@ -10,6 +10,7 @@ from goldleaf.plans.inputs import order_raw, with_silver_columns
 from goldleaf.sources.catalog import TableStore
 from goldleaf.sources.storage import new_run_location, unique_table_name
 
+# Customer id used for the point lookups of the layout jobs.
 LOOKUP_CUSTOMER = 1000042
 
 

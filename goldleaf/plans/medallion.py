@@ -15,6 +15,8 @@ from goldleaf.plans.inputs import order_raw, parse_amount, table, with_silver_co
 from goldleaf.sources.catalog import TableStore
 from goldleaf.sources.storage import new_run_location, unique_table_name
 
+# Ledger rules: dollar amounts above 200 get a 10% discount; the dollar rate
+# is 1.00; gold is first built from rows landed before 2025-01-01.
 DISCOUNT_THRESHOLD = 200
 DISCOUNT_FACTOR = 0.9
 USD_RATE = 1.00
