@@ -42,3 +42,16 @@ def test_create_keeps_existing_and_insert_coerces(spark):
     store.insert(spark.createDataFrame([("7", "12.34"), ("x", "123456")], "a string, b string"), "typed_t")
     rows = sorted(store.read("typed_t").collect(), key=lambda r: (r.a is None, r.a))
     assert [(r.a, None if r.b is None else float(r.b)) for r in rows] == [(7, 12.3), (None, None)]
+
+
+def test_drop_then_append_recreates(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.write(spark.range(5), "reset_t")
+    old_location = store.current_location("reset_t")
+    store.drop("reset_t")
+    store.drop("reset_t")
+    assert not store.exists("reset_t")
+    assert spark.read.parquet(old_location).count() == 5
+    store.write(spark.range(3), "reset_t", mode="append")
+    store.write(spark.range(2), "reset_t", mode="append")
+    assert store.read("reset_t").count() == 5
