@@ -152,3 +152,19 @@ def test_merge_equals_row_by_row(spark, target, source, null_key_source):
              (None if k in source else float(a))) for k, a in target]
     want += [(k, None, None if v is None else float(v)) for k, v in src_rows if k is None or k not in matched_keys]
     assert same_bag(got.collect(), want)
+
+
+@SETTINGS
+@given(keys=st.lists(st.one_of(st.none(), st.integers(-20, 20)), min_size=1, max_size=80), n=st.integers(1, 9))
+def test_range_buckets_are_ordered_and_keep_ties(spark, keys, n):
+    from goldleaf.operators.ordered import BUCKET, range_buckets
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    rows = range_buckets(df, "k", n).collect()
+    bucket_of = {}
+    for r in rows:
+        assert bucket_of.setdefault(r.k, r[BUCKET]) == r[BUCKET]
+    if None in bucket_of:
+        assert bucket_of[None] == 0
+    present = sorted(k for k in bucket_of if k is not None)
+    assert [bucket_of[k] for k in present] == sorted(bucket_of[k] for k in present)
+    assert all(0 <= b < max(n, 1) for b in bucket_of.values())
