@@ -9,8 +9,8 @@ The windows are counted in two steps. A task first settles the repeats within
 its own block of documents and passes on each distinct hash once, with the place
 where it comes first; a passage shared by very many documents thus reaches the
 second step once per block. There, hashes are dealt by value to buckets sized
-by the input, the earliest place wins, and the others go back to their
-documents, where overlapping windows merge into maximal intervals.
+by the input, the earliest place wins, and the others go to their documents'
+buckets, where overlapping windows merge into maximal intervals.
 
 A document is known by its doc_id and a hash of its text. Rows that share a
 doc_id count as one document: a window is removed for another at an earlier
@@ -95,16 +95,6 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.r_[0, np.flatnonzero(changed) + 1, len(columns[0])]
 
 
-def removal_rows(doc: np.ndarray, key: np.ndarray, start: np.ndarray, size: int) -> Iterator[tuple]:
-    """(bucket, doc_id, key, intervals) for windows to remove; any bucket will do."""
-    if len(doc):
-        order = np.lexsort((start, key, doc))
-        doc, key, start = doc[order], key[order], start[order]
-        at = runs(doc, key)
-        for a, b in zip(at[:-1], at[1:]):
-            yield int(doc[a]) & 0xFFFF, int(doc[a]), int(key[a]), intervals(start[a:b], size).tobytes()
-
-
 def later(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Marks the windows that an equal one precedes."""
     out = np.zeros(len(hashes), bool)
@@ -121,49 +111,86 @@ def later(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 PARTS = (np.int64, np.int32, np.uint32, np.uint32)
 
 
-def packed(doc: np.ndarray, key: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> bytes:
-    """Windows in the order of their documents as bytes: documents once each
-    with their number of windows, starts as steps, then the hashes' low bytes."""
+def packed(doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> bytes:
+    """Places of windows in the order of their documents: documents once
+    each with their number of windows, and starts as steps."""
     at = runs(doc, key)
     step = np.diff(start.astype(np.uint32), prepend=np.uint32(0))
     parts = [np.diff(doc[at[:-1]], prepend=0), key[at[:-1]], np.diff(at).astype(np.uint32), step]
     planes = b"".join(p.astype(t).view(np.uint8).reshape(len(p), -1).T.tobytes() for p, t in zip(parts, PARTS))
-    low = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-    small = pa.compress(planes, "zstd", asbytes=True)
-    return np.array([len(at) - 1, len(doc), len(small)], np.int64).tobytes() + small + low
+    return np.array([len(at) - 1, len(doc)], np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> tuple[np.ndarray, ...]:
-    documents, n, small = np.frombuffer(data[:24], np.int64)
-    lengths = [documents, documents, documents, n]
-    sizes = [int(m) * np.dtype(t).itemsize for m, t in zip(lengths, PARTS)]
-    planes, parts, at = pa.decompress(data[24:24 + small], sum(sizes), "zstd", asbytes=True), [], 0
-    for m, t, size in zip(lengths, PARTS, sizes):
-        plane = np.frombuffer(planes, np.uint8, size, at).reshape(-1, int(m))
+    documents, windows = (int(n) for n in np.frombuffer(data[:16], np.int64))
+    lengths = [documents, documents, documents, windows]
+    sizes = [n * np.dtype(t).itemsize for n, t in zip(lengths, PARTS)]
+    planes, parts, at = pa.decompress(data[16:], sum(sizes), "zstd", asbytes=True), [], 0
+    for n, t, size in zip(lengths, PARTS, sizes):
+        plane = np.frombuffer(planes, np.uint8, size, at).reshape(-1, n)
         parts.append(np.ascontiguousarray(plane.T).view(t).ravel())
         at += size
-    hashes = np.zeros((int(n), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = np.frombuffer(data, np.uint8, offset=24 + int(small)).reshape(int(n), HASH_BYTES)
     doc, key, count, step = parts
-    return np.repeat(np.cumsum(doc), count), np.repeat(key, count), np.cumsum(step, dtype=np.uint32), hashes.view("<u8").ravel()
+    return np.repeat(np.cumsum(doc), count), np.repeat(key, count), np.cumsum(step, dtype=np.uint32)
+
+
+def low_bytes(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def from_low_bytes(data: bytes) -> np.ndarray:
+    low = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(low, ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").ravel()
+
+
+#: Places of windows for a bucket: with hashes to compare, without to remove.
+MESSAGE = pa.schema([("bucket", pa.int32()), ("places", pa.binary()), ("hashes", pa.binary())])
+REMOVAL = pa.schema([("doc_id", pa.int64()), ("key", pa.int32()), ("gone", pa.binary())])
 
 
-MESSAGE = "bucket int, doc_id long, key int, data binary"
-MESSAGE_TYPE = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("key", pa.int32()), ("data", pa.binary())])
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(schema)
+    return pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, schema)], schema=schema)
 
 
-def message(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[]] * len(MESSAGE_TYPE)
-    return pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, MESSAGE_TYPE)], schema=MESSAGE_TYPE)
+def dealt(bucket: np.ndarray, doc: np.ndarray, key: np.ndarray, start: np.ndarray, hashes: np.ndarray | None = None) -> Iterator[tuple]:
+    """One row for each bucket, its windows in their order."""
+    order = np.argsort(bucket, kind="stable")
+    at = runs(bucket[order])
+    for a, b in zip(at[:-1], at[1:]):
+        if a < b:
+            own = order[a:b]
+            yield int(bucket[own[0]]), packed(doc[own], key[own], start[own]), None if hashes is None else low_bytes(hashes[own])
+
+
+def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[bytes | None]]]:
+    """Places and hashes of each bucket, from rows sorted by bucket."""
+    current, places, hashes = None, [], []
+    for batch in batches:
+        for bucket, place, low in zip(*(c.to_pylist() for c in batch.columns)):
+            if bucket != current and places:
+                yield places, hashes
+                places, hashes = [], []
+            current = bucket
+            places.append(place)
+            hashes.append(low)
+    if places:
+        yield places, hashes
 
 
 def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """(doc_id, key, data): intervals of words to remove, as pairs of uint32,
-    one or more rows for each of ``docs`` (doc_id, key, text) that loses words."""
+    """(doc_id, key, gone): the intervals of words to remove, as pairs of
+    uint32, for each of ``docs`` (doc_id, key, text) that loses words."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + chars // BUCKET_CHARS
     width = np.uint64(min((1 << 64) // buckets + 1, (1 << 64) - 1))
 
+    def to_remove(doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> list[tuple]:
+        """Rows for the documents' own buckets."""
+        order = np.lexsort((start, key, doc))
+        home = (mixed(doc.view(np.uint64)) // width).astype(np.int32)
+        return list(dealt(home[order], doc[order], key[order], start[order]))
+
     def settle(block: list[tuple]) -> Iterator[pa.RecordBatch]:
         """One block's own repeats, and its distinct windows for each bucket."""
         block.sort(key=lambda r: r[:2])
@@ -174,15 +201,10 @@ def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         hashes = np.concatenate([h for _, _, h in block])
         block.clear()
         gone = later(hashes, doc, start)
-        yield message(list(removal_rows(doc[gone], key[gone], start[gone], size)))
-        bucket = (hashes // width).astype(np.int32)
-        order = np.flatnonzero(~gone)
-        order = order[np.argsort(bucket[order], kind="stable")]
-        at = runs(bucket[order])
-        for a, b in zip(at[:-1], at[1:]):
-            own = order[a:b]
-            if len(own):
-                yield message([(bucket[own[0]], None, None, packed(doc[own], key[own], start[own], hashes[own]))])
+        yield batch_of(to_remove(doc[gone], key[gone], start[gone]), MESSAGE)
+        doc, key, start, hashes = (x[~gone] for x in (doc, key, start, hashes))
+        for row in dealt((hashes // width).astype(np.int32), doc, key, start, hashes):
+            yield batch_of([row], MESSAGE)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling, block, held = RollingHash(size), [], 0
@@ -199,34 +221,36 @@ def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             yield from settle(block)
 
     def first_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
-        for batch in batches:
-            yield batch.filter(batch.column(1).is_valid())
-            for bucket, doc, _, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if doc is None:
-                    if bucket != current and parts:
-                        yield settled(parts)
-                        parts = []
-                    current = bucket
-                    parts.append(unpacked(data))
-        if parts:
-            yield settled(parts)
-
-    def settled(parts: list[tuple]) -> pa.RecordBatch:
-        doc, key, start, hashes = (np.concatenate(p) for p in zip(*parts))
-        gone = later(hashes, doc, start)
-        return message(list(removal_rows(doc[gone], key[gone], start[gone], size)))
-
-    return (docs.select("doc_id", "key", "text").mapInArrow(hashed, MESSAGE)
-            .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(first_wins, MESSAGE).drop("bucket"))
+        for places, hashes in by_bucket(batches):
+            yield batch_of([(int(bucket_of(p)), p, None) for p, h in zip(places, hashes) if h is None], MESSAGE)
+            windows = [(*unpacked(p), from_low_bytes(h)) for p, h in zip(places, hashes) if h is not None]
+            if windows:
+                doc, key, start, low = (np.concatenate(x) for x in zip(*windows))
+                gone = later(low, doc, start)
+                yield batch_of(to_remove(doc[gone], key[gone], start[gone]), MESSAGE)
+
+    def bucket_of(places: bytes) -> int:
+        return mixed(unpacked(places)[0][:1].view(np.uint64))[0] // width
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, _ in by_bucket(batches):
+            doc, key, start = (np.concatenate(x) for x in zip(*map(unpacked, places)))
+            order = np.lexsort((start, key, doc))
+            doc, key, start = doc[order], key[order], start[order]
+            at = runs(doc, key)
+            yield batch_of([(int(doc[a]), int(key[a]), intervals(start[a:b], size).tobytes()) for a, b in zip(at[:-1], at[1:])], REMOVAL)
+
+    message = "bucket int, places binary, hashes binary"
+    windows = docs.select("doc_id", "key", "text").mapInArrow(hashed, message).repartition("bucket").sortWithinPartitions("bucket")
+    removals = windows.mapInArrow(first_wins, message).repartition("bucket").sortWithinPartitions("bucket")
+    return removals.mapInArrow(merged, "doc_id long, key int, gone binary")
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """doc_id, n_words, n_removed and the kept text (words joined by a space)
     of every row of ``docs`` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("key"), "text")
-    gone = (repeated_intervals(docs, size).groupBy("doc_id", "key").agg(F.collect_list("data").alias("gone")))
+    gone = repeated_intervals(docs, size)
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,11 +271,10 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string"))
 
 
-def kept(size: int, text: bytes, gone: list[bytes] | None) -> tuple[int, int, str]:
+def kept(size: int, text: bytes, gone: bytes | None) -> tuple[int, int, str]:
     words = pa.decompress(text, size, "zstd", asbytes=True).split() if size else []
     keep = np.ones(len(words), bool)
-    for part in gone or ():
-        for begin, end in np.frombuffer(part, np.uint32).reshape(-1, 2):
-            keep[begin:end] = False
+    for begin, end in np.frombuffer(gone or b"", np.uint32).reshape(-1, 2):
+        keep[begin:end] = False
     left = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
     return len(words), len(words) - len(left), b" ".join(left).decode()
