@@ -34,6 +34,8 @@ TIERS = (256, 512, 1024, 2048, 4096)
 STEP_WINDOWS = 16
 #: Pieces held open before the tiers are packed.
 OPEN_PIECES = 4096
+#: Texts tokenized together; their chunks and ids are in memory at once.
+TEXTS_TOGETHER = 2000
 #: Sequence and step numbers of one partition start at its number times this.
 NUMBERS_PER_TASK = 1 << 33
 
@@ -135,13 +137,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers:
         encoder = ChunkEncoder(tokenizer_file)
         packer = Packer(tiers, TaskContext.get().partitionId() * NUMBERS_PER_TASK)
         end = np.array([end_id], dtype=np.uint32)
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_TOGETHER) for b in batches for i in range(0, len(b), TEXTS_TOGETHER)):
             ids, at = encoder.encode(batch.column(1))
             for doc, a, b in zip(batch.column(0).to_pylist(), at[:-1], at[1:]):
                 packer.add(doc, np.concatenate([ids[a:b], end]))
                 if packer.open >= OPEN_PIECES:
                     packer.pack()
             yield placed(packer)
+            pa.default_memory_pool().release_unused()
         packer.pack(last=True)
         yield placed(packer)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Chunks remembered before the memory is emptied; it bounds a worker's memory.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: New chunks are encoded in runs of this many, joined by spaces.
 RUN = 256
 #: A full stop or comma between a letter and white space is a token of its own.
@@ -55,7 +55,9 @@ class ChunkEncoder:
         which = slots[coded.indices.to_numpy(zero_copy_only=False)]
         first, length = starts[which], ends[which] - starts[which]
         before = np.concatenate([[0], np.cumsum(length)])
-        out = ids[np.repeat(first - before[:-1], length) + np.arange(before[-1])]
+        at = np.repeat((first - before[:-1]).astype(np.int32), length)
+        at += np.arange(before[-1], dtype=np.int32)
+        out = ids[at]
         return out, before[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
 
     def _joined(self, name: str) -> np.ndarray:
