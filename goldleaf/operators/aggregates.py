@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.operators.ordered import previous_value, rank_desc_within
+from goldleaf.sources.storage import checkpointed
 
 
 def summarize(df: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -26,8 +27,9 @@ def above_average(df: DataFrame, key: str, value: str,
                   total: str = "total", mean: str = "mean_total") -> DataFrame:
     """Groups whose total of ``value`` exceeds the mean of the non-NULL group
     totals, with both figures. The mean is a single aggregate value, fetched
-    once and applied as a literal."""
-    totals = df.groupBy(key).agg(F.sum(value).alias(total))
+    once and applied as a literal. The totals are saved, so both uses see the
+    same sums."""
+    totals = checkpointed(df.groupBy(key).agg(F.sum(value).alias(total)))
     avg = totals.agg(F.avg(total)).first()[0]
     mean_col = F.lit(avg).cast("double")
     return totals.filter(F.col(total) > mean_col).select(key, total, mean_col.alias(mean))
@@ -45,7 +47,9 @@ def margin(totals: DataFrame, costs: DataFrame, key: str, total: str, cost: str,
 
 def rank_groups(totals: DataFrame, value: str, out: str) -> DataFrame:
     """``RANK()`` of groups by ``value`` descending; NULL values rank after all
-    others, at 1 + the number of non-NULL values."""
+    others, at 1 + the number of non-NULL values. The values are saved first: a
+    floating-point sum computed twice can differ in its last bit."""
+    totals = checkpointed(totals)
     ranked = rank_desc_within(totals.withColumn("_all", F.lit(0)), value, out, ["_all"]).drop("_all")
     non_null = totals.agg(F.count(value)).first()[0]
     return ranked.withColumn(out, F.coalesce(F.col(out), F.lit(non_null + 1).cast("int")))

@@ -3,7 +3,7 @@ staff with their departments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.operators.joins import copartitioned_join, enrich, flag_orphans, full_join, skew_join
@@ -81,7 +81,8 @@ def customer_location_revenue(spark: SparkSession, base: str) -> DataFrame:
 def customer_location_at_order(spark: SparkSession, base: str) -> DataFrame:
     """Each order with the customer version in force when it landed: the
     dimension row with ``start_ts <= ingest_ts`` and ``ingest_ts < end_ts``
-    (an open version has no end). Orders before a customer's first version,
+    (an open version has no end). A version ends at the latest where the
+    customer's next one starts, so every order has one version. Orders before a customer's first version,
     or with an unknown or NULL customer, keep NULL name and location.
 
     An equi-join on the customer plus a range condition on the version's
@@ -91,6 +92,8 @@ def customer_location_at_order(spark: SparkSession, base: str) -> DataFrame:
     versions = table(spark, base, "customer_dim").select(
         F.col("cust_id").alias("_cust"), F.col("start_ts").alias("_start"), F.col("end_ts").alias("_end"),
         "name", "location")
+    following = F.lead("_start").over(Window.partitionBy("_cust").orderBy("_start", "_end", "name", "location"))
+    versions = versions.withColumn("_end", F.least("_end", following))
     in_force = ((orders["customer_id"] == versions["_cust"]) & (versions["_start"] <= orders["ingest_ts"])
                 & (versions["_end"].isNull() | (orders["ingest_ts"] < versions["_end"])))
     joined = orders.join(versions, in_force, "left")

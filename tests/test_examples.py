@@ -30,19 +30,18 @@ def by_key(rows, key, *cols):
     return {r[key]: tuple(r[c] for c in cols) for r in rows}
 
 
-def test_sales_ledger_update_merge_gold(spark):
-    ledger = spark.createDataFrame([(1, 100), (2, 250), (3, 150)], "order_id long, amount long")
+def test_ledger_update_merge_gold(spark):
+    ledger = spark.createDataFrame([(71, 40), (72, 900), (73, 200), (74, None)], "order_id long, amount long")
     silver = ledger.withColumn("amount_usd", F.col("amount") * F.lit(1.00))
-    discounted = update_where(silver, F.col("amount_usd") > 200, {"amount_usd": F.col("amount_usd") * 0.9})
-    assert by_key(discounted.collect(), "order_id", "amount_usd")[2] == (pytest.approx(225.0),)
-    changes = spark.createDataFrame([(2, 300), (4, 500)], "order_id long, amount long")
-    merged = merge_upsert(discounted, changes, "order_id",
+    cheaper = update_where(silver, F.col("amount_usd") > 200, {"amount_usd": F.col("amount_usd") * 0.5})
+    assert by_key(cheaper.collect(), "order_id", "amount_usd") == {71: (40.0,), 72: (450.0,), 73: (200.0,), 74: (None,)}
+    changes = spark.createDataFrame([(73, 10), (80, 60)], "order_id long, amount long")
+    merged = merge_upsert(cheaper, changes, "order_id",
                           update={"amount_usd": src("amount")},
                           insert={"order_id": src("order_id"), "amount_usd": src("amount")})
     got = by_key(merged.collect(), "order_id", "amount", "amount_usd")
-    assert got == {1: (100, 100.0), 2: (250, 300.0), 3: (150, 150.0), 4: (None, 500.0)}
-    gold = merged.agg(F.avg("amount_usd"), F.sum("amount_usd")).first()
-    assert tuple(gold) == (262.5, 1050.0)
+    assert got == {71: (40, 40.0), 72: (900, 450.0), 73: (200, 10.0), 74: (None, None), 80: (None, 60.0)}
+    assert tuple(merged.agg(F.avg("amount_usd"), F.sum("amount_usd")).first()) == (140.0, 560.0)
 
 
 def test_merge_rejects_ambiguous_source(spark):
@@ -53,33 +52,33 @@ def test_merge_rejects_ambiguous_source(spark):
 
 
 def test_regional_bronze_to_gold(spark):
-    bronze = spark.createDataFrame([(1, 10, "100", "east"), (2, 10, "250 ", "EAST"), (3, 11, "invalid", "west")],
+    bronze = spark.createDataFrame([(7, 31, "12", " North"), (8, 31, "8", "NORTH"), (9, 32, "n/a", "south"), (6, 32, " 5", None)],
                                    "order_id long, customer_id long, amount string, region string")
     silver = with_silver_columns(bronze)
-    assert [r.amount_clean for r in silver.orderBy("order_id").collect()] == [100.0, None, None]
-    assert {r.region_clean for r in silver.collect()} == {"east", "west"}
-    assert by_key(customer_totals(silver).collect(), "customer_id", "sum_amount_clean") == {10: (100.0,), 11: (None,)}
+    assert [r.amount_clean for r in silver.orderBy("order_id").collect()] == [None, 12.0, 8.0, None]
+    assert {r.region_clean for r in silver.collect()} == {"north", "south", None}
+    assert by_key(customer_totals(silver).collect(), "customer_id", "sum_amount_clean") == {31: (20.0,), 32: (None,)}
 
 
 @pytest.fixture()
 def typed(spark):
-    rows = [(1, 101, dt.date(2025, 1, 2), Decimal("500.00"), "SHIPPED"),
-            (2, 101, dt.date(2025, 1, 9), Decimal("500.00"), "SHIPPED"),
-            (3, 105, dt.date(2025, 2, 10), None, "SHIPPED"),
-            (4, None, dt.date(2025, 1, 4), Decimal("100.00"), "NEW"),
-            (5, 106, None, Decimal("300.00"), "NEW"),
-            (6, 107, dt.date(2025, 2, 10), Decimal("-200.00"), "CANCELED")]
+    rows = [(11, 1, dt.date(2024, 5, 1), Decimal("20.00"), "NEW"),
+            (12, 1, dt.date(2024, 5, 1), Decimal("22.00"), "NEW"),
+            (13, 2, None, Decimal("21.00"), "SHIPPED"),
+            (14, None, dt.date(2024, 6, 29), Decimal("19.00"), "SHIPPED"),
+            (15, 3, dt.date(2024, 6, 30), Decimal("-1.00"), "RETURNED"),
+            (16, 4, dt.date(2024, 7, 1), None, "PENDING")]
     return spark.createDataFrame(rows, "order_id int, customer_id int, order_date date, "
                                        "amount decimal(10,2), status string")
 
 
 def test_quality_checks(typed):
     ids = lambda df: sorted(r.order_id for r in df.collect())
-    assert ids(quality.missing_fields(typed, ["customer_id", "order_date", "amount"])) == [3, 4, 5]
-    assert ids(quality.negative_values(typed, "amount")) == [6]
-    assert quality.duplicate_keys(typed, ["customer_id", "order_date"]).count() == 0
+    assert ids(quality.missing_fields(typed, ["customer_id", "order_date", "amount"])) == [13, 14, 16]
+    assert ids(quality.negative_values(typed, "amount")) == [15]
+    assert quality.duplicate_keys(typed, ["customer_id", "order_date"]).count() == 1
     assert quality.outliers(typed, "amount").count() == 0
-    assert ids(quality.stale_records(typed, "order_date", "2025-03-10", 60)) == [1, 4]
+    assert ids(quality.stale_records(typed, "order_date", "2024-07-31", 60)) == [11, 12]
 
 
 def test_outliers_need_two_values(spark):
@@ -95,9 +94,9 @@ def test_decimal_amount_parsing(spark):
 
 @pytest.fixture()
 def customers_orders(spark):
-    customers = spark.createDataFrame([(1, "Alice", "East"), (2, "Bob", "West"), (3, "Carol", "South")],
+    customers = spark.createDataFrame([(20, "Ines", "North"), (21, "Joon", None), (22, "Kemi", "Central")],
                                       "customer_id long, name string, region string")
-    orders = spark.createDataFrame([(101, 1, 120), (102, 1, 200), (103, 4, 80)],
+    orders = spark.createDataFrame([(901, 22, 5), (902, 29, 7), (903, 22, 0), (904, 21, 3)],
                                    "order_id long, customer_id long, amount long")
     return customers, orders
 
@@ -105,40 +104,37 @@ def customers_orders(spark):
 def test_joins(customers_orders):
     customers, orders = customers_orders
     inner = copartitioned_join(orders, customers, "customer_id", 10)
-    assert sorted(r.order_id for r in inner.collect()) == [101, 102]
+    assert sorted(r.order_id for r in inner.collect()) == [901, 903, 904]
     dim = customers.withColumnRenamed("customer_id", "cid")
     orphans = flag_orphans(orders, dim, "customer_id", "cid", ["name"])
-    assert by_key(orphans.collect(), "order_id", "is_orphan") == {101: (False,), 102: (False,), 103: (True,)}
+    assert by_key(orphans.collect(), "order_id", "is_orphan") == {901: (False,), 902: (True,), 903: (False,), 904: (False,)}
     full = full_join(orders, dim, "customer_id", "cid", "customer_id").collect()
-    assert len(full) == 5
-    assert sorted(r.customer_id for r in full) == [1, 1, 2, 3, 4]
+    assert sorted(r.customer_id for r in full) == [20, 21, 22, 22, 29]
 
 
 @pytest.fixture()
 def category_sales(spark):
-    rows = [(1, dt.date(2025, 1, 1), "Electronics", 3, 120.0), (2, dt.date(2025, 1, 1), "Clothing", 1, 45.0),
-            (3, dt.date(2025, 1, 2), "Electronics", 2, 80.0), (4, dt.date(2025, 1, 2), "Sports", 5, 200.0),
-            (5, dt.date(2025, 1, 3), "Clothing", 3, 135.0), (6, dt.date(2025, 1, 3), "Electronics", 1, 40.0),
-            (7, dt.date(2025, 1, 3), "Sports", 2, 90.0)]
+    day = lambda n: dt.date(2024, 3, n)
+    rows = [(1, day(4), "Books", 1, 10.0), (2, day(4), "Garden", 2, 60.0), (3, day(6), "Books", 4, 30.0),
+            (4, day(6), "Garden", 1, 20.0), (5, day(6), "Music", 2, 50.0), (6, day(9), "Books", 1, 20.0)]
     return spark.createDataFrame(rows, "order_id long, order_date date, category string, quantity long, amount double")
 
 
-def test_category_analyses(spark, category_sales):
+def test_category_analyses(spark, category_sales, capsys):
     totals = category_sales.groupBy("category").agg(F.sum("amount").alias("total"), F.sum("quantity").alias("qty"))
-    costs = spark.createDataFrame([("Electronics", Decimal("80.0")), ("Clothing", Decimal("30.0")),
-                                   ("Sports", Decimal("150.0"))], "category string, cost_basis decimal(4,1)")
+    costs = spark.createDataFrame([("Books", Decimal("48.0")), ("Garden", Decimal("100.0"))], "category string, cost_basis decimal(4,1)")
     got = by_key(margin(totals, costs, "category", "total", "cost_basis").collect(), "category", "margin_percent")
-    assert got["Sports"][0] == pytest.approx(93.3333, rel=1e-4)
-    assert got["Electronics"][0] == pytest.approx(200.0)
-    assert got["Clothing"][0] == pytest.approx(500.0)
-    ranks = by_key(rank_groups(totals, "total", "rank").collect(), "category", "rank", "qty")
-    assert ranks == {"Sports": (1, 7), "Electronics": (2, 6), "Clothing": (3, 4)}
-    above = above_average(category_sales, "order_date", "amount", "daily", "mean").collect()
-    assert sorted(r.order_date for r in above) == [dt.date(2025, 1, 2), dt.date(2025, 1, 3)]
-    assert above[0].mean == pytest.approx(236.6667, rel=1e-4)
+    assert got == {"Books": (pytest.approx(25.0),), "Garden": (pytest.approx(-20.0),)}
+    ranked = rank_groups(totals, "total", "rank")
+    assert by_key(ranked.collect(), "category", "rank", "qty") == {"Garden": (1, 3), "Books": (2, 6), "Music": (3, 2)}
+    # The sums are saved once; ranking must not compute them again.
+    ranked.explain()
+    assert "sum(amount" not in capsys.readouterr().out
+    above = above_average(category_sales, "order_date", "amount", "daily", "mean").orderBy("order_date").collect()
+    assert [(r.order_date, r.daily) for r in above] == [(dt.date(2024, 3, 4), 70.0), (dt.date(2024, 3, 6), 100.0)]
+    assert above[0].mean == pytest.approx(190 / 3)
     rising = rising_periods(category_sales, "category", "order_date", "amount").collect()
-    assert [(r.category, r.order_date, r.total, r.prev_total) for r in rising] == [
-        ("Clothing", dt.date(2025, 1, 3), 135.0, 45.0)]
+    assert [(r.category, r.order_date, r.total, r.prev_total) for r in rising] == [("Books", dt.date(2024, 3, 6), 30.0, 10.0)]
 
 
 def test_zero_cost_gives_null_margin(spark):
@@ -147,75 +143,63 @@ def test_zero_cost_gives_null_margin(spark):
     assert margin(totals, costs, "category", "total", "cost_basis").first().margin_percent is None
 
 
-def test_window_sales(spark):
-    sales = spark.createDataFrame([(1, "East", 100.0), (2, "East", 250.0), (3, "West", 300.0),
-                                   (4, "West", 200.0), (5, "South", 150.0), (6, "South", 275.0)],
+def test_ordered_windows(spark):
+    sales = spark.createDataFrame([(1, "a", 4.0), (2, "b", 9.0), (3, "a", 4.0), (4, "a", 1.0), (5, "b", 7.0)],
                                   "order_id long, region string, amount double")
+    column = lambda df, name: [r[name] for r in df.orderBy("order_id").collect()]
     running = prefix_sum(sales.groupBy("order_id").agg(F.sum("amount").alias("s")), ["order_id"], "s", "run", n=3)
-    assert [r.run for r in running.orderBy("order_id").collect()] == [100, 350, 650, 850, 1000, 1275]
-    by_region = prefix_sum(sales, ["order_id"], "amount", "run", partition=["region"], n=3)
-    assert [r.run for r in by_region.orderBy("order_id").collect()] == [100, 350, 300, 500, 150, 425]
-    means = group_average(sales, "amount", "m", ["region"]).orderBy("order_id").collect()
-    assert [r.m for r in means] == [175, 175, 250, 250, 212.5, 212.5]
-    ranks = rank_desc_within(sales, "amount", "r", ["region"], n=2).orderBy("order_id").collect()
-    assert [r.r for r in ranks] == [2, 1, 1, 2, 2, 1]
-    dense = dense_rank_desc(sales, "amount", "d", n=3).orderBy("order_id").collect()
-    assert [r.d for r in dense] == [6, 3, 1, 4, 5, 2]
-    lagged = previous_value(sales, ["order_id"], "amount", "prev", n=3).orderBy("order_id").collect()
-    assert [None if r.prev is None else r.amount - r.prev for r in lagged] == [None, 150, 50, -100, -50, 125]
-    lag_region = previous_value(sales, ["order_id"], "amount", "prev", partition=["region"], n=3)
-    diffs = [None if r.prev is None else r.amount - r.prev for r in lag_region.orderBy("order_id").collect()]
-    assert diffs == [None, 150, None, -100, None, 125]
-    assert join_back(sales, sales.groupBy("region").count(), ["region"]).count() == 6
+    assert column(running, "run") == [4, 13, 17, 18, 25]
+    assert column(prefix_sum(sales, ["order_id"], "amount", "run", partition=["region"], n=3), "run") == [4, 9, 8, 9, 16]
+    assert column(group_average(sales, "amount", "m", ["region"]), "m") == [3, 8, 3, 3, 8]
+    assert column(rank_desc_within(sales, "amount", "r", ["region"], n=2), "r") == [1, 1, 1, 3, 2]
+    assert column(dense_rank_desc(sales, "amount", "d", n=3), "d") == [3, 1, 3, 4, 2]
+    assert column(previous_value(sales, ["order_id"], "amount", "prev", n=3), "prev") == [None, 4, 9, 4, 1]
+    by_region = previous_value(sales, ["order_id"], "amount", "prev", partition=["region"], n=3)
+    assert column(by_region, "prev") == [None, None, 4, 4, 9]
+    assert join_back(sales, sales.groupBy("region").count(), ["region"]).count() == 5
 
 
 def test_order_line_tiers(spark):
-    lines = spark.createDataFrame(
-        [(1001, "Electronics", 2, 500.0, "East"), (1002, "Home", 1, 150.0, "West"),
-         (1003, "Electronics", 5, 100.0, "East"), (1004, "Furniture", 3, 300.0, "North"),
-         (1005, "Home", 2, 150.0, "West"), (1006, "Furniture", 1, 450.0, "South")],
-        "order_id int, category string, quantity int, price double, region string")
+    lines = spark.createDataFrame([(1, "north", 10, 7.5), (2, "north", 4, 100.0), (3, "west", 1, 2500.0), (4, "west", 2, 0.0)],
+                                  "order_id int, region string, quantity int, price double")
     total = F.col("quantity") * F.col("price")
-    out = lines.select("order_id", "region", total.alias("total"), value_tier(total).alias("tier"),
-                       threshold_flag(F.col("quantity"), 3, "Bulk", "Regular").alias("kind")).collect()
-    assert [r.tier for r in sorted(out, key=lambda r: r.order_id)] == ["Medium", "Low", "Medium", "Medium", "Low", "Low"]
-    assert sorted(r.order_id for r in out if r.kind == "Bulk") == [1003, 1004]
-    east_high = [r for r in out if r.region == "East" and r.tier == "High"]
-    assert east_high == []
+    out = lines.select("order_id", value_tier(total).alias("tier"),
+                       threshold_flag(F.col("quantity"), 4, "Bulk", "Regular").alias("kind")).collect()
+    assert by_key(out, "order_id", "tier", "kind") == {
+        1: ("Low", "Bulk"), 2: ("Low", "Bulk"), 3: ("High", "Regular"), 4: ("Low", "Regular")}
     revenue = lines.groupBy("region").agg(F.sum(total).alias("rev"), F.count(F.lit(1)).alias("n")).collect()
-    assert by_key(revenue, "region", "rev", "n") == {"East": (1500.0, 2), "West": (450.0, 2),
-                                                      "North": (900.0, 1), "South": (450.0, 1)}
+    assert by_key(revenue, "region", "rev", "n") == {"north": (475.0, 2), "west": (2500.0, 2)}
 
 
 def test_phones_and_domains(spark):
-    # Phone numbers made up for the test (555 exchange), in eight shapes.
+    # Phone numbers made up for the test.
     phones = spark.createDataFrame(
-        [(1, "(212) 555-7788"), (2, "212.555.9011"), (3, "2125553344"), (4, "+1 212 555 8822"),
-         (5, "212-555-0033"), (6, "N/A"), (7, None), (8, "")], "customer_id long, phone string")
+        [(1, "(646) 555-0101"), (2, "646.555.0102"), (3, "6465550103"), (4, "+1 646 555 0104"), (5, "n/a"), (6, None), (7, " ")],
+        "customer_id long, phone string")
+    expected = {1: ("646-555-0101",), 2: ("646-555-0102",), 3: ("646-555-0103",)}
     builtin = phones.withColumn("clean", normalize_phone("phone")).filter("clean IS NOT NULL")
-    expected = {1: ("212-555-7788",), 2: ("212-555-9011",), 3: ("212-555-3344",), 5: ("212-555-0033",)}
     assert by_key(builtin.collect(), "customer_id", "clean") == expected
     udf = apply_column(phones, "phone", phone_digits_formatted, "clean").filter("clean IS NOT NULL")
     assert by_key(udf.collect(), "customer_id", "clean") == expected
-    hosts = spark.createDataFrame([("goog",), ("ai",), ("local.com",), ("DATAW.COM",)], "domain string")
-    cleaned = [r[0] for r in hosts.select(normalize_domain("domain")).collect() if r[0] is not None]
-    assert cleaned == ["local", "dataw"]
+    hosts = spark.createDataFrame([("lantern",), ("Quarry.COM",), ("mill.com",)], "domain string")
+    assert [r[0] for r in hosts.select(normalize_domain("domain")).collect() if r[0] is not None] == ["quarry", "mill"]
 
 
 def test_scd2_load_repeat_and_change(spark):
     schema = "cust_id long, name string, location string, start_ts timestamp_ntz, end_ts timestamp_ntz, current_flag boolean"
     empty = spark.createDataFrame([], schema)
-    source = spark.createDataFrame([(1, "Alice", "NY"), (2, "Bob", "LA")], "cust_id long, name string, location string")
-    t1, t2 = "2025-01-01 00:00:00", "2025-02-01 00:00:00"
+    people = "cust_id long, name string, location string"
+    source = spark.createDataFrame([(5, "Ines", "Porto"), (6, "Joon", "Busan"), (7, "Kemi", "Lagos")], people)
+    t1, t2 = "2024-04-01 00:00:00", "2024-09-15 12:00:00"
     first = scd2(empty, source, "cust_id", "location", ["name", "location"], t1).cache()
-    assert first.filter("current_flag").count() == 2
+    assert first.filter("current_flag").count() == 3
     again = scd2(first, source, "cust_id", "location", ["name", "location"], t1).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first.collect()))
-    moved = spark.createDataFrame([(2, "Bob", "SF")], "cust_id long, name string, location string")
+    moved = spark.createDataFrame([(7, "Kemi", "Accra")], people)
     literal = scd2(first, moved, "cust_id", "location", ["name", "location"], t2, reopen=False).collect()
-    assert (len(literal), sum(r.current_flag for r in literal)) == (2, 1)
+    assert (len(literal), sum(r.current_flag for r in literal)) == (3, 2)
     full = scd2(first, moved, "cust_id", "location", ["name", "location"], t2).collect()
-    assert (len(full), sum(r.current_flag for r in full)) == (3, 2)
-    bob = sorted((r for r in full if r.cust_id == 2), key=lambda r: r.start_ts)
-    assert [(r.location, r.current_flag, r.end_ts) for r in bob] == [
-        ("LA", False, dt.datetime(2025, 2, 1)), ("SF", True, None)]
+    assert (len(full), sum(r.current_flag for r in full)) == (4, 3)
+    kemi = sorted((r for r in full if r.cust_id == 7), key=lambda r: r.start_ts)
+    assert [(r.location, r.current_flag, r.end_ts) for r in kemi] == [
+        ("Lagos", False, dt.datetime(2024, 9, 15, 12)), ("Accra", True, None)]

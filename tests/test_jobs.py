@@ -377,3 +377,10 @@ def test_live_rate_source_transform(spark):
     assert len(rows) >= 50
     assert all(r.value_x10 == 10 * r.value for r in rows)
     assert len({r.value for r in rows}) == len(rows)
+
+
+def test_every_order_has_one_customer_version(spark, odd_dir):
+    from goldleaf.plans.joins import customer_location_at_order
+
+    orders = spark.read.parquet(f"{odd_dir}/order_raw.parquet").count()
+    assert customer_location_at_order(spark, odd_dir).count() == orders
