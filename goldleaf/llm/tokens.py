@@ -8,6 +8,7 @@ only new ones to the tokenizer.
 
 from __future__ import annotations
 
+import os
 from itertools import repeat
 from operator import itemgetter
 
@@ -27,6 +28,8 @@ class ChunkEncoder:
     """Encodes columns of texts to flat arrays of token ids."""
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs one task per core; threads within a task would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
