@@ -143,7 +143,7 @@ def test_secrets_with_positions(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in credentials.secret_report(table).collect()}
     assert got[0].spans == "assign:2:26" and got[1].n_assign == 0 and got[2].n_access == 1
-    assert got[3].spans == "" and got[4].n_hex == 1 and got[5].spans == "entropy:4:24" and got[6].spans == ""
+    assert got[3].spans == "" and got[4].n_hex == 1 and got[5].spans == "entropy:4:24" and got[6].spans == "hex:0:26"
 
 
 def test_archive_round_trip(spark, tmp_path):
