@@ -6,9 +6,9 @@ one task. A window partitioned by a low-cardinality column (five regions, one
 of them holding 40% of the rows) is barely better. The functions here keep
 the same results but spread the work:
 
-1. ``range_buckets`` cuts the leading sort column into contiguous ranges,
-   with split points from one approximate-percentile pass. Equal keys always
-   land in the same range, so ties stay together.
+1. ``range_buckets`` cuts the leading sort column into contiguous ranges at
+   approximate percentiles. Equal keys always land in the same range, so ties
+   stay together.
 2. The window runs inside each range (partitioned by the range id and any
    grouping columns), in parallel over all ranges.
 3. A per-range summary (one row per range and group, so its size is bounded by
@@ -18,31 +18,24 @@ the same results but spread the work:
 Hot keys never concentrate in one task here: callers first collapse rows with
 equal sort keys into one row with a count, run the ordered step over distinct
 keys, and then either join back or re-expand the counts with
-``expand_counts``, which splits very large counts over many tasks.
+``expand_counts``, which deals the copies out over many tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
-
-from goldleaf.sources.storage import checkpointed
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 BUCKET = "_range_bucket"
-# Sample rows drawn per range when choosing split points.
-SAMPLE_PER_BUCKET = 64
-# Upper bound on the sample collected to the driver, whatever the table size.
-MAX_SAMPLE_ROWS = 200_000
-# Target rows per range; the first percentile pass offers COARSE_GRID
-# ranges, a second pass (large inputs only) up to MAX_RANGES.
+# Target rows per range; the number of ranges grows with the table.
 ROWS_PER_RANGE = 5_000_000
-COARSE_GRID = 256
-MAX_RANGES = 8192
-# Counts above this are expanded in several tasks (see ``expand_counts``).
+# Rows per range that the choice of split points looks at.
+SAMPLE_PER_RANGE = 256
+# Copies of one row that a single task makes (see ``expand_counts``).
 EXPAND_CHUNK = 250_000
 
 
@@ -51,61 +44,50 @@ def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_boundaries(df: DataFrame, key: str, n: int | None = None) -> list:
-    """Ascending split points of column ``key`` that cut its non-NULL values
-    into ranges of about equal row counts.
+def sort_position(key: str, dtype: DataType) -> Column:
+    """Column ``key`` as a double that never falls where the key rises. Keys too
+    close for a double share a position. NULL comes first and NaN last, as in
+    Spark's ascending order."""
+    if isinstance(dtype, (DateType, TimestampNTZType)):
+        # Wall-clock seconds: a time zone's clock changes would break the order.
+        seconds = F.unix_date(F.col(key).cast("date")).cast("double") * 86_400
+        if isinstance(dtype, TimestampNTZType):
+            seconds = seconds + F.hour(key) * 3_600 + F.minute(key) * 60 + F.second(key)
+        position = seconds
+    elif isinstance(dtype, (NumericType, TimestampType)):
+        # Adding zero turns -0.0 into 0.0, which Spark holds equal.
+        position = F.col(key).cast("double") + F.lit(0.0)
+    else:
+        raise TypeError(f"ranges need a number, date or time as leading sort key, not {dtype.simpleString()}")
+    return F.when(F.isnan(position), F.lit(float("inf"))).otherwise(F.coalesce(position, F.lit(float("-inf"))))
+
 
-    With ``n`` unset, the number of ranges grows with the data: one per
-    ``ROWS_PER_RANGE`` rows, at least one per shuffle partition and at most
-    ``MAX_RANGES``. Numeric and date-time keys get the row count and a
-    percentile grid from one aggregate pass (mergeable per-partition
-    sketches; only the grid comes back to the driver), plus a finer pass
-    when the count asks for more ranges than the first grid has. Other types
-    use a sample bounded by ``MAX_SAMPLE_ROWS``.
+def split_points(df: DataFrame, key: str, n: int | None = None) -> list[float]:
+    """Ascending positions that cut the rows of ``df`` into ranges of about equal
+    row counts: ``n``, or one per ``ROWS_PER_RANGE`` rows and at least one per
+    shuffle partition.
+
+    The percentiles come from a share of the rows that holds about
+    ``SAMPLE_PER_RANGE`` per range, so what the last task merges depends on the
+    number of ranges and not on the number of input files. The points only
+    decide how even the ranges are, never the result.
     """
-    floor = default_buckets(df)
-    dtype = df.schema[key].dataType
-    if isinstance(dtype, (NumericType, DateType, TimestampType, TimestampNTZType)):
-        total, points = _count_and_grid(df, key, COARSE_GRID)
-        ranges = n or _ranges_for(total, floor)
-        if ranges > COARSE_GRID:
-            # Only large inputs get here; a second, finer pass is then cheap
-            # next to the work it balances.
-            _, points = _count_and_grid(df, key, ranges)
-        grid = len(points) + 1
-        values = [points[min(len(points) - 1, max(0, (i * grid) // ranges - 1))] for i in range(1, ranges)] if points else []
-    else:
-        keyed = df.select(key).where(F.col(key).isNotNull())
-        total = keyed.count()
-        ranges = n or _ranges_for(total, floor)
-        want = min(MAX_SAMPLE_ROWS, ranges * SAMPLE_PER_BUCKET)
-        sample = keyed if total <= want else keyed.sample(fraction=min(1.0, 2.0 * want / total), seed=17)
-        rows = [r[0] for r in sample.orderBy(key).limit(MAX_SAMPLE_ROWS).collect()]
-        step = len(rows) / ranges if rows else 0
-        values = [rows[min(len(rows) - 1, int(math.floor(i * step)))] for i in range(1, ranges)] if rows else []
-    picks = []
-    for v in values:
-        if v is not None and (not picks or picks[-1] != v):
-            picks.append(v)
-    return picks
-
-
-def _ranges_for(total: int, floor: int) -> int:
-    return max(1, min(MAX_RANGES, max(floor, -(-total // ROWS_PER_RANGE))))
-
-
-def _count_and_grid(df: DataFrame, key: str, grid: int) -> tuple[int, list]:
-    """Non-NULL count and the ``grid - 1`` inner percentiles of ``key``, in one
-    aggregate pass; the sketch accuracy follows the grid's resolution."""
-    probs = [i / grid for i in range(1, grid)]
-    accuracy = max(10_000, 10 * grid)
-    row = df.agg(F.count(key).alias("_n"), F.percentile_approx(key, probs, accuracy).alias("_b")).first()
-    return row["_n"], row["_b"] or []
+    positions = df.select(sort_position(key, df.schema[key].dataType).alias("_position"))
+    total = positions.count()
+    ranges = n or max(default_buckets(df), -(-total // ROWS_PER_RANGE))
+    if total == 0 or ranges < 2:
+        return []
+    share = min(1.0, ranges * SAMPLE_PER_RANGE / total)
+    inner = [i / ranges for i in range(1, ranges)]
+    found = positions.sample(share, seed=17).agg(
+        F.percentile_approx("_position", inner, max(10_000, 10 * ranges))).first()[0]
+    return sorted({p for p in found or [] if abs(p) != float("inf")})
 
 
 def range_buckets(df: DataFrame, key: str, n: int | None = None,
                   split_source: DataFrame | None = None) -> DataFrame:
-    """Add ``_range_bucket``: the index of the ``key`` range holding each row.
+    """Add ``_range_bucket``: the index of the ``key`` range holding each row,
+    found by binary search.
 
     Rows with equal ``key`` share a bucket, every key of bucket ``i`` sorts
     before every key of bucket ``i + 1``, and NULL keys go to bucket 0 (so
@@ -114,12 +96,12 @@ def range_buckets(df: DataFrame, key: str, n: int | None = None,
     same ``key`` column, e.g. the raw rows an aggregate came from) lets the
     split-point pass scan one column instead of recomputing ``df``.
     """
-    bounds = range_boundaries(split_source if split_source is not None else df, key, n)
-    if not bounds:
+    points = split_points(split_source if split_source is not None else df, key, n)
+    if not points:
         return df.withColumn(BUCKET, F.lit(0))
-    dtype = df.schema[key].dataType
-    literal = F.array(*[F.lit(b).cast(dtype) for b in bounds])
-    return df.withColumn(BUCKET, F.coalesce(F.size(F.filter(literal, lambda b: b <= F.col(key))), F.lit(0)))
+    search = Bucketizer(splits=[float("-inf"), *points, float("inf")], inputCol="_position", outputCol=BUCKET)
+    placed = search.transform(df.withColumn("_position", sort_position(key, df.schema[key].dataType)))
+    return placed.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_position")
 
 
 def prefix_sum(
@@ -177,31 +159,19 @@ def previous_value(
                   .drop("_pos", "_carry", BUCKET))
 
 
-def expand_counts(df: DataFrame, count: str, index: str = "_copy", chunk: int = EXPAND_CHUNK,
-                  materialize: bool = True) -> DataFrame:
+def expand_counts(df: DataFrame, count: str, index: str = "_copy", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Turn each row with ``count = c`` into ``c`` rows numbered 1..c in
     ``index``; rows with a count below 1 disappear.
 
-    Counts up to ``chunk`` expand in place. Larger counts (hot keys: at most
-    total rows / ``chunk`` of them) are first cut into chunks that are spread
-    round-robin over the cluster, so no single task produces a hot key's
-    rows and no array holds more than ``chunk`` elements. The two paths read
-    the same input, so by default it is checkpointed once instead of being
-    computed for each.
+    Every row is first cut into chunks of at most ``chunk`` copies, which are
+    dealt evenly over the cluster and only then expanded, so no task makes all
+    copies of a hot key and no array holds more than ``chunk`` elements.
     """
-    c = F.col(count)
-    if materialize:
-        df = checkpointed(df)
-    small = df.filter(c.between(1, chunk)).withColumn(index, F.explode(F.sequence(F.lit(1), c.cast("int"))))
-    big = df.filter(c > chunk)
-    n_chunks = F.ceil(c / F.lit(chunk)).cast("long")
-    pieces = (big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-                 .repartition(default_buckets(df)))
-    first = F.col("_chunk") * chunk + 1
-    last = F.least(F.col("_chunk") * chunk + chunk, c.cast("long"))
-    big_rows = pieces.withColumn(index, F.explode(F.sequence(first, last))).drop("_chunk")
-    small = small.withColumn(index, F.col(index).cast("long"))
-    return small.unionByName(big_rows)
+    copies = F.col(count).cast("long")
+    starts = F.sequence(F.lit(1).cast("long"), copies, F.lit(chunk).cast("long"))
+    chunks = df.filter(copies >= 1).withColumn("_first", F.explode(starts)).repartition(default_buckets(df))
+    last = F.least(F.col("_first") + (chunk - 1), copies)
+    return chunks.withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str, n: int | None = None) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goldleaf.operators.ordered import (
+    BUCKET,
     dense_rank_desc,
     expand_counts,
     group_average,
     prefix_sum,
     previous_value,
+    range_buckets,
     rank_desc_within,
 )
 from tests.compare import diff, same_bag
@@ -76,6 +78,31 @@ def test_group_average_null_group(rows):
     assert same_bag(got.collect(), want.collect())
 
 
+def test_ranges_place_extreme_and_equal_keys_in_order(spark):
+    big = 2 ** 62
+    longs = spark.createDataFrame([(k,) for k in [None, -big, -1, 0, big, big + 1, big + 2, big + 2]], "k long")
+    doubles = spark.createDataFrame(
+        [(k,) for k in [None, float("-inf"), -2.5, -0.0, 0.0, 3.0, float("inf"), float("nan")]], "k double")
+    times = spark.sql("SELECT timestamp_ntz'2024-03-31 00:00:00' + make_dt_interval(0, id) AS k FROM range(12)")
+    for df in (longs, doubles, times):
+        placed = range_buckets(df, "k", 5).orderBy(F.col("k").asc_nulls_first()).collect()
+        buckets = [r[BUCKET] for r in placed]
+        assert buckets == sorted(buckets) and buckets[0] == 0 and len(set(buckets)) > 1
+    zeros = {r[BUCKET] for r in range_buckets(doubles, "k", 5).filter("k = 0").collect()}
+    assert len(zeros) == 1
+
+
+def test_ranges_hold_about_equal_row_counts(spark):
+    df = spark.range(0, 200_000, 1, 4).select((F.col("id") * F.col("id")).alias("k"))
+    sizes = [r["count"] for r in range_buckets(df, "k", 50).groupBy(BUCKET).count().collect()]
+    assert len(sizes) == 50 and max(sizes) < 3 * 200_000 / 50
+
+
+def test_text_keys_are_refused(spark):
+    with pytest.raises(TypeError, match="leading sort key"):
+        range_buckets(spark.createDataFrame([("a",)], "k string"), "k", 3)
+
+
 def test_expand_counts_small_and_chunked(spark):
     df = spark.createDataFrame([("x", 3), ("y", 0), ("z", 23), ("w", 1)], "key string, c long")
     got = expand_counts(df, "c", "i", chunk=5).groupBy("key").agg(
