@@ -4,8 +4,8 @@ skew-resistant joins.
 Join strategy is left to the optimizer and AQE: a dimension that turns out
 small at run time is broadcast by AQE from its measured size, and a skewed
 shuffle partition is split by AQE's skew-join handling. ``skew_join`` adds
-explicit salting for keys known (or sampled) to be hot, which keeps working
-when the skew is too large for one task even after AQE splits the map side.
+explicit salting for keys that hold many rows, which keeps working when the
+skew is too large for one task even after AQE splits the map side.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Share of sampled rows at which a key counts as hot.
-HOT_FRACTION = 0.01
-# Rows sampled from the large side to find hot keys.
-HOT_SAMPLE_ROWS = 100_000
+from goldleaf.sources.storage import checkpointed
+
+# Rows of one key that a single join task takes.
+ROWS_PER_SALT = 1_000_000
+# Hot keys up to this number are broadcast (two numbers or a short text each).
+BROADCAST_KEYS = 500_000
 
 
 def enrich(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -68,42 +70,32 @@ def copartitioned_join(left: DataFrame, right: DataFrame, on: str, n: int,
     return left.repartition(n, on).join(right.repartition(n, on), on, how)
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION,
-             sample_rows: int = HOT_SAMPLE_ROWS) -> list:
-    """Keys holding at least ``fraction`` of a bounded sample of ``df``.
-    At most ``1 / fraction`` keys can qualify, so the list is small."""
-    total = df.count()
-    if total == 0:
-        return []
-    keys = df.select(key)
-    rate = min(1.0, sample_rows / total)
-    sample = keys if rate >= 1.0 else keys.sample(fraction=rate, seed=29)
-    threshold = max(2.0, fraction * total * rate)
-    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
-    rows = counts.filter(F.col("count") >= threshold).orderBy(F.desc("count")).limit(int(1 / fraction)).collect()
-    return [r[0] for r in rows]
+def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys with more than ``rows_per_salt`` rows in ``df``, counted exactly, and
+    the number of parts (``_salts``) that brings each part down to that size.
+    NULL is no key."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > rows_per_salt).select(
+        "_hot", F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("long").alias("_salts"))
 
 
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-              salts: int = 16, hot: Sequence | None = None) -> DataFrame:
-    """Inner equi-join that spreads hot keys of ``left`` over ``salts`` tasks.
+              rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Inner equi-join that spreads hot keys of ``left`` over several tasks.
 
-    Rows of ``left`` whose key is hot get a salt in ``[0, salts)`` from a hash
-    of the row and its position; the matching ``right`` rows are replicated
-    once per salt. Other keys keep salt 0 and are joined as usual. The hot
-    list is sampled from ``left`` unless given; it is bounded in size.
+    A key with more than ``rows_per_salt`` rows is cut into parts of about that
+    size: its ``left`` rows are dealt over the parts, its ``right`` rows are
+    copied to each. Other keys have one part and join as usual.
     """
-    hot = list(hot) if hot is not None else hot_keys(left, left_key)
-    if not hot:
-        return left.join(right, left[left_key] == right[right_key], "inner")
-    is_hot_left = F.col(left_key).isin(hot)
+    hot = checkpointed(hot_keys(left, left_key, rows_per_salt))
+    # Beyond the bound the planner joins the hot keys like any other table.
+    if hot.count() <= BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
     row_hash = F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in left.columns])
-    lsalt = left.withColumn("_salt", F.when(is_hot_left, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    is_hot_right = F.col(right_key).isin(hot)
-    rsalt = right.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).withColumn("_salt", F.col("_salt").cast("long"))
-    rsalt = rsalt.withColumnRenamed("_salt", "_rsalt")
-    cond = (lsalt[left_key] == rsalt[right_key]) & (lsalt["_salt"] == rsalt["_rsalt"])
-    return lsalt.join(rsalt, cond, "inner").drop("_salt", "_rsalt")
+    dealt = (left.withColumn("_row", row_hash).join(hot, F.col(left_key) == F.col("_hot"), "left")
+                 .select(*left.columns, F.pmod("_row", salts).alias("_salt")))
+    copied = (right.join(hot, F.col(right_key) == F.col("_hot"), "left")
+                   .select(*right.columns, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("_part")))
+    cond = (dealt[left_key] == copied[right_key]) & (dealt["_salt"] == copied["_part"])
+    return dealt.join(copied, cond, "inner").drop("_salt", "_part")

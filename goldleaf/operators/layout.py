@@ -51,10 +51,12 @@ def cluster_by_range(store: TableStore, name: str, column: str, n: int, source:
     """Rewrite ``name`` (or publish ``source`` under it) as at most ``n`` files
     holding disjoint, ascending ``column`` ranges, each sorted by ``column``:
     the one-column form of z-ordering. NULLs sort first, so they share the
-    first file. Range boundaries come from Spark's sampling range partitioner.
+    first file; a value that holds many rows may span several files. Range
+    boundaries come from Spark's sampling range partitioner.
     """
     df = source if source is not None else store.read(name)
-    clustered = df.repartitionByRange(n, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
+    spread = F.when(F.col(column).isNotNull(), F.xxhash64(F.monotonically_increasing_id()))
+    clustered = df.repartitionByRange(n, F.col(column).asc_nulls_first(), spread).sortWithinPartitions(column)
     return store.replace(clustered, name)
 
 
@@ -107,31 +109,17 @@ def write_bucketed(store: TableStore, df: DataFrame, name: str, key: str, bucket
     """Bucket by ``key`` into ``buckets`` buckets, sorted by ``key`` inside each
     file, so an equality lookup on ``key`` reads a single bucket and a join on
     ``key`` with a table bucketed the same way needs no shuffle. Rows are
-    first hash-distributed by ``key`` into ``buckets`` tasks (the same hash
-    the bucketing uses), so each task writes one file per bucket rather than
-    every task writing a small file into every bucket."""
-    return store.write(df.repartition(buckets, F.col(key)), name, bucket_by=[key], buckets=buckets,
+    first hash-distributed by ``key`` (the same hash the bucketing uses), so a
+    task writes into few buckets rather than a small file into every one. The
+    ``rebalance`` hint lets several tasks share a bucket that a hot key fills."""
+    return store.write(df.hint("rebalance", buckets, key), name, bucket_by=[key], buckets=buckets,
                        sort_by=[key])
 
 
 def lookup_bucketed(store: TableStore, name: str, key: str, value) -> DataFrame:
-    """Point lookup on a bucketed table, pruned to the bucket of ``value``.
-
-    Spark drops the bucketed scan (and with it bucket pruning) for a plain
-    scan unless automatic bucketed-scan selection is off. The lookup is
-    planned with that setting off, and the setting is then restored, so the
-    rest of the session is unaffected.
-    """
-    spark = store.spark
-    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        df = store.read(name).filter(F.col(key) == F.lit(value))
-        df._jdf.queryExecution().executedPlan()
-        return df
-    finally:
-        spark.conf.set(setting, before)
+    """Point lookup on a bucketed table; the scan opens only the bucket of
+    ``value``."""
+    return store.read(name).filter(F.col(key) == F.lit(value))
 
 
 def skipping_report(df: DataFrame, column: str, value) -> DataFrame:

@@ -42,12 +42,12 @@ def order_line_copartitioned_join(spark: SparkSession, base: str, n: int = 10) -
     return joined.select("order_id", "line_no", "product_id", "quantity", "unit_price", "customer_id", "ingest_ts")
 
 
-def hot_customer_join(spark: SparkSession, base: str, salts: int = 16) -> DataFrame:
-    """Orders with every capture of their customer. One customer holds a large
-    share of the orders, so hot customers are salted over ``salts`` tasks."""
+def hot_customer_join(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with every capture of their customer. One customer can hold a large
+    share of the orders, so hot customers are spread over several tasks."""
     orders = order_raw(spark, base).select("order_id", "customer_id", "ingest_ts")
     captures = table(spark, base, "customer_snapshot").select("cust_id", "snapshot_ts", "location")
-    joined = skew_join(orders, captures, "customer_id", "cust_id", salts=salts)
+    joined = skew_join(orders, captures, "customer_id", "cust_id")
     return joined.select("order_id", "customer_id", "ingest_ts", "snapshot_ts", "location")
 
 
@@ -82,8 +82,9 @@ def customer_location_at_order(spark: SparkSession, base: str) -> DataFrame:
     """Each order with the customer version in force when it landed: the
     dimension row with ``start_ts <= ingest_ts`` and ``ingest_ts < end_ts``
     (an open version has no end). A version ends at the latest where the
-    customer's next one starts, so every order has one version. Orders before a customer's first version,
-    or with an unknown or NULL customer, keep NULL name and location.
+    customer's next one starts, so every order has one version. Orders before
+    a customer's first version, or with an unknown or NULL customer, keep
+    NULL name and location.
 
     An equi-join on the customer plus a range condition on the version's
     validity: each customer has a handful of versions, so the join stays a

@@ -35,13 +35,15 @@ class StreamRun:
     checkpoint: str
 
     @classmethod
-    def create(cls, spark: SparkSession, job: str, root: str | None = None) -> StreamRun:
-        """Bind ``job`` to ``root`` (a fresh run folder when omitted). The sink
-        table's name and the checkpoint derive from the folder, so calling
-        the job again with the same ``root`` resumes the same stream."""
+    def create(cls, spark: SparkSession, job: str, root: str | None = None,
+               table_name: str | None = None) -> StreamRun:
+        """Bind ``job`` to ``root`` (a fresh run folder when omitted). The
+        checkpoint and, unless given, the sink table's name derive from the
+        folder, so calling the job again with the same arguments resumes the
+        same stream."""
         location = root or new_run_location(spark, job)
         suffix = hashlib.sha1(location.encode()).hexdigest()[:10]
-        return cls(spark, TableStore(spark, location), f"{job}_{suffix}", f"{location}/_checkpoints/{job}")
+        return cls(spark, TableStore(spark, location), table_name or f"{job}_{suffix}", f"{location}/_checkpoints/{job}")
 
     def result(self) -> DataFrame:
         """The sink table as a batch DataFrame."""
@@ -58,22 +60,24 @@ def _order_files(spark: SparkSession, base: str) -> DataFrame:
     return jobs.file_stream(spark, base, ORDER_RAW_SCHEMA, glob="order_raw.parquet")
 
 
-def _sink_run(spark: SparkSession, stream: DataFrame, job: str, root: str | None) -> DataFrame:
+def _sink_run(spark: SparkSession, stream: DataFrame, job: str, root: str | None,
+              table_name: str | None = None) -> DataFrame:
     """Run ``stream`` into a checkpointed table until caught up; return the table.
 
     The table is in the catalog from the first batch on, so it can be queried
     by name while the stream runs, and unlike the memory sink its rows stay on
     shared storage instead of accumulating in driver memory.
     """
-    run = StreamRun.create(spark, job, root)
+    run = StreamRun.create(spark, job, root, table_name)
     jobs.to_table(stream, run.table, run.checkpoint, path=run.store.location(run.table))()
     return run.result()
 
 
-def rate_stream_capture(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Capture the stream into a named table, queryable while it runs; the
+def rate_stream_capture(spark: SparkSession, base: str, root: str | None = None,
+                        name: str | None = None) -> DataFrame:
+    """Capture the stream into table ``name``, queryable while it runs; the
     result is read after the stream has caught up and stopped."""
-    return _sink_run(spark, _rate_ticks(spark, base), "rate_capture", root)
+    return _sink_run(spark, _rate_ticks(spark, base), "rate_capture", root, name)
 
 
 def rate_stream_transform(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 import tempfile
 import urllib.parse
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -173,9 +175,57 @@ def test_partition_scan_reads_one_partition(spark, odd_dir):
 
 def test_bucketed_lookup_reads_one_bucket(spark, odd_dir):
     df = layout.order_bucketed_layout(spark, odd_dir)
-    plan = plan_text(df)
-    assert "SelectedBucketsCount: 1 out of 32" in plan
-    assert df.count() == spark.read.parquet(f"{odd_dir}/order_raw.parquet").filter("customer_id = 1000042").count()
+    want = spark.read.parquet(f"{odd_dir}/order_raw.parquet").filter("customer_id = 1000042").count()
+    files = df.select(F.col("_metadata.file_path").alias("f")).distinct().collect()
+    bucket = {re.search(r"_(\d{5})\.c", r.f).group(1) for r in files}
+    assert want and len(bucket) == 1
+    # The lookup still works after every other bucket's files became unreadable.
+    others = [f for f in df.inputFiles() if f"_{min(bucket)}.c" not in f]
+    assert others
+    for f in others:
+        Path(local_path(f).replace("///", "/")).write_bytes(b"not parquet")
+    assert df.count() == want
+
+
+def test_hot_key_fills_a_bucket_from_several_tasks(spark):
+    from goldleaf.operators.layout import write_bucketed
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "1m")
+    try:
+        write_bucketed(store, rows, "hot_bucket_t", "k", 4)
+    finally:
+        spark.conf.unset(setting)
+    table = store.read("hot_bucket_t")
+    files = table.filter("k = 7").select("_metadata.file_path").distinct().count()
+    assert files > 1 and table.count() == 400_000
+
+
+def test_hot_value_spans_range_clustered_files(spark):
+    from goldleaf.operators.layout import cluster_by_range
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = spark.range(0, 60_000, 1, 4).select(
+        F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, None).otherwise(F.col("id")).alias("k"))
+    cluster_by_range(store, "hot_range_t", "k", 12, rows)
+    table = store.read("hot_range_t").withColumn("f", F.col("_metadata.file_path"))
+    files = {r.k: r.n for r in table.filter("k is null or k = 7").groupBy("k").agg(F.count_distinct("f").alias("n")).collect()}
+    assert files[None] == 1 and files[7] > 1 and table.count() == 60_000
+
+
+def test_capture_is_queryable_while_the_stream_runs(spark, sf001_dir):
+    from concurrent.futures import ThreadPoolExecutor
+    name = "ticks_seen_live"
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(streams.rate_stream_capture, spark, sf001_dir, None, name)
+        seen = False
+        while not run.done():
+            if spark.streams.active and spark.catalog.tableExists(name):
+                seen = spark.table(name).count() >= 0 or seen
+        captured = run.result()
+    assert seen
+    assert captured.count() == spark.table(name).count() == spark.read.parquet(f"{sf001_dir}/rate_tick.parquet").count()
 
 
 def test_copartitioned_join_reuses_distribution(spark, odd_dir):
@@ -288,8 +338,9 @@ def test_skew_join_equals_plain_join(spark):
     caps = spark.createDataFrame([(c, t) for c in range(50) for t in range(2)] + [(None, 9)],
                                  "cust_id long, snapshot long")
     from goldleaf.operators.joins import hot_keys, skew_join
-    assert hot_keys(orders, "customer_id") == [1]
-    got = skew_join(orders, caps, "customer_id", "cust_id", salts=4)
+    ones = orders.filter("customer_id = 1").count()
+    assert [tuple(r) for r in hot_keys(orders, "customer_id", 500).collect()] == [(1, -(-ones // 500))]
+    got = skew_join(orders, caps, "customer_id", "cust_id", rows_per_salt=500)
     want = orders.join(caps, orders.customer_id == caps.cust_id)
     assert same_bag(got.select("order_id", "customer_id", "cust_id", "snapshot").collect(),
                     want.select("order_id", "customer_id", "cust_id", "snapshot").collect())
