@@ -35,13 +35,13 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self, name: str) -> bool:
-        """Whether ``name`` is registered in the session catalog."""
-        return self.spark.catalog.tableExists(name)
+        """Whether the session catalog has a version of ``name``."""
+        return self.spark.catalog.tableExists(self._registered(name))
 
     def read(self, name: str, where: str | None = None) -> DataFrame:
         """Scan a table; a ``where`` predicate reaches the scan as a partition
         or pushed filter."""
-        df = self.spark.table(name)
+        df = self.spark.table(self._registered(name))
         return df.filter(where) if where else df
 
     def write(
@@ -85,6 +85,7 @@ class TableStore:
     def insert(self, df: DataFrame, name: str) -> None:
         """Append rows, matched to the table's columns by name and coerced to
         its types; a value that does not fit becomes NULL."""
+        self._settle(name)
         target = self.spark.table(name).schema
         coerced = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target])
         coerced.write.insertInto(name)
@@ -107,10 +108,11 @@ class TableStore:
     def drop(self, name: str) -> None:
         """Forget a table; its files stay where they are. No error if absent."""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._previous(name)}")
 
     def current_location(self, name: str) -> str:
         """Folder of the version ``name`` currently points at."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._registered(name)}").collect()
         for r in rows:
             if r.col_name == "Location":
                 return r.data_type
@@ -122,17 +124,39 @@ class TableStore:
         When the table exists with the same columns and no directory
         partitions, its location is moved in one catalog update, so the name
         never disappears. A partitioned table keeps per-partition locations
-        in the catalog, so it (and any table whose layout changes) is
-        re-registered instead: dropped and replaced by the staged entry.
+        in the catalog, so it (and any table whose layout changes) steps aside
+        under a second name until the staged entry has taken its place. In
+        between, and after a failure there, ``read`` finds the old version.
         """
+        self._settle(name)
         if self.exists(name) and self._same_unpartitioned_layout(staging, name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
             self.spark.sql(f"DROP TABLE {staging}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            if self.exists(name):
+                self.spark.sql(f"ALTER TABLE {name} RENAME TO {self._previous(name)}")
             self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._previous(name)}")
         self.spark.catalog.refreshTable(name)
 
+    @staticmethod
+    def _previous(name: str) -> str:
+        return f"{name}__previous"
+
+    def _registered(self, name: str) -> str:
+        """``name``, or where its old version is while a new one takes its place."""
+        previous = self._previous(name)
+        moved = not self.spark.catalog.tableExists(name) and self.spark.catalog.tableExists(previous)
+        return previous if moved else name
+
+    def _settle(self, name: str) -> None:
+        """Before a change to ``name``: clear up after a swap that broke off."""
+        previous = self._previous(name)
+        if self._registered(name) == previous:
+            self.spark.sql(f"ALTER TABLE {previous} RENAME TO {name}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+
     def _same_unpartitioned_layout(self, staging: str, name: str) -> bool:
         def layout(table: str) -> list:
             return [(c.name, c.dataType, c.isPartition, c.isBucket) for c in self.spark.catalog.listColumns(table)]

@@ -1,4 +1,4 @@
-"""Readers for landed files, and SQL over session views."""
+"""Readers for landed files, and SQL over DataFrames."""
 
 from __future__ import annotations
 
@@ -20,9 +20,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def sql_query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
-    """Run ``sql`` after exposing each keyword argument as a session view of
-    that name, e.g. ``sql_query(spark, "SELECT ... FROM sales", sales=df)``."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+def sql_query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` over the given frames, named in braces, e.g.
+    ``sql_query(spark, "SELECT ... FROM {sales}", sales=df)``. The session's own
+    views stay as they are."""
+    return spark.sql(sql, **tables)

@@ -3,8 +3,8 @@
 Pipelines that land tables need a folder every executor can reach. The
 cluster names one in ``spark.checkpoint.dir``; that is the default root. A
 session without it falls back to the warehouse folder
-(``spark.sql.warehouse.dir``), which is also shared storage on a cluster.
-A caller can always pass an explicit root instead.
+(``spark.sql.warehouse.dir``), unless that is on one machine's disk while the
+executors run on others. A caller can always pass an explicit root instead.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def storage_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors reach; {root} is on one machine")
     return root.rstrip("/")
 
 

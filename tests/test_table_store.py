@@ -27,6 +27,18 @@ def test_replace_partitioned_table_has_no_stale_partitions(spark):
     assert out.count() == 10 and {r.p for r in out.collect()} == {1}
 
 
+def test_partitioned_table_survives_a_failure_between_catalog_steps(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    df = spark.range(30).withColumn("p", F.col("id") % 3)
+    store.write(df, "broken_t", partition_by=["p"])
+    # The old version has stepped aside; the new one never arrived.
+    spark.sql("ALTER TABLE broken_t RENAME TO broken_t__previous")
+    assert store.exists("broken_t") and store.read("broken_t").count() == 30
+    store.replace(store.read("broken_t").filter("p = 1"), "broken_t", partition_by=["p"])
+    assert store.read("broken_t").count() == 10
+    assert not spark.catalog.tableExists("broken_t__previous")
+
+
 def test_layout_change_reregisters(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     store.write(spark.range(20), "layout_t")
