@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse_decimal_text, salary_band
 from goldleaf.operators.aggregates import above_average, margin, rank_groups, rising_periods, summarize
-from goldleaf.plans.inputs import clean_status, line_value, order_line, order_raw, table, with_silver_columns
+from goldleaf.plans.inputs import (
+    cleansed_orders,
+    clean_status,
+    is_valid_order,
+    line_value,
+    order_line,
+    order_raw,
+    table,
+    with_silver_columns,
+)
 from goldleaf.sources.files import read_csv
 
 
@@ -82,3 +91,16 @@ def staff_band_report(spark: SparkSession, csv_path: str) -> DataFrame:
     """Load a staff CSV export (header line, every column read as text) and
     count employees per salary band."""
     return staff_band_counts(read_csv(spark, csv_path))
+
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of a customer's first valid order: how many of those customers
+    order again in each later month, and their share of the cohort."""
+    orders = cleansed_orders(order_raw(spark, base)).filter(is_valid_order() & F.col("customer_id").isNotNull())
+    # One row per customer and month, so a busy customer is a handful of rows.
+    active = orders.select("customer_id", F.trunc("order_date_clean", "month").alias("_month")).distinct()
+    cohort = active.withColumn("cohort_month", F.min("_month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("_month", "cohort_month").cast("int")
+    counts = cohort.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("customers") / size)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.functions import clean_region, clean_status, parse_ymd_date, standardize
+from goldleaf.operators.dedup import first_per_key
 from goldleaf.operators.mutate import latest_change, merge_upsert, src, update_where, upsert_totals
-from goldleaf.plans.inputs import order_raw, parse_amount, table, with_silver_columns
+from goldleaf.plans.inputs import line_value, order_line, order_raw, parse_amount, table, with_silver_columns
 from goldleaf.sources.catalog import TableStore
 from goldleaf.sources.storage import new_run_location, unique_table_name
 
@@ -131,3 +133,96 @@ def gold_customer_upsert(spark: SparkSession, base: str, cutoff: str = GOLD_CUTO
     gold = unique_table_name("gold_customer_totals")
     store.write(customer_totals(silver.filter(landed_before)), gold)
     return refresh_gold(store, gold, silver.filter(~landed_before))
+
+
+def resolve_resends(silver: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per order: the latest landing (ties to the greatest amount, then
+    status) with the latest change applied, beside the row count and total that
+    a merge over all landings would leave."""
+    landed = silver.groupBy("order_id").agg(
+        F.max(F.struct("ingest_ts", "amount", "status_clean")).alias("_last"),
+        F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_total"))
+    change = latest_change(changes, "order_id", "changed_at", "amount").select(
+        "order_id", F.col("amount").cast("double").alias("_new"), F.lit(True).alias("_changed"))
+    rows = F.coalesce("_rows", F.lit(1).cast("long"))
+    # Both sides hold one row per order, so no key is hot in this join.
+    return landed.join(change, "order_id", "full").select(
+        "order_id",
+        F.col("_last.amount").alias("amount"),
+        F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("_last.amount")).alias("amount_usd"),
+        F.col("_last.status_clean").alias("status_clean"),
+        rows.alias("merge_rows"),
+        F.when(F.col("_changed"), F.col("_new") * rows).otherwise(F.col("_total")).alias("merge_total"))
+
+
+def silver_order_conflict_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """Land every order row as silver, then replace the table by one resolved row
+    per order, so that orders sent twice no longer count twice."""
+    store = _store(spark, "silver_order_conflict_resolution")
+    name = unique_table_name("silver_orders")
+    store.write(order_raw(spark, base).select("order_id", parse_amount("amount").alias("amount"),
+                                              clean_status("status").alias("status_clean"), "ingest_ts"), name)
+    store.replace(resolve_resends(store.read(name), table(spark, base, "order_change")), name)
+    return store.read(name)
+
+
+CUBE = ["order_month", "region_clean", "category_clean"]
+
+
+def sales_cube(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue, quantity, orders and customers per month, region and category and
+    for every subtotal, where 'ALL' stands for all values, NULL included. A line
+    delivered twice counts once; an order sent twice counts as last landed."""
+    latest = orders.groupBy("order_id").agg(F.max(F.struct(
+        "ingest_ts", parse_ymd_date("order_date").alias("day"), clean_region("region").alias("region"),
+        "customer_id")).alias("_order"))
+    sales = lines.dropDuplicates().join(latest, "order_id", "left").select(
+        F.date_format("_order.day", "yyyy-MM").alias("order_month"),
+        F.col("_order.region").alias("region_clean"),
+        standardize("category", case="lower", trim=True).alias("category_clean"),
+        "order_id", F.col("_order.customer_id").alias("customer_id"),
+        line_value().alias("_value"), F.col("quantity").cast("long").alias("_quantity"))
+    # Orders have several lines: sum those before the cube copies each row eightfold.
+    per_order = sales.groupBy(*CUBE, "order_id", "customer_id").agg(
+        F.sum("_value").alias("_value"), F.sum("_quantity").alias("_quantity"))
+    cube = per_order.cube(*CUBE).agg(
+        F.sum("_value").alias("revenue"), F.sum("_quantity").alias("quantity"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        *[F.grouping(c).alias(f"_all_{c}") for c in CUBE])
+    return cube.select(*[F.when(F.col(f"_all_{c}") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in CUBE],
+                       "revenue", "quantity", "orders", "customers")
+
+
+def sales_cube_gold(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the sales cube as a gold table for dashboards."""
+    store = _store(spark, "sales_cube_gold")
+    name = unique_table_name("gold_sales_cube")
+    store.write(sales_cube(order_line(spark, base), order_raw(spark, base)), name)
+    return store.read(name)
+
+
+def bronze_silver_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Load valid orders into silver, rejected ones into quarantine with their
+    reasons, and account for every landed row per landing day: rejected, a
+    repeat of an order already kept, or in silver."""
+    store = _store(spark, "bronze_silver_balance")
+    silver, quarantine = unique_table_name("silver_orders"), unique_table_name("quarantined_orders")
+    amount, day = parse_amount("amount"), parse_ymd_date("order_date")
+    judged = order_raw(spark, base).withColumns({
+        "amount_clean": amount, "order_date_clean": day,
+        "bad_amount": ~F.coalesce(amount > 0, F.lit(False)), "bad_date": day.isNull()})
+    bad = F.col("bad_amount") | F.col("bad_date")
+    reasons = F.array_compact(F.array(F.when(F.col("bad_amount"), "bad amount"), F.when(F.col("bad_date"), "bad date")))
+    store.write(judged.filter(bad).withColumn("reasons", reasons), quarantine)
+    valid = judged.filter(~bad).drop("bad_amount", "bad_date")
+    store.write(first_per_key(valid, ["order_id", "customer_id", "order_date", "amount"], [F.col("ingest_ts")]), silver)
+
+    landing = F.to_date("ingest_ts").alias("landing_date")
+    landed = judged.groupBy(landing).agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.count_if("bad_amount").alias("bad_amount_rows"),
+        F.count_if("bad_date").alias("bad_date_rows"), F.count_if(bad).alias("rejected_rows"))
+    kept = store.read(silver).groupBy(landing).agg(F.count(F.lit(1)).alias("_kept"))
+    silver_rows = F.coalesce("_kept", F.lit(0).cast("long"))
+    return landed.join(kept, "landing_date", "left").select(
+        *landed.columns, (F.col("landed_rows") - F.col("rejected_rows") - silver_rows).alias("repeated_rows"),
+        silver_rows.alias("silver_rows"))

@@ -21,6 +21,8 @@ from goldleaf.sources.catalog import TableStore
 from goldleaf.sources.storage import new_run_location, unique_table_name
 from goldleaf.streaming import jobs
 
+# An order day takes rows until the landing time is this many days past its end.
+LATE_DAYS_ALLOWED = 30
 # Parity dimension (key, category): even values are low, odd values high.
 PARITY_CATEGORIES = "(0L, 'low'), (1L, 'high')"
 
@@ -148,3 +150,24 @@ def order_stream_silver_cleanse(spark: SparkSession, base: str, root: str | None
         "order_id", "customer_id", "order_date_clean", "amount_clean", "status_clean", "region_clean", "ingest_ts")
     jobs.to_table(silver, run.table, run.checkpoint, path=run.store.location(run.table))()
     return run.result()
+
+
+def order_stream_late_window(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Orders per order day, split into counted, counted though late, and
+    dropped because the day had closed when they landed.
+
+    A row is judged by the watermark of its own landing time, not by that of the
+    batch it arrives in, so neither arrival order nor restarts change the
+    counts. The sink table keeps every dated row with its outcome."""
+    run = StreamRun.create(spark, "order_stream_late_window", root)
+    day_end = F.date_add("order_date_clean", 1).cast("timestamp_ntz")
+    closing = F.date_add("order_date_clean", 1 + LATE_DAYS_ALLOWED).cast("timestamp_ntz")
+    outcome = (F.when(F.col("ingest_ts") >= closing, "dropped").when(F.col("ingest_ts") >= day_end, "late")
+                .otherwise("on_time"))
+    judged = (cleansed_orders(_order_files(spark, base)).filter(F.col("order_date_clean").isNotNull())
+              .select("order_id", "order_date_clean", "ingest_ts", outcome.alias("outcome")))
+    jobs.to_table(judged, run.table, run.checkpoint, path=run.store.location(run.table))()
+    return run.result().groupBy("order_date_clean").agg(
+        F.count_if(F.col("outcome") != "dropped").alias("counted_rows"),
+        F.count_if(F.col("outcome") == "late").alias("late_counted_rows"),
+        F.count_if(F.col("outcome") == "dropped").alias("dropped_rows"))

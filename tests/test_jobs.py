@@ -435,3 +435,45 @@ def test_every_order_has_one_customer_version(spark, odd_dir):
 
     orders = spark.read.parquet(f"{odd_dir}/order_raw.parquet").count()
     assert customer_location_at_order(spark, odd_dir).count() == orders
+
+
+def land_orders(spark, folder: str, rows: list[tuple]) -> None:
+    """Land (order id, customer, date text, amount text, status, landing time) rows as one more file."""
+    df = spark.createDataFrame([(o, c, d, a, s, None, dt.datetime.fromisoformat(t), "f", None) for o, c, d, a, s, t in rows],
+                               ORDER_RAW_SCHEMA)
+    target = Path(folder, f"wave{len(os.listdir(folder))}")
+    target.mkdir()
+    df.toPandas().astype({"ingest_ts": "datetime64[us]"}).to_parquet(target / "order_raw.parquet", index=False)
+
+
+def test_late_window_counts_late_rows_and_drops_those_past_the_watermark(spark):
+    folder, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land_orders(spark, folder, [
+        (1, 1, "2024-03-01", "5", "new", "2024-03-01 23:59:59"),   # on time
+        (2, 1, "2024-03-01", "5", "new", "2024-03-02 00:00:00"),   # late, the first moment
+        (3, 1, "2024-03-01", "5", "new", "2024-03-31 23:59:59"),   # late, the last moment
+        (4, 1, "2024-03-01", "5", "new", "2024-04-01 00:00:00"),   # dropped
+        (5, 1, "2023-02-30", "5", "new", "2024-04-01 00:00:00"),   # no such day
+    ])
+    first = streams.order_stream_late_window(spark, f"{folder}/*", root)
+    assert [tuple(r) for r in first.collect()] == [(dt.date(2024, 3, 1), 3, 2, 1)]
+    land_orders(spark, folder, [(6, 1, "2024-03-01", "5", "new", "2024-03-01 08:00:00"),
+                                (7, 1, "2024-01-01", "5", "new", "2024-03-01 08:00:00")])
+    for _ in range(2):  # the second run finds nothing new
+        got = streams.order_stream_late_window(spark, f"{folder}/*", root).collect()
+        assert sorted(map(tuple, got)) == [(dt.date(2024, 1, 1), 0, 0, 1), (dt.date(2024, 3, 1), 4, 2, 1)]
+
+
+def test_resends_resolve_to_the_latest_landing(spark):
+    day = lambda d: dt.datetime(2024, 5, d)
+    silver = spark.createDataFrame([
+        (1, 10.0, "NEW", day(1)), (1, None, None, day(2)),                        # the later row has no amount
+        (2, 7.0, "PAID", day(1)), (2, 9.0, "NEW", day(1)), (2, 9.0, "OPEN", day(1)),  # tied landing and amount
+        (3, 4.0, "NEW", day(1)), (3, 4.0, "NEW", day(1)),                         # sent twice, then changed
+        (4, 8.0, "NEW", day(1)),                                                  # changed to no amount
+    ], "order_id long, amount double, status_clean string, ingest_ts timestamp_ntz")
+    changes = spark.createDataFrame([(3, 5.0, day(3)), (3, 6.0, day(4)), (4, None, day(3)), (5, 2.0, day(3))],
+                                    "order_id long, amount double, changed_at timestamp_ntz")
+    got = sorted(map(tuple, medallion.resolve_resends(silver, changes).collect()))
+    assert got == [(1, None, None, None, 2, 10.0), (2, 9.0, 9.0, "OPEN", 3, 25.0), (3, 4.0, 6.0, "NEW", 2, 12.0),
+                   (4, 8.0, None, "NEW", 1, None), (5, None, 2.0, None, 1, 2.0)]
