@@ -124,35 +124,36 @@ def scd2(
     key's new version then appears on the next run.
     """
     ts = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
-    cols = dim.columns
     is_current = F.coalesce(F.col(CURRENT), F.lit(False))
-    history = dim.filter(~is_current)
-    current = dim.filter(is_current)
-    s = source.select(F.col(key).alias("_skey"), F.col(tracked).alias("_stracked"))
-    joined = current.join(s, current[key] == s["_skey"], "left")
-    changed = (F.col("_skey").isNotNull() & F.col(tracked).isNotNull()
-               & F.col("_stracked").isNotNull() & (F.col(tracked) != F.col("_stracked")))
-    closed_current = joined.select(*[
-        (F.when(changed, ts).otherwise(F.col(END)) if c == END
-         else F.when(changed, F.lit(False)).otherwise(F.col(CURRENT)) if c == CURRENT
-         else F.col(c)).alias(c)
-        for c in cols
+    # A key with several current rows still opens one version: its first row
+    # does so if any of them, and so the least or greatest value, differs.
+    same_key = Window.partitionBy(key)
+    current = dim.filter(is_current).select(
+        F.col(key).alias("_old_key"), F.struct(*dim.columns).alias("_old"),
+        F.row_number().over(same_key.orderBy(START)).alias("_nth"),
+        F.min(tracked).over(same_key).alias("_least"), F.max(tracked).over(same_key).alias("_greatest"))
+    incoming = source.select(F.col(key).alias("_new_key"), F.struct(*source.columns).alias("_new"))
+    pairs = current.join(incoming, F.col("_old_key") == F.col("_new_key"), "full")
+    arrived = F.col(f"_new.{tracked}")
+    changed = F.coalesce(F.col(f"_old.{tracked}") != arrived, F.lit(False))
+    any_changed = F.coalesce((F.col("_least") != arrived) | (F.col("_greatest") != arrived), F.lit(False))
+    closed = F.struct(*[
+        (F.when(changed, ts).otherwise(F.col(f"_old.{c}")) if c == END
+         else ~changed if c == CURRENT
+         else F.col(f"_old.{c}")).cast(dim.schema[c].dataType).alias(c)
+        for c in dim.columns
     ])
-    current_keys = current.select(F.col(key).alias("_ckey")).distinct()
-    unseen = source.join(current_keys, source[key] == current_keys["_ckey"], "left_anti")
-    opening = unseen
-    if reopen:
-        changed_keys = joined.filter(changed).select(F.col(key).alias("_chkey")).distinct()
-        reopened = source.join(changed_keys, source[key] == changed_keys["_chkey"], "left_semi")
-        opening = unseen.unionByName(reopened)
-    new_rows = opening.select(*[_new_version_col(c, key, attributes, ts, dim) for c in cols])
-    return history.unionByName(closed_current).unionByName(new_rows)
+    opened = F.struct(*[_new_version_col(c, key, attributes, ts, dim) for c in dim.columns])
+    unseen = F.col("_old").isNull()
+    opens = unseen | ((F.col("_nth") == 1) & any_changed) if reopen else unseen
+    rows = F.array_compact(F.array(F.when(~unseen, closed), F.when(opens, opened)))
+    return dim.filter(~is_current).unionByName(pairs.select(F.inline(rows)))
 
 
 def _new_version_col(c: str, key: str, attributes: Sequence[str], ts: Column, dim: DataFrame) -> Column:
     dtype = dim.schema[c].dataType
     if c == key or c in attributes:
-        return F.col(c).cast(dtype).alias(c)
+        return F.col(f"_new.{c}").cast(dtype).alias(c)
     if c == START:
         return ts.cast(dtype).alias(c)
     if c == CURRENT:

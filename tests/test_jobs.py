@@ -477,3 +477,17 @@ def test_resends_resolve_to_the_latest_landing(spark):
     got = sorted(map(tuple, medallion.resolve_resends(silver, changes).collect()))
     assert got == [(1, None, None, None, 2, 10.0), (2, 9.0, 9.0, "OPEN", 3, 25.0), (3, 4.0, 6.0, "NEW", 2, 12.0),
                    (4, 8.0, None, "NEW", 1, None), (5, None, 2.0, None, 1, 2.0)]
+
+
+def test_type_2_step_opens_one_version_for_a_key_with_two_current_rows(spark):
+    day = lambda d: dt.datetime(2024, 5, d)
+    dim = spark.createDataFrame([(1, "a", "x", day(1), None, True), (1, "a", "y", day(2), None, True),
+                                 (2, "b", "x", day(1), None, True), (3, "c", None, day(1), None, True)],
+                                "cust_id long, name string, location string, start_ts timestamp_ntz, "
+                                "end_ts timestamp_ntz, current_flag boolean")
+    source = spark.createDataFrame([(1, "a", "y"), (2, "b", "x"), (3, "c", "z")], "cust_id long, name string, location string")
+    got = scd2(dim, source, "cust_id", "location", dimension.ATTRIBUTES, "2024-06-01").collect()
+    june = dt.datetime(2024, 6, 1)
+    assert sorted(map(tuple, got), key=lambda r: (r[0], r[3])) == [
+        (1, "a", "x", day(1), june, False), (1, "a", "y", day(2), None, True), (1, "a", "y", june, None, True),
+        (2, "b", "x", day(1), None, True), (3, "c", None, day(1), None, True)]
