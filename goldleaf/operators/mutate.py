@@ -13,6 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.operators.ordered import join_back, previous_value
+from goldleaf.sources.storage import checkpointed
+
 CURRENT = "current_flag"
 START = "start_ts"
 END = "end_ts"
@@ -185,37 +188,35 @@ def scd2_replay(
     resolved by the greatest ``tie_break`` values).
 
     Instead of one merge per capture time (a driver loop as long as the
-    number of distinct times), this evaluates the whole sequence in one pass
-    with windows partitioned by key. Per key, the current ``tracked`` value
-    before a capture is the last non-NULL captured value so far (or the
-    dimension's current value), so a capture opens a version exactly when its
-    value is non-NULL and differs from that; a key without a current row
-    opens one at its first capture; a current row with a NULL value never
-    closes. Each opened version ends where the key's next version starts.
-    Assumes at most one current row per key, which the type 2 step keeps.
+    number of distinct times), this evaluates the whole sequence in one pass.
+    Per key, the current ``tracked`` value before a capture is the last
+    non-NULL captured value so far (or the dimension's current value), so a
+    capture opens a version exactly when its value is non-NULL and differs from
+    that; a key without a current row opens one at its first capture; a current
+    row with a NULL value never closes. Each opened version ends where the key's
+    next version starts. Neighbouring captures are found by ranges of time, so
+    a key with very many captures is spread over tasks. Assumes at most one
+    current row per key, which the type 2 step keeps.
     """
     ts_type = dim.schema[START].dataType
     per_time = (captures.groupBy(key, captured_at)
                 .agg(F.max(F.struct(*[F.col(c) for c in tie_break],
                                     *[F.col(a).alias(f"_a_{a}") for a in attributes])).alias("_p")))
-    events = per_time.select(key, F.col(captured_at).cast(ts_type).alias("_t"),
-                             *[F.col(f"_p._a_{a}").alias(a) for a in attributes])
-    current = dim.filter(F.col(CURRENT)).select(
-        F.col(key).alias("_ckey"), F.col(tracked).alias("_base"), F.lit(True).alias("_has_current"))
-    ev = events.join(current, events[key] == current["_ckey"], "left").drop("_ckey")
-    order = Window.partitionBy(key).orderBy("_t")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    ev = (ev.withColumn("_rn", F.row_number().over(order))
-            .withColumn("_prev", F.last(tracked, ignorenulls=True).over(before))
-            .withColumn("_first", F.first(tracked).over(order)))
+    events = checkpointed(per_time.select(key, F.col(captured_at).cast(ts_type).alias("_t"),
+                                          *[F.col(f"_p._a_{a}").alias(a) for a in attributes]))
+    current = dim.filter(F.col(CURRENT)).select(key, F.col(tracked).alias("_base"), F.lit(True).alias("_has_current"))
+    first = events.groupBy(key).agg(F.min(F.struct("_t", tracked)).alias("_first"))
+    # A NULL value opens a version only as a new key's first capture.
+    valued = previous_value(events.filter(F.col(tracked).isNotNull()), ["_t"], tracked, "_prev", partition=[key])
+    ev = valued.unionByName(events.filter(F.col(tracked).isNull()), allowMissingColumns=True)
+    ev = join_back(join_back(ev, first, [key]), current, [key])
     existing = F.col("_has_current").isNotNull()
-    base = F.when(existing, F.col("_base")).otherwise(F.col("_first"))
-    ref = F.when(existing, F.coalesce(F.col("_prev"), F.col("_base"))).otherwise(F.col("_prev"))
-    opens = ((~existing & (F.col("_rn") == 1))
+    base = F.when(existing, F.col("_base")).otherwise(F.col(f"_first.{tracked}"))
+    ref = F.when(existing, F.coalesce("_prev", "_base")).otherwise(F.col("_prev"))
+    opens = ((~existing & (F.col("_t") == F.col("_first._t")))
              | (base.isNotNull() & F.col(tracked).isNotNull() & (F.col(tracked) != ref)))
-    opened = ev.filter(opens)
-    chain = Window.partitionBy(key).orderBy("_t")
-    versions = opened.withColumn("_next", F.lead("_t").over(chain))
+    opened = checkpointed(ev.filter(opens).select(events.columns))
+    versions = previous_value(opened, ["_t"], "_t", "_next", partition=[key], reverse=True)
     new_rows = versions.select(*[
         (F.col("_t") if c == START else F.col("_next") if c == END
          else F.col("_next").isNull() if c == CURRENT

@@ -140,19 +140,22 @@ def previous_value(
     partition: Sequence[str] = (),
     n: int | None = None,
     split_source: DataFrame | None = None,
+    reverse: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the row just before in ``order`` within the
-    same ``partition`` (NULL on the first row). Expects distinct keys: rows
-    with equal ``partition + order`` have no defined order among themselves."""
+    same ``partition`` (NULL on the first row), or with ``reverse`` of the row
+    just after. Expects distinct keys: rows with equal ``partition + order``
+    have no defined order among themselves."""
     part = list(partition)
     b = range_buckets(df, order[0], n, split_source)
-    ordering = [F.col(c).asc_nulls_first() for c in order]
+    ordering = [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
     local = Window.partitionBy(BUCKET, *part).orderBy(*ordering)
     b = (b.withColumn(out, F.lag(value, 1).over(local))
           .withColumn("_pos", F.row_number().over(local)))
     sort_key = F.struct(*[F.col(c) for c in order])
-    lasts = b.groupBy(BUCKET, *part).agg(F.max_by(F.col(value), sort_key).alias("_last"))
-    prev_bucket = Window.partitionBy(*part).orderBy(BUCKET)
+    nearest = F.min_by if reverse else F.max_by
+    lasts = b.groupBy(BUCKET, *part).agg(nearest(F.col(value), sort_key).alias("_last"))
+    prev_bucket = Window.partitionBy(*part).orderBy(F.desc(BUCKET) if reverse else F.asc(BUCKET))
     carry = lasts.withColumn("_carry", F.lag("_last", 1).over(prev_bucket)).drop("_last")
     joined = join_back(b, carry, [BUCKET, *part])
     return (joined.withColumn(out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col(out)))

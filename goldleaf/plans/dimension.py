@@ -1,13 +1,16 @@
-"""Type 2 customer dimension maintenance."""
+"""Type 2 histories: the customer dimension and the orders' amounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from goldleaf.functions import parse_amount
 from goldleaf.operators.mutate import latest_capture, scd2, scd2_replay
-from goldleaf.plans.inputs import table
+from goldleaf.operators.ordered import previous_value
+from goldleaf.plans.inputs import order_raw, table
 from goldleaf.sources.catalog import TableStore
-from goldleaf.sources.storage import new_run_location, unique_table_name
+from goldleaf.sources.storage import checkpointed, new_run_location, unique_table_name
 
 # Type 2 step time, and the attributes a new customer version carries.
 AS_OF = "2025-07-01 00:00:00"
@@ -65,3 +68,24 @@ def customer_dim_replay(spark: SparkSession, base: str) -> DataFrame:
     one type 2 step per capture time in time order (evaluated in one pass)."""
     store, name = _seeded(spark, base, "customer_dim_replay")
     return replay_captures(store, name, table(spark, base, "customer_snapshot"))
+
+
+def amount_history(landed: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per amount an order has had and the time it held, from landed rows
+    and the change feed. At one moment a change beats a landing, then the greater
+    amount holds. NULL is an amount like any other."""
+    event = lambda at, rank, amount: [F.col("order_id"), F.col(at).alias("valid_from"), F.struct(
+        F.lit(rank).alias("rank"), amount.alias("amount")).alias("_event")]
+    events = landed.select(event("ingest_ts", 0, parse_amount("amount"))).unionByName(
+        changes.select(event("changed_at", 1, F.col("amount").cast("double"))))
+    states = checkpointed(events.groupBy("order_id", "valid_from").agg(F.max("_event").alias("_event"))
+                          .select("order_id", "valid_from", F.struct("_event.amount").alias("_state")))
+    versions = previous_value(states, ["valid_from"], "_state", "_before", partition=["order_id"]).filter(
+        F.col("_before").isNull() | ~F.col("_state.amount").eqNullSafe(F.col("_before.amount")))
+    versions = checkpointed(versions.select("order_id", F.col("_state.amount").alias("amount"), "valid_from"))
+    return previous_value(versions, ["valid_from"], "valid_from", "valid_to", partition=["order_id"], reverse=True)
+
+
+def order_amount_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every order's amounts with the time each held, to read amounts as of any moment."""
+    return amount_history(order_raw(spark, base), table(spark, base, "order_change"))

@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from goldleaf.functions import clean_region, clean_status, parse_ymd_date, standardize
 from goldleaf.operators.dedup import first_per_key
 from goldleaf.operators.mutate import latest_change, merge_upsert, src, update_where, upsert_totals
-from goldleaf.plans.inputs import line_value, order_line, order_raw, parse_amount, table, with_silver_columns
+from goldleaf.plans.inputs import (
+    cleansed_orders,
+    is_valid_order,
+    line_value,
+    order_line,
+    order_raw,
+    parse_amount,
+    table,
+    with_silver_columns,
+)
 from goldleaf.sources.catalog import TableStore
-from goldleaf.sources.storage import new_run_location, unique_table_name
+from goldleaf.sources.storage import checkpointed, new_run_location, unique_table_name
 
 # Ledger rules: dollar amounts above 200 get a 10% discount; the dollar rate
 # is 1.00; gold is first built from rows landed before 2025-01-01.
@@ -226,3 +235,77 @@ def bronze_silver_balance(spark: SparkSession, base: str) -> DataFrame:
     return landed.join(kept, "landing_date", "left").select(
         *landed.columns, (F.col("landed_rows") - F.col("rejected_rows") - silver_rows).alias("repeated_rows"),
         silver_rows.alias("silver_rows"))
+
+
+#: Silver orders kept one row per order, in one partition per order month.
+MONTHLY_ORDERS = ("order_id bigint, ingest_ts timestamp_ntz, amount_clean double, order_date_clean date, "
+                  "region_clean string, order_month date")
+
+
+def create_monthly(store: TableStore, name: str, schema: str = MONTHLY_ORDERS) -> None:
+    """An empty table partitioned by ``order_month``, unless it is there already."""
+    if not store.exists(name):
+        store.write(store.spark.createDataFrame([], schema), name, partition_by=["order_month"])
+
+
+def last_landing() -> F.Column:
+    """Aggregate over an order's cleansed rows: the one landed last, ties to the
+    greatest amount, then date, then region."""
+    return F.max(F.struct("ingest_ts", "amount_clean", "order_date_clean", "region_clean"))
+
+
+def order_month() -> F.Column:
+    """First day of a valid order's month, NULL for an invalid one."""
+    return F.when(is_valid_order(), F.trunc("order_date_clean", "month"))
+
+
+def in_months(months: list[str]) -> F.Column:
+    """Partition filter on ``order_month``."""
+    return F.col("order_month").isin([F.lit(m).cast("date") for m in months])
+
+
+def listed_months(months: DataFrame) -> list[str]:
+    """The distinct values of a one-column frame of months: a calendar's worth at most."""
+    return sorted(r[0] for r in months.select(F.col(months.columns[0]).cast("string")).distinct().collect() if r[0])
+
+
+def replace_orders(store: TableStore, name: str, arrived: DataFrame, months: list[str]) -> None:
+    """Put ``arrived`` (one row per order) in place of what table ``name`` holds of
+    the same orders; without an ``order_month`` an order is withdrawn. ``months``
+    names all months these orders were in or are in now; no other is touched."""
+    kept = store.read(name).filter(in_months(months)).join(arrived.select("order_id"), "order_id", "left_anti")
+    store.replace_partitions(kept.unionByName(arrived.filter("order_month is not null")), name, months)
+
+
+def backfill_months(store: TableStore, name: str, landed: DataFrame) -> list[str]:
+    """Bring monthly silver up to date with ``landed``, rows that landed after all
+    it was built from; returns the months rewritten. Rows it already holds
+    change nothing, so a second run rewrites no month."""
+    latest = (cleansed_orders(landed).groupBy("order_id").agg(last_landing().alias("_last"))
+              .select("order_id", "_last.*").withColumn("order_month", order_month()))
+    silver = store.read(name)
+    arrived = checkpointed(latest.subtract(silver.select(latest.columns)))
+    left = silver.join(arrived.select("order_id"), "order_id", "left_semi")
+    months = listed_months(left.select("order_month").union(arrived.select("order_month")))
+    if months:
+        replace_orders(store, name, arrived, months)
+    return months
+
+
+def silver_month_backfill(spark: SparkSession, base: str, cutoff: str = GOLD_CUTOFF) -> DataFrame:
+    """Build monthly silver from the orders landed before ``cutoff``, bring it up to
+    date with those landed since, and report each month's orders before and after,
+    its revenue, and whether it had to be rewritten."""
+    store = _store(spark, "silver_month_backfill")
+    name = unique_table_name("silver_orders_by_month")
+    landed_before = F.col("ingest_ts") < F.lit(cutoff).cast("timestamp_ntz")
+    create_monthly(store, name)
+    backfill_months(store, name, order_raw(spark, base).filter(landed_before))
+    before = checkpointed(store.read(name).groupBy("order_month").agg(F.count(F.lit(1)).alias("_before")))
+    months = backfill_months(store, name, order_raw(spark, base).filter(~landed_before))
+    after = store.read(name).groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("_after"), F.sum("amount_clean").alias("revenue_after"))
+    none = F.lit(0).cast("long")
+    return before.join(after, "order_month", "full").select(
+        "order_month", F.coalesce("_before", none).alias("orders_before"), F.coalesce("_after", none).alias("orders_after"),
+        "revenue_after", in_months(months).alias("rewritten"))

@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions import clean_region
 from goldleaf.plans.inputs import ORDER_RAW_SCHEMA, RATE_TICK_SCHEMA, cleansed_orders, is_valid_order, table
+from goldleaf.plans.medallion import (
+    create_monthly,
+    in_months,
+    last_landing,
+    listed_months,
+    order_month,
+    replace_orders,
+)
 from goldleaf.sources.catalog import TableStore
-from goldleaf.sources.storage import new_run_location, unique_table_name
+from goldleaf.sources.storage import checkpointed, new_run_location, unique_table_name
 from goldleaf.streaming import jobs
 
 # An order day takes rows until the landing time is this many days past its end.
@@ -171,3 +179,36 @@ def order_stream_late_window(spark: SparkSession, base: str, root: str | None =
         F.count_if(F.col("outcome") != "dropped").alias("counted_rows"),
         F.count_if(F.col("outcome") == "late").alias("late_counted_rows"),
         F.count_if(F.col("outcome") == "dropped").alias("dropped_rows"))
+
+
+DAILY_REVENUE = "order_date_clean date, region_clean string, revenue double, orders bigint, order_month date"
+
+
+def order_stream_gold_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Daily revenue per region, current after every batch; an order sent again
+    replaces its earlier amount.
+
+    The stream's state holds each order's last landing and the months it has
+    been in. A batch replaces its orders in a silver table partitioned by month,
+    then sums up the months touched, so its cost does not grow with the history.
+    A batch repeated after a failure replaces the same orders by the same rows."""
+    run = StreamRun.create(spark, "order_stream_gold_refresh", root)
+    silver = f"{run.table}_orders"
+    create_monthly(run.store, silver)
+    create_monthly(run.store, run.table, DAILY_REVENUE)
+    latest = (cleansed_orders(_order_files(spark, base)).groupBy("order_id")
+              .agg(last_landing().alias("_last"), F.collect_set(order_month()).alias("_months")))
+
+    def refresh(batch: DataFrame, _epoch: int) -> None:
+        changed = checkpointed(batch.select("order_id", "_last.*", "_months").withColumn("order_month", order_month()))
+        months = listed_months(changed.select(F.explode("_months")))
+        if not months:
+            return
+        replace_orders(run.store, silver, changed.drop("_months"), months)
+        daily = (run.store.read(silver).filter(in_months(months)).groupBy("order_month", "order_date_clean", "region_clean")
+                 .agg(F.sum("amount_clean").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+        run.store.replace_partitions(daily, run.table, months)
+
+    jobs.run_until_caught_up(latest.writeStream.outputMode("update")
+                             .option("checkpointLocation", run.checkpoint).foreachBatch(refresh))
+    return run.result().select("order_date_clean", "region_clean", "revenue", "orders")

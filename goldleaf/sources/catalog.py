@@ -82,6 +82,34 @@ class TableStore:
         """Publish ``df`` as the next state of ``name`` (which ``df`` may read)."""
         return self.write(df, name, mode="overwrite", **layout)
 
+    def replace_partitions(self, df: DataFrame, name: str, values: Sequence[str]) -> None:
+        """Publish ``df`` (which may read ``name``) as the next state of the
+        partitions ``values`` of a table with one partition column. A value
+        without rows loses its partition; all others keep their files. Each
+        partition moves to its new files in one catalog update; a run that
+        breaks off between two of them is completed by running it again.
+        """
+        self._settle(name)
+        column = next(c.name for c in self.spark.catalog.listColumns(name) if c.isPartition)
+        version = f"{self.location(name)}/v-{uuid.uuid4().hex[:12]}"
+        staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+        (df.hint("rebalance", column).write.format(self.format).option("path", version)
+           .partitionBy(column).saveAsTable(staging))
+        written, present = self._partitions(staging), self._partitions(name)
+        self.spark.sql(f"DROP TABLE {staging}")
+        for value in values:
+            folder, spec = f"{column}={value}", f"PARTITION ({column} = '{value}')"
+            if folder not in written:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+            elif folder in present:
+                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{version}/{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{version}/{folder}'")
+        self.spark.catalog.refreshTable(name)
+
+    def _partitions(self, name: str) -> set[str]:
+        return {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
     def insert(self, df: DataFrame, name: str) -> None:
         """Append rows, matched to the table's columns by name and coerced to
         its types; a value that does not fit becomes NULL."""

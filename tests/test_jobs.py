@@ -439,7 +439,7 @@ def test_every_order_has_one_customer_version(spark, odd_dir):
 
 def land_orders(spark, folder: str, rows: list[tuple]) -> None:
     """Land (order id, customer, date text, amount text, status, landing time) rows as one more file."""
-    df = spark.createDataFrame([(o, c, d, a, s, None, dt.datetime.fromisoformat(t), "f", None) for o, c, d, a, s, t in rows],
+    df = spark.createDataFrame([(o, c, d, a, s, "East ", dt.datetime.fromisoformat(t), "f", None) for o, c, d, a, s, t in rows],
                                ORDER_RAW_SCHEMA)
     target = Path(folder, f"wave{len(os.listdir(folder))}")
     target.mkdir()
@@ -491,3 +491,47 @@ def test_type_2_step_opens_one_version_for_a_key_with_two_current_rows(spark):
     assert sorted(map(tuple, got), key=lambda r: (r[0], r[3])) == [
         (1, "a", "x", day(1), june, False), (1, "a", "y", day(2), None, True), (1, "a", "y", june, None, True),
         (2, "b", "x", day(1), None, True), (3, "c", None, day(1), None, True)]
+
+
+def test_backfill_rewrites_only_touched_months(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    orders = lambda *rows: spark.createDataFrame(
+        [(o, 1, d, a, None, " East", dt.datetime.fromisoformat(t), "f", None) for o, d, a, t in rows], ORDER_RAW_SCHEMA)
+    medallion.create_monthly(store, "monthly_orders")
+    first = orders((1, "2024-03-01", "5", "2024-04-01"), (2, "2024-03-09", "6", "2024-04-01"), (3, "2024-05-01", "7", "2024-05-02"),
+                   (4, "2024-06-01", "8", "2024-06-02"), (5, "2024-07-01", "1", "2024-07-02"))
+    assert medallion.backfill_months(store, "monthly_orders", first) == ["2024-03-01", "2024-05-01", "2024-06-01", "2024-07-01"]
+    files = lambda: {Path(local_path(r[0])) for r in store.read("monthly_orders").select(F.input_file_name()).distinct().collect()}
+    before = files()
+    # Order 1 moves from March to August, 4 is withdrawn and leaves June empty, 9 never was valid.
+    later = orders((1, "2024-08-01", "50", "2025-01-01"), (4, "2024-06-01", "-", "2025-01-01"), (9, "nothing", "5", "2025-01-01"))
+    assert medallion.backfill_months(store, "monthly_orders", later) == ["2024-03-01", "2024-06-01", "2024-08-01"]
+    held = {(r.order_id, r.amount_clean, r.order_month.month) for r in store.read("monthly_orders").collect()}
+    assert held == {(1, 50.0, 8), (2, 6.0, 3), (3, 7.0, 5), (5, 1.0, 7)}
+    assert {f.parent.name for f in before & files()} == {"order_month=2024-05-01", "order_month=2024-07-01"}
+    after = files()
+    assert medallion.backfill_months(store, "monthly_orders", later) == [] and files() == after
+
+
+def test_gold_refresh_replaces_resent_orders_over_restarts(spark):
+    folder, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = lambda m: dt.date(2024, m, 1)
+    land_orders(spark, folder, [(1, 1, "2024-03-01", "5", None, "2024-03-02"), (2, 1, "2024-03-01", "7", None, "2024-03-02"),
+                                (3, 1, "2024-04-01", "9", None, "2024-04-02")])
+    gold = lambda: sorted(map(tuple, streams.order_stream_gold_refresh(spark, f"{folder}/*", root).collect()))
+    assert gold() == [(day(3), "east", 12.0, 2), (day(4), "east", 9.0, 1)]
+    land_orders(spark, folder, [(1, 1, "2024-05-01", "6", None, "2024-03-03"),   # moved and changed
+                                (2, 1, "2024-03-01", "99", None, "2024-03-01"),  # landed before what is held
+                                (3, 1, "2024-04-01", "bad", None, "2024-04-03")])  # withdrawn
+    for _ in range(2):  # the second run finds nothing new
+        assert gold() == [(day(3), "east", 7.0, 1), (day(5), "east", 6.0, 1)]
+
+
+def test_amount_history_versions(spark):
+    at = lambda d: dt.datetime(2024, 5, d)
+    landed = spark.createDataFrame([(1, "5", at(1)), (1, "5", at(2)), (1, "6", at(3)), (1, "x", at(4)), (1, None, at(5)), (1, "9", at(6)),
+                                    (2, None, at(1)), (2, None, at(1))], "order_id long, amount string, ingest_ts timestamp_ntz")
+    changes = spark.createDataFrame([(1, 4.0, at(6)), (1, 3.0, at(6)), (3, 2.0, at(1))], "order_id long, amount double, changed_at timestamp_ntz")
+    got = {tuple(r) for r in dimension.amount_history(landed, changes).select("order_id", "amount", "valid_from", "valid_to").collect()}
+    assert got == {(1, 5.0, at(1), at(3)), (1, 6.0, at(3), at(4)), (1, None, at(4), at(6)), (1, 4.0, at(6), None),
+                   (2, None, at(1), None), (3, 2.0, at(1), None)}
