@@ -71,20 +71,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
 
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words(F.col("text")).alias("words"))
     texts = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    # Entry 0 matches no window and keeps its row; each length's windows follow.
-    entries = [F.array(F.lit(None).cast("long")), *(document_windows(F.col("hashes"), n) for n in sorted(per_length))]
-    before, at = F.lit(1), F.lit(-1)
+    # Entry 0 keeps its row whatever is found (its hash only deals these entries
+    # over tasks); each length's windows follow.
+    entries = [F.array(F.xxhash64("row")), *(document_windows(F.col("hashes"), n) for n in sorted(per_length))]
+    before, at, length = F.lit(1), F.lit(-1), F.lit(0)
     for n in sorted(per_length):
-        at = F.when(F.col("length") == n, F.col("entry") - before).otherwise(at)
+        reached = F.col("entry") >= before
+        at, length = F.when(reached, F.col("entry") - before).otherwise(at), F.when(reached, n).otherwise(length)
         before = before + F.greatest(F.size("words") - n + 1, F.lit(0))
+    # Each entry takes its own window into the join, never the whole text.
     hits = (texts.select("doc_id", "row", "words", F.posexplode(F.concat(*entries)).alias("entry", "hash"))
-            .join(listed, "hash", "left").filter("entry = 0 or length is not null").withColumn("at", at)
-            .filter((F.col("entry") == 0) | (F.slice("words", F.greatest("at", F.lit(0)) + 1, F.col("length")) == F.col("window"))))
-    covered = F.when(F.col("at") >= 0, F.sequence("at", F.col("at") + F.col("length") - 1))
+            .select("doc_id", "row", "hash", F.size("words").alias("n_words"), at.alias("at"),
+                    F.slice("words", F.greatest(at, F.lit(0)) + 1, length).alias("own"))
+            .join(listed, "hash", "left").filter((F.col("at") < 0) | (F.col("own") == F.col("window"))))
+    is_window = F.col("at") >= 0
     return (hits.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"),
-        F.max(F.when(F.col("at") < 0, F.size("words"))).alias("n_words"),
-        F.collect_set(covered).alias("runs"), F.collect_set("items").alias("found"))
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+        F.collect_set(F.when(is_window, F.sequence("at", F.col("at") + F.col("length") - 1))).alias("runs"),
+        F.collect_set(F.when(is_window, F.col("items"))).alias("found"))
         .select("doc_id", "n_words", F.array_distinct(F.flatten("runs")).alias("hits"), F.array_distinct(F.flatten("found")).alias("items")))
 
 

@@ -203,3 +203,11 @@ def test_repeats_against_every_window(docs):
         expected[doc if doc >= 0 else None] = (len(words), len(gone))
     assert got == expected
     assert repeats.remove_repeats(empty(docs)).count() == 0
+
+
+def test_contamination_is_the_same_beyond_the_broadcast_size(spark, docs, monkeypatch):
+    words = PROSE.split()
+    bench = spark.createDataFrame([(1, " ".join(words[5:17])), (2, "Cödé"), (3, " ".join(words[40:44]))], "item_id long, text string")
+    small = sorted(map(str, decontaminate.contamination_report(docs, bench).collect()))
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    assert sorted(map(str, decontaminate.contamination_report(docs, bench).collect())) == small
