@@ -76,12 +76,19 @@ def parse_headers(text: bytes) -> dict[str, str]:
     return fields | {"Payload-Length": length.partition(": ")[2]}
 
 
-def inflate_headers(data: bytes) -> tuple[bytes, "zlib._Decompress"]:
-    """The headers, inflated in small steps, and the state to go on from."""
-    inflate, text = zlib.decompressobj(-15), b""
+def inflate_headers(f, length: int) -> tuple[bytes, "zlib._Decompress", int]:
+    """The headers at the start of ``length`` compressed bytes, the state to go
+    on from and how many of the bytes are still unread. Steps grow with what is
+    there already, so long headers take few."""
+    inflate, text, left = zlib.decompressobj(-15), b"", length
     while text.count(b"\r\n\r\n") < 2:
-        text += inflate.decompress(inflate.unconsumed_tail or data, 512)
-    return text, inflate
+        data = inflate.unconsumed_tail or f.read(min(left, max(4096, len(text))))
+        left -= 0 if inflate.unconsumed_tail else len(data)
+        more = inflate.decompress(data, max(512, len(text)))
+        if not data and not more:
+            raise zlib.error("the record ends within its headers")
+        text += more
+    return text, inflate, left
 
 
 class WarcFile(InputPartition):
@@ -110,11 +117,10 @@ class WarcReader(DataSourceReader):
             while at < end:
                 f.seek(at)
                 length, size = unpack("<QQ", f.read(HEADER_BYTES)[-16:])
-                # Headers take a few hundred bytes; the rest is read only if wanted.
-                start = f.read(min(length, 4096))
                 at += HEADER_BYTES + length + 8
                 try:
-                    text, inflate = inflate_headers(start)
+                    # The rest is read only if wanted.
+                    text, inflate, left = inflate_headers(f, length)
                 except zlib.error as e:
                     raise ValueError(f"{partition.value}: damaged record before byte {at}") from e
                 fields = parse_headers(text)
@@ -123,7 +129,7 @@ class WarcReader(DataSourceReader):
                     continue
                 payload = None
                 if self.payload and "WARC-Refers-To" not in fields:
-                    rest = inflate.decompress(inflate.unconsumed_tail + f.read(length - len(start)))
+                    rest = inflate.decompress(inflate.unconsumed_tail + f.read(left))
                     whole = text + rest
                     payload = whole[size - 4 - int(fields["Payload-Length"]):size - 4]
                 plain = {k: fields.get(v) or None for k, v in FIELDS.items()}

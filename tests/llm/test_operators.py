@@ -159,6 +159,15 @@ def test_archive_round_trip(spark, tmp_path):
     assert [(r.record_id, r.payload) for r in some] == [("urn:page:1", None)]
 
 
+def test_archive_keeps_very_long_urls(spark, tmp_path):
+    letters = np.random.default_rng(7).choice(list("abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), 20_000)
+    url, html = "http://a/?" + "".join(letters), "<p>" + "text " * 5000
+    path = str(tmp_path / "archive")
+    warc.write_archive(spark.createDataFrame([(1, url, html), (2, "http://b/", "short")], "page_id long, url string, html string"), path)
+    got = {r.record_id: (r.target_uri, bytes(r.payload).decode()) for r in warc.read_archive(spark, path).collect()}
+    assert got == {"urn:page:1": (url, html), "urn:page:2": ("http://b/", "short")}
+
+
 def test_tagger_slopes_and_learning():
     rng = np.random.default_rng(6)
     x, y = rng.integers(0, 128, (9, 4)), rng.integers(0, 3, (9, 4))
