@@ -31,8 +31,9 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Bits per character that a window must reach, of at most log2(WINDOW).
 HEX_LIMIT, BASE64_LIMIT = 3.0, 3.8
 #: Harmless strings of high entropy: plain words, numbers, UUIDs, paths, placeholders.
+#: No piece of a path mixes upper case, lower case and digits, as those of a key with slashes do.
 ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^/?([A-Za-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19}$", r"(?i)example|placeholder|dummy|x{8}")
+           r"^(?!(.*/)?(?=[^/]*[a-z])(?=[^/]*[A-Z])[^/]*[0-9])/?([A-Za-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19}$", r"(?i)example|placeholder|dummy|x{8}")
 
 
 def found(text: Column, pattern: str, group: int) -> Column:

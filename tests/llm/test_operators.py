@@ -146,6 +146,15 @@ def test_secrets_with_positions(spark):
     assert got[3].spans == "" and got[4].n_hex == 1 and got[5].spans == "entropy:4:24" and got[6].spans == "hex:0:26"
 
 
+def test_keys_with_slashes_are_no_paths(spark):
+    # A key made up for the test.
+    key = "q7RtW2xLp9Zk/Vb3NfY8sHc1Jd/M5gTa6UeQ4oXi"
+    texts = [f"aws_secret_access_key = {key} end", "see /usr/share/Docs/python3/library/json2/index9 end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in credentials.secret_report(table).collect()}
+    assert len(key) == 40 and got == {0: "entropy:24:64", 1: ""}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é" + "same " * 40
     rows = [(1, "http://a/", "<p>" + "one " * 60), (5, "http://b/\n", long), (3, None, long), (4, "http://c/", "short"), (6, "http://d/", "short"), (7, "http://e/", None)]
