@@ -37,6 +37,8 @@ MAX_TRAINING_ROWS = 12_000
 #: The model keeps buckets found in this many training texts or more, whose
 #: share of toxic texts lies this many standard errors from the others'.
 MIN_TEXTS, MIN_ERRORS = 3, 4.0
+#: It also keeps buckets that tell beside a kept one; chance adds one in about exp(3) trainings.
+MIN_PAIR_EVIDENCE = 3.0
 
 
 def term_buckets(text: str | None) -> np.ndarray:
@@ -88,6 +90,35 @@ def telling_buckets(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return np.flatnonzero((bad + good >= MIN_TEXTS) & (np.abs(bad / n_bad - good / n_good) >= MIN_ERRORS * error))
 
 
+def paired_buckets(texts: list[np.ndarray], toxic: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Buckets that tell beside one of ``known``: among the texts with that one,
+    those that hold both are toxic more often or less often than chance explains,
+    given how many pairs are compared."""
+    frequent = np.flatnonzero(np.bincount(np.concatenate(texts), minlength=BUCKETS) >= MIN_TEXTS)
+    size = len(frequent)
+    slot = np.full(BUCKETS, size)
+    slot[frequent] = np.arange(size)
+    rows = [slot[t] for t in texts]
+    holders: dict[int, list[int]] = {k: [] for k in known.tolist()}
+    for i, t in enumerate(texts):
+        for k in t[np.isin(t, known)].tolist():
+            holders[k].append(i)
+    limit = np.log(max(1, len(known) * size)) + MIN_PAIR_EVIDENCE
+    found = np.zeros(size, bool)
+    # A word and its beginnings often have the same texts, which are counted once.
+    for held in {tuple(h) for h in holders.values()}:
+        bad, good = (np.bincount(np.concatenate([rows[i] for i in held if toxic[i] == y] or [slot[:0]]), minlength=size + 1)[:size]
+                     for y in (1, 0))
+        at = np.flatnonzero(bad + good >= MIN_TEXTS)
+        bad, good = bad[at], good[at]
+        usual = (toxic[list(held)].sum() + 0.5) / (len(held) + 1)
+        both = bad + good
+        # Chernoff's bound: chance gives such a share with a probability of exp(-evidence) at most.
+        evidence = bad * np.log(np.maximum(bad, 1) / both / usual) + good * np.log(np.maximum(good, 1) / both / (1 - usual))
+        found[at[evidence >= limit]] = True
+    return frequent[found]
+
+
 def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, batch: int = 256,
           rate: float = 0.02, decay: float = 1e-3, seed: int = 0) -> FactorizationMachine:
     """Fits the machine to texts given as buckets, by Adam on the log loss."""
@@ -97,6 +128,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, batch: i
         bias = -40.0 if not share else 40.0
         return FactorizationMachine(slot, bias, np.zeros(1), np.zeros((1, FACTORS)))
     known = telling_buckets(texts, toxic)
+    known = np.union1d(known, paired_buckets(texts, toxic, known))
     slot[known] = 1 + np.arange(len(known))
     rng = np.random.default_rng(seed)
     size = len(known) + 1

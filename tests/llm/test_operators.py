@@ -51,6 +51,16 @@ def test_toxicity_separates_words_and_pairs(spark, docs):
     assert toxicity.fit(table, empty(table)).score(["anything"])[0] < 1e-6
 
 
+def test_toxicity_learns_words_that_are_toxic_only_together():
+    # "mossling" is as common in clean texts as in toxic ones; "tarn" is toxic only beside it.
+    rng = np.random.default_rng(8)
+    kinds = [("mossling", 0)] * 2 + [("tarn", 0)] + [("", 0)] * 7 + [("mossling tarn", 1)] + [("grumbold", 1)] * 4
+    rows = [(" ".join([*(f"filler{k}" for k in rng.integers(0, 40, 12)), words]), toxic) for words, toxic in kinds * 300]
+    terms = [toxicity.term_buckets(t) for t, _ in rows]
+    model = toxicity.train(terms[:3000], np.array([y for _, y in rows[:3000]], float))
+    assert ((model.score([t for t, _ in rows[3000:]]) >= 0.5) == [y for _, y in rows[3000:]]).all()
+
+
 def test_simhash_links_within_distance(spark, docs):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
