@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm import credentials, decontaminate, nearest, packing, pii, repeats, simhash, toxicity, urls, warc
+from goldleaf.llm import (credentials, decontaminate, nearest, packing, phrases, pii, repeats, shingle_sets, simhash, toxicity,
+                          urls, warc)
 from goldleaf.sources.storage import new_run_location
 
 #: The training folds: documents whose id's checksum leaves 0 here are held out.
@@ -91,3 +92,15 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     return pii.tag_documents(docs, pii.fit(docs)).select(
         "doc_id", *(f"n_{k}" for k in pii.KINDS), F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's phrases whose words stand together far above chance."""
+    path = new_run_location(spark, "phrase_dictionary")
+    phrases.chunk_dictionary(table(spark, sf_dir, "documents")).write.parquet(path)
+    return phrases.collocations(spark.read.parquet(path))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies by the overlap of its word sequences."""
+    return shingle_sets.similar_documents(table(spark, sf_dir, "documents"))
