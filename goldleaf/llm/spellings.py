@@ -5,10 +5,12 @@ into the other. To find such pairs without comparing all words, every word
 names its rarest bigrams, its prefix, and among them the two disjoint ones that
 are rarest together, its pivots. One edit spoils at most one pivot, and the other then
 lies in the near word's prefix, if that word's prefix reaches at least as far
-in the order of rarity. It also lies at nearly the same place: the edit
-is either after it, so that both words begin alike up to its end, or before it, so
-that they end alike from its start. Words therefore meet under the text on one
-side of a shared gram and a length, and are then verified.
+in the order of rarity.
+
+Positions limit where: an edit after the first pivot leaves all up to its end as it is, one
+before the second pivot all from its start, and on the side of the edit only a few
+characters around it differ. Words therefore meet under a length and their text
+outside such a window, and are then verified.
 
 A word's form is its most frequent near word, if that is much more frequent;
 following forms to the last one gives the word's root.
@@ -41,8 +43,11 @@ LEAST_COUNT = 2
 FORM_FACTOR = 10
 #: One edit spoils at most this many of a word's bigrams.
 SPOILED = 2
+#: Characters around an edit that near words may differ in when they meet.
+#: Fewer mean more keys for each word and fewer pairs to verify.
+AROUND_EDIT = 3
 
-KEYS = "pivot boolean, key long, reach int, word string, n long"
+KEYS = "key long, reach int, word string, n long"
 
 
 def runs_of_letters(text: Column, least: int = LEAST_LENGTH) -> Column:
@@ -66,48 +71,58 @@ def pivots(places: list[int], ranks: list[int]) -> tuple[int, int]:
     return chosen
 
 
-def word_keys(word: str, order: dict[str, int]) -> Iterator[tuple[bool, int, int]]:
-    """The keys under which a word looks for near words (True) and is found
-    (False), each with the rank that its prefix reaches."""
+def keys_beside(word: str, at: int, before: bool, length: int) -> Iterator[str]:
+    """What ``word`` has in common with near words of ``length`` characters if
+    the edit is on the given side of its gram ``at``: the text outside each
+    window that may hold the edit."""
+    begin, end = (0, at + length - len(word)) if before else (at + 2, length)
+    for head in range(begin, max(end, begin + 1), AROUND_EDIT):
+        tail = length - min(head + AROUND_EDIT, end)
+        if begin <= end and head + tail <= len(word):
+            yield f"{length} {head} {word[:head]} {word[len(word) - tail:]}"
+
+
+def word_keys(word: str, order: dict[str, int], seeking: bool) -> tuple[int, set[str]]:
+    """The rank that a word's prefix reaches, and the keys under which it
+    seeks near words by its pivots or is found by its prefix."""
     ranks = [order[word[i:i + 2]] for i in range(len(word) - 1)]
     reach = sorted(ranks)[min(SPOILED, len(ranks) - 1)]
     places = [i for i, r in enumerate(ranks) if r <= reach]
-
-    def keys(at: int, length: int) -> Iterator[int]:
-        for side in (f"{length}<{word[:at + 2]}", f"{length}>{word[at:]}"):
-            yield xxhash.xxh64_intdigest(side) - (1 << 63)
-
-    for at in places:
-        for key in keys(at, len(word)):
-            yield False, key, reach
-    for at in set(pivots(places, [ranks[i] for i in places])):
-        for length in (len(word) - 1, len(word), len(word) + 1):
-            for key in keys(at, length):
-                yield True, key, reach
+    if not seeking:
+        return reach, {k for at in places for before in (False, True) for k in keys_beside(word, at, before, len(word))}
+    first, second = pivots(places, [ranks[i] for i in places])
+    lengths = range(len(word) - 1, len(word) + 2)
+    return reach, {k for n in lengths for at, before in ((first, False), (second, True)) for k in keys_beside(word, at, before, n)}
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """Every pair of near words of ``words`` (word, n; each word once, of three
+    """Every pair of near words of ``words`` (word, n; each word once, of four
     characters or more), in both directions: word, n, near and near_n."""
     grams = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr("word", i, F.lit(2)))
     counts = words.select(F.explode(grams).alias("gram")).groupBy("gram").count()
     order = {r["gram"]: i for i, r in enumerate(counts.orderBy("count", "gram").collect())}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
-                rows = [(*k, w, n) for w, n in zip(*(c.to_pylist() for c in part.columns)) for k in word_keys(w, order)]
-                types = (pa.bool_(), pa.int64(), pa.int32(), pa.string(), pa.int64())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], [k.split()[0] for k in KEYS.split(", ")])
+    def keys(seeking: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [word_keys(w, order, seeking) for w in batch.column(0).to_pylist()]
+                own = pa.array([i for i, (_, k) in enumerate(found) for _ in k], pa.int32())
+                hashes = [xxhash.xxh64_intdigest(k) - (1 << 63) for _, keys in found for k in keys]
+                reach = pa.array([r for r, _ in found], pa.int32())
+                yield pa.record_batch([pa.array(hashes, pa.int64()), reach.take(own), batch.column(0).take(own), batch.column(1).take(own)],
+                                      ["key", "reach", "word", "n"])
+
+        return words.select("word", "n").mapInArrow(run, KEYS)
 
-    keys = checkpointed(words.select("word", "n").mapInArrow(run, KEYS))
-    found = keys.filter(~F.col("pivot")).select("key", F.col("reach").alias("near_reach"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = (keys.filter("pivot").join(found, "key")
+    found = keys(seeking=False).select("key", F.col("reach").alias("near_reach"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = (keys(seeking=True).join(found, "key")
              .filter((F.col("reach") <= F.col("near_reach")) & (F.col("word") != F.col("near"))
                      & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n"))
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"),
-                                          F.col("word").alias("near"), F.col("n").alias("near_n"))).distinct()
+    # Each pair in both directions, from one pass over the join.
+    ways = F.array(F.struct("word", "n", "near", "near_n"),
+                   F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.inline(ways)).distinct()
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
