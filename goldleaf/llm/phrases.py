@@ -43,7 +43,7 @@ UNKNOWN = "und"
 #: Words that a chunk owns, on average.
 CHUNK_WORDS = 16
 #: Bytes of text, and chunks of the dictionary, that are worked on at once.
-TEXT_TOGETHER, CHUNKS_TOGETHER = 8_000_000, 60_000
+TEXT_TOGETHER, CHUNKS_TOGETHER = 8_000_000, 200_000
 BITMAP_BITS = 1 << 26
 
 #: What ends a piece of text becomes a full stop, which is then no part of a word.
@@ -57,11 +57,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def coded(words: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Each word's number, the distinct words and their hashes."""
+def coded(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each word's number, and the distinct words."""
     found = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found.dictionary.to_pylist()), np.uint64, len(found.dictionary))
-    return found.indices.to_numpy(zero_copy_only=False), found.dictionary, hashes
+    return found.indices.to_numpy(zero_copy_only=False), found.dictionary
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -76,14 +79,14 @@ def parse(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
     words = pc.split_pattern(pa.array([data]), " ").values
     words = words.filter(pc.not_equal(words, ""))
     breaks = pc.equal(words, ".").to_numpy(zero_copy_only=False)
-    codes, _, hashes = coded(words)
+    codes, distinct = coded(words)
     # One break follows the last piece.
     ends = np.r_[np.flatnonzero(breaks), len(words)]
     window = LONGEST - 1
     piece_end = np.repeat(ends, np.diff(np.r_[-1, ends]))[:len(words)]
     starts = ~breaks & np.r_[True, breaks][:len(words)]
     if len(words) > window:
-        h = hashes[codes]
+        h = word_hashes(distinct)[codes]
         sums = sum(h[i:len(h) - window + 1 + i] * ODD[i] for i in range(window))
         at = np.flatnonzero(mixed(sums) % np.uint64(CHUNK_WORDS) == 0)
         starts[at[at + window <= piece_end[at]]] = True
@@ -181,34 +184,34 @@ def count_phrases(dictionary: DataFrame, lengths: range, parts: np.ndarray | Non
     def phrases_of(own: pa.Array, chunks: pa.Array, weights: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
         split = pc.split_pattern(chunks, " ")
         offsets = split.offsets.to_numpy().astype(np.int64)
-        codes, words, hashes = coded(split.flatten())
+        codes, words = coded(split.flatten())
         sizes = np.diff(offsets)
         weight = np.repeat(weights.to_numpy(), sizes)
-        end = np.repeat(offsets[1:], sizes)
-        # Phrases begin at ``at``; ``key`` tells those of one length apart.
-        at = ranges(offsets[:-1], own.to_numpy().astype(np.int64))
+        at = ranges(offsets[:-1], own.to_numpy().astype(np.int64))  # where phrases begin
         if shared is None:
-            may = None
-        elif lengths[0] == 2:
+            n = np.bincount(codes[at], weight[at], len(words)).astype(np.int64)
+            yield 1, words.filter(pa.array(n > 0)), n[n > 0]
+            return
+        hashes = word_hashes(words)
+        if lengths[0] == 2:
             may = known(hashes)[codes]
             may = np.r_[may[:-1] & may[1:], False]
         else:
             h = hashes[codes]
             may = np.r_[known(pair_hash(h[:-1], h[1:])), False]
+        end = np.repeat(offsets[1:], sizes)
         key = codes[at].astype(np.int64)
-        for length in range(1, lengths[-1] + 1):
-            if length > 1:
-                stay = at + length <= end[at]
-                stay[stay] = may[at[stay] + length - 2]
-                at, key = at[stay], key[stay]
-                key = key * len(words) + codes[at + length - 1]
+        for length in range(2, lengths[-1] + 1):
+            stay = at + length <= end[at]
+            stay[stay] = may[at[stay] + length - 2]
+            at, key = at[stay], key[stay]
             if not len(at):
                 return
-            _, first, key = np.unique(key, return_index=True, return_inverse=True)
+            # Phrases of one length are told apart by one number, counted anew so that it stays small.
+            _, first, key = np.unique(key * len(words) + codes[at + length - 1], return_index=True, return_inverse=True)
             if length in lengths:
                 parts = [words.take(pa.array(codes[at[first] + i])) for i in range(length)]
-                phrases = parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")
-                yield length, phrases, np.bincount(key, weight[at]).astype(np.int64)
+                yield length, pc.binary_join_element_wise(*parts, " "), np.bincount(key, weight[at]).astype(np.int64)
 
     return dictionary.select("lang", "own", "chunk", "n").mapInArrow(run, schema).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
 
