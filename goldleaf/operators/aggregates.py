@@ -58,7 +58,8 @@ def rank_groups(totals: DataFrame, value: str, out: str) -> DataFrame:
 def rising_periods(df: DataFrame, key: str, period: str, value: str,
                    total: str = "total", prev: str = "prev_total") -> DataFrame:
     """(key, period) groups whose total beats the same key's previous period
-    that has rows, whatever the gap. NULL on either side gives no row."""
-    totals = df.groupBy(key, period).agg(F.sum(value).alias(total))
-    with_prev = previous_value(totals, [period], total, prev, partition=[key], split_source=df)
+    that has rows, whatever the gap. NULL on either side gives no row. The totals
+    are saved first, so that equal ones stay equal to the last bit."""
+    totals = checkpointed(df.groupBy(key, period).agg(F.sum(value).alias(total)))
+    with_prev = previous_value(totals, [period], total, prev, partition=[key])
     return with_prev.filter(F.col(total) > F.col(prev)).select(key, period, total, prev)
