@@ -16,11 +16,14 @@ once each; other columns are ignored; an empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goldleaf.llm.expressions import bound
+
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: A pattern and the group whose length counts, with the least length.
 PATTERNS = {"assign": (ASSIGN, 1, 12), "access": (r"AKIA[A-Z0-9]{14,}", 0, 18), "hex": (r"[0-9a-f]{16,}", 0, 16)}
@@ -33,29 +36,35 @@ HEX_LIMIT, BASE64_LIMIT = 3.0, 3.8
 #: Harmless strings of high entropy: plain words, numbers, UUIDs, paths, placeholders.
 #: No piece of a path mixes upper case, lower case and digits, as those of a key with slashes do.
 ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^(?!(.*/)?(?=[^/]*[a-z])(?=[^/]*[A-Z])[^/]*[0-9])/?([A-Za-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19}$", r"(?i)example|placeholder|dummy|x{8}")
+           r"^(?!(.*/)?(?=[^/]*[a-z])(?=[^/]*[A-Z])[^/]*[0-9])/?(?:[A-Za-z0-9_-]{1,19}+/)++[A-Za-z0-9_-]{0,19}+$", r"(?i)example|placeholder|dummy|x{8}")
+#: Matches whose positions are summed up at a time, so that the list of them is seldom copied.
+MATCHES_TOGETHER = 500
+#: A window's counts take 5 bits each, so many to a number.
+COUNTS_TOGETHER = 12
 
 
 def found(text: Column, pattern: str, group: int) -> Column:
     """Each match of ``pattern``: where it starts and ends, its text and the group's length."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    between = F.split(text, pattern, -1)
-    entry = "struct<start:int,end:int,match:string,size:int>"
+    # Each match with the text before it; the text after all of them has no match.
+    entries = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("before"), matches.alias("match"), groups.alias("group")),
+                       lambda e: e["match"].isNotNull())
+    parts = bound(entries, lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(MATCHES_TOGETHER)),
+                                                    lambda i: F.slice(all_, i, MATCHES_TOGETHER)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string,size:int>>").alias("spans"))
+
+    def add(state: Column, e: Column) -> Column:
+        begin = state["at"] + F.length(e["before"])
+        end = begin + F.length(e["match"])
+        span = F.struct(begin.alias("start"), end.alias("end"), e["match"].alias("match"), F.length(e["group"]).alias("size"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(state["between"], i))
-        match = F.get(state["matches"], i)
-        end = start + F.length(match)
-        size = F.length(F.get(state["groups"], i))
-        spans = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), match.alias("match"), size.alias("size"))))
-        return F.struct(end.alias("at"), spans.alias("spans"), state["between"].alias("between"),
-                        state["matches"].alias("matches"), state["groups"].alias("groups"))
+    def add_part(state: Column, part: Column) -> Column:
+        own = F.aggregate(part, F.struct(state["at"].alias("at"), start["spans"].alias("spans")), add)
+        return bound(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["spans"], o["spans"]).alias("spans")))
 
-    empty = F.array().cast(f"array<{entry}>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"), between.alias("between"), matches.alias("matches"), groups.alias("groups"))
-    fold = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), fold).otherwise(empty)
+    return F.when(text.rlike(pattern), F.aggregate(parts, start, add_part, lambda s: s["spans"])).otherwise(start["spans"])
 
 
 def weight(count: Column) -> Column:
@@ -67,26 +76,34 @@ def high_entropy(candidate: Column) -> Column:
     """From the first to the last window of a string that reaches the limit: its
     start and end in the string, the end 0 if no window does."""
     hex_limit, base64_limit = (WINDOW * (log2(WINDOW) - limit) for limit in (HEX_LIMIT, BASE64_LIMIT))
-    most = F.when(candidate.rlike("^[0-9a-fA-F]+$"), F.lit(hex_limit)).otherwise(F.lit(base64_limit))
+    most_repeats = F.when(candidate.rlike("^[0-9a-fA-F]+$"), F.lit(hex_limit)).otherwise(F.lit(base64_limit))
+
+    shift = lambda code: 5 * (code % COUNTS_TOGETHER)
+    place = lambda code: F.floor(code / COUNTS_TOGETHER).cast("int")
+    bit = lambda k, code: F.when(k == place(code), F.call_function("shiftleft", F.lit(1).cast("long"), shift(code))).otherwise(F.lit(0))
+    count = lambda counts, code: F.call_function("shiftright", F.get(counts, place(code)), shift(code)).bitwiseAND(F.lit(31))
 
-    def slide(state: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substr(candidate, i, F.lit(1)))
-        leaves = F.when(i > WINDOW, F.instr(F.lit(ALPHABET), F.substr(candidate, i - WINDOW, F.lit(1)))).otherwise(F.lit(0))
-        more = F.get(state["counts"], enters)
-        less = F.get(state["counts"], leaves)
+    def slide(state: Column, enters: Column, most: Column) -> Column:
+        # The window's characters so far; the first leaves once the window is full.
+        full, leaves = state["at"] >= WINDOW, F.get(state["recent"], F.lit(0))
+        more, less = count(state["counts"], enters), count(state["counts"], leaves)
         # Sum of the counts' weights: entropy is log2(WINDOW) - total / WINDOW.
-        total = state["total"] + F.when(enters == leaves, F.lit(0.0)).otherwise(
-            weight(more + 1) - weight(more) + F.when(leaves > 0, weight(less - 1) - weight(less)).otherwise(F.lit(0.0)))
-        counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - ((k == leaves) & (leaves > 0)).cast("int"))
-        high = (i >= WINDOW) & (total <= most)
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.when(high & (state["end"] == 0), i - WINDOW).otherwise(state["start"]).alias("start"),
-                        F.when(high, i).otherwise(state["end"]).alias("end"))
-
-    zero = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"),
+        total = state["total"] + F.when(full & (enters == leaves), F.lit(0.0)).otherwise(
+            weight(more + 1) - weight(more) + F.when(full, weight(less - 1) - weight(less)).otherwise(F.lit(0.0)))
+        counts = F.transform(state["counts"], lambda c, k: c + bit(k, enters) - F.when(full, bit(k, leaves)).otherwise(F.lit(0)))
+        recent = F.concat(F.when(full, F.slice(state["recent"], 2, WINDOW)).otherwise(state["recent"]), F.array(enters))
+        at = state["at"] + 1
+        return bound(F.struct(at.alias("at"), total.alias("total")), lambda now: F.struct(
+            now["at"].alias("at"), recent.alias("recent"), counts.alias("counts"), now["total"].alias("total"),
+            F.when((now["at"] >= WINDOW) & (now["total"] <= most) & (state["end"] == 0), now["at"] - WINDOW).otherwise(state["start"]).alias("start"),
+            F.when((now["at"] >= WINDOW) & (now["total"] <= most), now["at"]).otherwise(state["end"]).alias("end")))
+
+    codes = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    none = F.array_repeat(F.lit(0).cast("long"), len(ALPHABET) // COUNTS_TOGETHER + 1)
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("recent"), none.alias("counts"), F.lit(0.0).alias("total"),
                     F.lit(0).alias("start"), F.lit(0).alias("end"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), zero, slide,
-                       lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    return bound(most_repeats, lambda most: F.aggregate(codes, zero, lambda s, c: slide(s, c, most),
+                                                        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -104,9 +121,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     strings = F.filter(found(text, CANDIDATE, 0), lambda s: ~harmless(s))
 
     def located(s: Column) -> Column:
-        own = high_entropy(s["match"])
-        return F.struct((s["start"] + own["start"]).alias("start"),
-                        F.when(own["end"] > 0, s["start"] + own["end"]).otherwise(F.lit(0)).alias("end"))
+        return bound(high_entropy(s["match"]), lambda own: F.struct(
+            (s["start"] + own["start"]).alias("start"),
+            F.when(own["end"] > 0, s["start"] + own["end"]).otherwise(F.lit(0)).alias("end")))
 
     return docs.select("doc_id", F.concat(*base).alias("base"), F.transform(strings, located).alias("entropy")).select(
         "doc_id", F.array_sort("base").alias("base"),

@@ -21,6 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goldleaf.llm.expressions import bound
 from goldleaf.sources.storage import checkpointed
 
 WINDOW = 10
@@ -28,6 +29,8 @@ WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Windows (some 200 bytes each) that are sent to every executor at most.
 BROADCAST_WINDOWS = 500_000
+#: Words of a text that are looked up together; a longer text is cut into parts that overlap.
+PART_WORDS = 1000
 
 
 def words(text: Column) -> Column:
@@ -69,8 +72,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     if sum(per_length.values()) <= BROADCAST_WINDOWS:
         listed = F.broadcast(listed)
 
-    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words(F.col("text")).alias("words"))
-    texts = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    part = lambda all_: F.transform(F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)), F.lit(PART_WORDS)), lambda i: F.struct(
+        i.alias("begin"), F.size(all_).alias("n_words"), F.slice(all_, i + 1, PART_WORDS + size - 1).alias("words")))
+    texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    texts = texts.select("doc_id", "row", F.explode(bound(words(F.col("text")), part)).alias("part"))
+    texts = texts.select("doc_id", "row", "part.*").withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     # Entry 0 keeps its row whatever is found (its hash only deals these entries
     # over tasks); each length's windows follow.
     entries = [F.array(F.xxhash64("row")), *(document_windows(F.col("hashes"), n) for n in sorted(per_length))]
@@ -80,14 +86,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
         at, length = F.when(reached, F.col("entry") - before).otherwise(at), F.when(reached, n).otherwise(length)
         before = before + F.greatest(F.size("words") - n + 1, F.lit(0))
     # Each entry takes its own window into the join, never the whole text.
-    hits = (texts.select("doc_id", "row", "words", F.posexplode(F.concat(*entries)).alias("entry", "hash"))
-            .select("doc_id", "row", "hash", F.size("words").alias("n_words"), at.alias("at"),
+    hits = (texts.select("doc_id", "row", "begin", "n_words", "words", F.posexplode(F.concat(*entries)).alias("entry", "hash"))
+            .select("doc_id", "row", "hash", "begin", "n_words", at.alias("at"),
                     F.slice("words", F.greatest(at, F.lit(0)) + 1, length).alias("own"))
             .join(listed, "hash", "left").filter((F.col("at") < 0) | (F.col("own") == F.col("window"))))
     is_window = F.col("at") >= 0
     return (hits.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-        F.collect_set(F.when(is_window, F.sequence("at", F.col("at") + F.col("length") - 1))).alias("runs"),
+        F.collect_set(F.when(is_window, F.sequence(F.col("begin") + F.col("at"), F.col("begin") + F.col("at") + F.col("length") - 1))).alias("runs"),
         F.collect_set(F.when(is_window, F.col("items"))).alias("found"))
         .select("doc_id", "n_words", F.array_distinct(F.flatten("runs")).alias("hits"), F.array_distinct(F.flatten("found")).alias("items")))
 
