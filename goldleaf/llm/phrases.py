@@ -40,6 +40,8 @@ LEAST_COUNT = 100
 #: Phrases reported for each language.
 REPORTED = 2000
 UNKNOWN = "und"
+#: Each language's phrases are ranked in so many shares first, and the best of all shares together.
+RANKED_SHARES = 64
 #: Words that a chunk owns, on average.
 CHUNK_WORDS = 16
 #: Bytes of text, and chunks of the dictionary, that are worked on at once.
@@ -255,7 +257,9 @@ def collocations(dictionary: DataFrame, least: int = LEAST_COUNT, reported: int
             .withColumn("above", exact("a") * F.lit(1000).cast("decimal(4,0)") * F.col("total").cast("decimal(15,0)"))
             .withColumn("score", F.expr("above div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")))
     scored = cuts.groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= reported)
+    ranked = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_SHARES))
+    return (scored.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score", share.alias("share"))
+            .withColumn("rank", ranked("share")).filter(F.col("rank") <= reported)
+            .withColumn("rank", ranked()).filter(F.col("rank") <= reported)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

@@ -165,6 +165,25 @@ def test_keys_with_slashes_are_no_paths(spark):
     assert len(key) == 40 and got == {0: "entropy:24:64", 1: ""}
 
 
+def test_secrets_in_very_long_strings(spark):
+    # Strings made up for the test: a path of many pieces, a random key, and very many finds.
+    key = "".join(np.random.default_rng(1).choice(list(credentials.ALPHABET[:62]), 100_000))
+    texts = ["a1/" * 100_000, key, "token: aaaaaaaaaaaa " * 5000]
+    found = credentials.secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert found[0].spans == "" and found[1].spans == f"entropy:0:{len(key)}" and found[2].n_assign == 5000
+    assert found[2].spans.endswith(f"assign:{4999 * 20}:{4999 * 20 + 19}")
+
+
+def test_contamination_across_parts_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PART_WORDS", 7)
+    words = [f"w{i}" for i in range(200)]
+    items = {"a": words[3:15], "b": words[100:104], "c": words[190:200], "d": ["none"], "e": []}
+    bench = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id string, text string")
+    hit = set(range(3, 15)) | set(range(100, 104)) | set(range(190, 200))
+    row = decontaminate.find_contamination(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), bench).collect()
+    assert [(r.n_words, set(r.hits), sorted(r["items"])) for r in row] == [(200, hit, ["a", "b", "c"])]
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é" + "same " * 40
     rows = [(1, "http://a/", "<p>" + "one " * 60), (5, "http://b/\n", long), (3, None, long), (4, "http://c/", "short"), (6, "http://d/", "short"), (7, "http://e/", None)]
