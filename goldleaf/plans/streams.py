@@ -10,6 +10,7 @@ committed batch instead of starting over.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,14 @@ from goldleaf.streaming import jobs
 
 # An order day takes rows until the landing time is this many days past its end.
 LATE_DAYS_ALLOWED = 30
+# A change belongs to the landings of its order in this time before it.
+CHANGE_FOLLOWS = "INTERVAL '30' DAY"
+# An order that waits this long without a further landing is stuck.
+STUCK_AFTER = "INTERVAL '24' HOUR"
+WAITING = ("NEW", "PENDING")
+# Partitions of a table that a stream keeps current order by order.
+ORDER_PARTS = 32
+ORDER_CHANGE_SCHEMA = "order_id bigint, amount bigint, changed_at timestamp_ntz, change_source string"
 # Parity dimension (key, category): even values are low, odd values high.
 PARITY_CATEGORIES = "(0L, 'low'), (1L, 'high')"
 
@@ -212,3 +221,81 @@ def order_stream_gold_refresh(spark: SparkSession, base: str, root: str | None =
     jobs.run_until_caught_up(latest.writeStream.outputMode("update")
                              .option("checkpointLocation", run.checkpoint).foreachBatch(refresh))
     return run.result().select("order_date_clean", "region_clean", "revenue", "orders")
+
+
+def _keep_orders_current(run: StreamRun, orders: DataFrame, schema: str, rows: Callable[[DataFrame], DataFrame],
+                         before: Callable[[DataFrame], None] = lambda batch: None) -> None:
+    """Run ``orders``, an aggregation with one row per order, until caught up. After
+    each batch the sink table holds ``rows`` of every order as it stands now:
+    only partitions with orders of the batch are rewritten, and a batch repeated
+    after a failure puts the same rows in place."""
+    if not run.store.exists(run.table):
+        run.store.write(run.spark.createDataFrame([], f"{schema}, part string"), run.table, partition_by=["part"])
+
+    def refresh(batch: DataFrame, _epoch: int) -> None:
+        changed = checkpointed(batch.withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_PARTS)).cast("string")))
+        before(changed)
+        parts = [r[0] for r in changed.select("part").distinct().collect()]
+        if parts:
+            kept = run.store.read(run.table).filter(F.col("part").isin(parts)).join(changed.select("order_id"), "order_id", "left_anti")
+            run.store.replace_partitions(kept.unionByName(rows(changed)), run.table, parts)
+
+    jobs.run_until_caught_up(orders.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(refresh))
+
+
+CHANGE_MATCHES = ("order_id bigint, changed_at timestamp_ntz, change_source string, change_amount bigint, "
+                  "ingest_ts timestamp_ntz, amount_clean double")
+
+
+def order_stream_change_match(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Order changes with the landings they follow within 30 days, while both
+    arrive as streams; a change without any has one row.
+
+    The state keeps both sides of every order, so whichever side arrives late
+    still finds the other, and a match found later replaces the row without one."""
+    run = StreamRun.create(spark, "order_stream_change_match", root)
+    landing, change = F.struct("ingest_ts", "amount_clean"), F.struct("changed_at", "change_source", "amount")
+    landed = cleansed_orders(_order_files(spark, base)).select("order_id", landing.alias("landing"))
+    changed = jobs.file_stream(spark, base, ORDER_CHANGE_SCHEMA, glob="order_change.parquet").select("order_id", change.alias("change"))
+    orders = landed.unionByName(changed, allowMissingColumns=True).groupBy("order_id").agg(
+        F.collect_set("landing").alias("landings"), F.collect_set("change").alias("changes"))
+
+    def matches(orders: DataFrame) -> DataFrame:
+        each = orders.select("order_id", "part", "landings", F.explode("changes").alias("change"))
+        followed = F.filter("landings", lambda x: (F.col("change.changed_at") >= x["ingest_ts"])
+                            & (F.col("change.changed_at") <= x["ingest_ts"] + F.expr(CHANGE_FOLLOWS)))
+        return each.select("order_id", "part", "change", F.explode_outer(followed).alias("landing")).select(
+            "order_id", "change.changed_at", "change.change_source", F.col("change.amount").alias("change_amount"), "landing.*", "part")
+
+    _keep_orders_current(run, orders, CHANGE_MATCHES, matches)
+    return run.result().drop("part")
+
+
+STUCK_ORDERS = "order_id bigint, waiting_since timestamp_ntz, stuck_at timestamp_ntz, resolved_at timestamp_ntz"
+
+
+def order_stream_stuck_orders(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Orders that stay new or pending for a day without a further landing.
+
+    The sink table holds every waiting landing without one in time; it is an
+    alert once the stream's clock, its latest landing time, has passed that day.
+    A row that arrives late can withdraw an alert."""
+    run = StreamRun.create(spark, "order_stream_stuck_orders", root)
+    clock = f"{run.table}_clock"
+    waiting = F.upper(F.trim("status")).isin(*WAITING)
+    orders = _order_files(spark, base).groupBy("order_id").agg(
+        F.collect_set("ingest_ts").alias("landings"), F.collect_set(F.when(waiting, F.col("ingest_ts"))).alias("waits"))
+
+    def waits(orders: DataFrame) -> DataFrame:
+        each = orders.select("order_id", "part", "landings", F.explode("waits").alias("waiting_since"))
+        later = F.array_min(F.filter("landings", lambda t: t > F.col("waiting_since")))
+        each = each.select("order_id", "waiting_since", (F.col("waiting_since") + F.expr(STUCK_AFTER)).alias("stuck_at"), later.alias("resolved_at"), "part")
+        return each.filter(F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("stuck_at")))
+
+    def advance(orders: DataFrame) -> None:
+        now = orders.select(F.array_max("landings").alias("now"))
+        run.store.replace((now.unionByName(run.store.read(clock)) if run.store.exists(clock) else now).agg(F.max("now").alias("now")), clock)
+
+    _keep_orders_current(run, orders, STUCK_ORDERS, waits, before=advance)
+    now = run.store.read(clock).first()[0] if run.store.exists(clock) else None
+    return run.result().filter(F.col("stuck_at") < F.lit(now)).drop("part")
