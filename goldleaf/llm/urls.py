@@ -2,13 +2,16 @@
 
 Every rule is a key: a host and the beginning of a path. A url falls under a
 rule if one of its own keys, made of its host's parents and of its path's
-beginnings of the rules' lengths, is listed. The cascade answers that without a
-join: its first filter holds the listed keys, the second those other keys of
-the corpus that the first lets through by mistake, the third the listed keys
-that the second lets through, and so on until no mistake is left. Over the keys
-it was built for, all keys of the corpus, its answers are exact.
+beginnings of the rules' lengths, is listed. Each verdict has a cascade that
+answers that without a join: its first filter holds the verdict's keys, the second
+those other keys of the corpus that the first lets through by mistake, the third
+the listed keys that the second lets through, and so on until no mistake is
+left. Over the keys it was built for, all keys of the corpus, its answers are
+exact. A url's longest listed key is its rule, and the cascade that lists it is the verdict.
 
-The filters' sizes follow the number of listed keys, not the corpus.
+The first filter spends more bits on a key the more keys the corpus has, so that
+about as many mistakes are left as there are rules. Filters thus grow with the
+number of rules, and with the corpus only by its logarithm.
 
 Defined cases: a null url or one without ``://`` has an empty host and path and
 falls under no rule; repeated rows are judged once each; other columns are
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +33,10 @@ from pyspark.sql import functions as F
 
 from goldleaf.sources.storage import checkpointed
 
+#: Bits for each key of a filter but the first.
 BITS_PER_KEY = 12
-HASHES = 6
+#: A filter with so many hashes for each bit of a key makes the fewest mistakes.
+HASHES_PER_BIT = log(2)
 
 
 class Rule(NamedTuple):
@@ -54,8 +60,12 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host, path
 
 
-def url_keys(host: str, path: str, lengths: list[int]) -> Iterator[tuple[str, str]]:
-    """The host and its parents, each with the path's beginnings of the given lengths."""
+def url_keys(host: str, path: str, longest: int, lengths: list[int]) -> Iterator[tuple[str, str]]:
+    """The host and its parents of up to ``longest`` characters, each with the
+    path's beginnings of the given lengths."""
+    if len(host) > longest:
+        dot = host.find(".", len(host) - longest - 1)
+        host = host[dot + 1:] if dot >= 0 else ""
     while host:
         for n in lengths:
             if len(path) >= n:
@@ -73,10 +83,11 @@ def key_hash(host: str, path: str) -> tuple[int, int]:
 class Level:
     bits: np.ndarray
     number: int
+    hashes: int
 
     def places(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The bits of each key, other ones on each level."""
-        steps = np.arange(1 + self.number * HASHES, 1 + (self.number + 1) * HASHES, dtype=np.uint64)
+        steps = np.arange(1, 1 + self.hashes, dtype=np.uint64) + np.uint64(self.number << 8)
         x = first.view(np.uint64)[:, None] + steps * (second.view(np.uint64)[:, None] | np.uint64(1))
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
         return (x >> np.uint64(20)) % np.uint64(len(self.bits))
@@ -96,18 +107,16 @@ def listed(levels: list[Level], first: np.ndarray, second: np.ndarray) -> np.nda
     return answer
 
 
-def level_of(keys: DataFrame, number: int) -> Level:
-    """A filter over ``keys`` (first, second), each partition's bits or-ed on the way."""
-    count = keys.count()
-    size = max(64, BITS_PER_KEY * count)
-    empty = Level(np.zeros(size, bool), number)
+def level_of(keys: DataFrame, number: int, bits_per_key: float = BITS_PER_KEY) -> Level:
+    """A filter over ``keys`` (first, second)."""
+    empty = Level(np.zeros(max(64, ceil(bits_per_key * keys.count())), bool), number, max(1, round(bits_per_key * HASHES_PER_BIT)))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = empty.places(*(c.to_numpy() for c in batch.columns))
             yield pa.record_batch([pa.array(np.unique(found).astype(np.int64))], ["place"])
 
-    # At most HASHES places for each listed key or mistake.
+    # A few places for each listed key or mistake.
     at = keys.select("first", "second").mapInArrow(places, "place long").distinct().toArrow()
     empty.bits[at.column(0).to_numpy()] = True
     return empty
@@ -115,10 +124,12 @@ def level_of(keys: DataFrame, number: int) -> Level:
 
 def cascade(universe: DataFrame, rules: DataFrame) -> list[Level]:
     """The levels that tell the keys of ``rules`` from all others of
-    ``universe`` (both first, second)."""
+    ``universe`` (both first, second, each key once)."""
     inside, outside, levels = rules, universe.join(F.broadcast(rules), ["first", "second"], "left_anti"), []
+    # A bit more for each key leaves 0.62 of the mistakes; these leave no more than there are rules.
+    bits = 1 + log(max(1, universe.count() / max(1, rules.count()))) / log(2) ** 2
     while True:
-        levels.append(level_of(inside, len(levels)))
+        levels.append(level_of(inside, len(levels), BITS_PER_KEY if levels else bits))
         last = levels[-1]
 
         def passed(batches: Iterator[pa.RecordBatch], last: Level = last) -> Iterator[pa.RecordBatch]:
@@ -136,36 +147,39 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> D
     of every row of ``pages`` (page_id, url)."""
     spark = pages.sparkSession
     lengths = sorted({len(r.path) for r in rules})
-    by_key = {(r.host, r.path): r for r in rules}
+    longest = max((len(r.host) for r in rules), default=0)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {k for url in batch.column(0).to_pylist() for k in url_keys(*split_url(url), lengths)}
+            found = {k for url in batch.column(0).to_pylist() for k in url_keys(*split_url(url), longest, lengths)}
             hashes = np.array([key_hash(*k) for k in found], np.int64).reshape(-1, 2)
             yield pa.record_batch([pa.array(hashes[:, 0]), pa.array(hashes[:, 1])], ["first", "second"])
 
-    own = spark.createDataFrame([key_hash(*k) for k in by_key], "first long, second long")
-    universe = pages.select("url").mapInArrow(keys, "first long, second long").distinct()
-    levels = cascade(universe, own) if rules else []
-    plain = [(level.bits, level.number) for level in levels]
-    shared = spark.sparkContext.broadcast(plain)
+    schema = "first long, second long"
+    universe = checkpointed(pages.select("url").mapInArrow(keys, schema).distinct()) if rules else None
+    cascades = {}
+    for verdict in sorted({r.verdict for r in rules}):
+        own = {key_hash(r.host, r.path) for r in rules if r.verdict == verdict}
+        cascades[verdict] = [(x.bits, x.number, x.hashes) for x in cascade(universe, spark.createDataFrame(sorted(own), schema))]
+    shared = spark.sparkContext.broadcast(cascades)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = [Level(*x) for x in shared.value]
+        cascades = {verdict: [Level(*x) for x in levels] for verdict, levels in shared.value.items()}
         for batch in batches:
             split = [split_url(u) for u in batch.column(1).to_pylist()]
-            pairs = [(i, k) for i, s in enumerate(split) for k in url_keys(*s, lengths)]
-            hashes = np.array([key_hash(*k) for _, k in pairs], np.int64).reshape(-1, 2)
-            best: dict[int, Rule] = {}
-            for at in np.flatnonzero(listed(levels, hashes[:, 0].copy(), hashes[:, 1].copy())) if levels else ():
-                i, key = pairs[at]
-                rule = by_key[key]
-                if i not in best or (len(rule.text), len(rule.host)) > (len(best[i].text), len(best[i].host)):
-                    best[i] = rule
+            # Each url's keys from the shortest rule to the longest, so that the last one listed decides.
+            pairs = [(i, k) for i, s in enumerate(split)
+                     for k in sorted(url_keys(*s, longest, lengths), key=lambda k: (len(k[0]) + len(k[1]), len(k[0])))]
+            first, second = np.array([key_hash(*k) for _, k in pairs], np.int64).reshape(-1, 2).T.copy()
+            best: dict[int, tuple[int, str]] = {}
+            for verdict, levels in cascades.items():
+                for at in np.flatnonzero(listed(levels, first, second)).tolist():
+                    i = pairs[at][0]
+                    best[i] = max(best.get(i, (-1, "")), (at, verdict))
             found = [best.get(i) for i in range(len(split))]
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.string()) for c in (
-                [h for h, _ in split], [p for _, p in split], [r and r.text for r in found],
-                [r.verdict if r else default for r in found]))], ["page_id", "host", "path", "rule", "verdict"])
+                [h for h, _ in split], [p for _, p in split], ["".join(pairs[f[0]][1]) if f else None for f in found],
+                [f[1] if f else default for f in found]))], ["page_id", "host", "path", "rule", "verdict"])
 
     return pages.select(F.col("page_id").cast("long"), "url").mapInArrow(
         judge, "page_id long, host string, path string, rule string, verdict string")
