@@ -172,11 +172,10 @@ def test_order_line_tiers(spark):
 
 
 def test_phones_and_domains(spark):
-    # Phone numbers made up for the test.
-    phones = spark.createDataFrame(
-        [(1, "(646) 555-0101"), (2, "646.555.0102"), (3, "6465550103"), (4, "+1 646 555 0104"), (5, "n/a"), (6, None), (7, " ")],
-        "customer_id long, phone string")
-    expected = {1: ("646-555-0101",), 2: ("646-555-0102",), 3: ("646-555-0103",)}
+    # Phone numbers made up for the test, at the edges of the rule: exactly ten ASCII digits count.
+    edges = ["212a555b0147", "12125550147", "212-555-014", "٢١٢-555-0147", "tel 21 25 55 01 47 #", "2125550147 x9", "\t212\n5550147\t"]
+    phones = spark.createDataFrame(list(enumerate(edges)), "customer_id long, phone string")
+    expected = {i: ("212-555-0147",) for i in (0, 4, 6)}
     builtin = phones.withColumn("clean", normalize_phone("phone")).filter("clean IS NOT NULL")
     assert by_key(builtin.collect(), "customer_id", "clean") == expected
     udf = apply_column(phones, "phone", phone_digits_formatted, "clean").filter("clean IS NOT NULL")
