@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.llm.tagger import PADDING, Tagger, codes
+from goldleaf.sources.storage import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 #: Patterns start where no longer match could have started, so long runs are read once.
@@ -37,7 +38,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Documents the tagger learns from, at most, and windows taken from them.
+#: What every find of the patterns holds some of: documents with it are sampled for themselves.
+HINT = r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9]([\x20-]?[0-9]){13}"
+#: Documents the tagger learns from, at most, and windows taken from them: half
+#: of each are chosen among those with personal data, however rare it is.
 TRAINING_DOCUMENTS, TRAINING_WINDOWS = 6000, 3000
 TRAINING_LENGTH = 96
 #: Characters a window decides on, what it sees beyond them on either side,
@@ -102,17 +106,23 @@ def training_windows(text: str) -> Iterator[tuple[bytes, bytes]]:
 
 def fit(docs: DataFrame) -> Tagger | None:
     """A tagger trained on the patterns' finds in a bounded sample of ``docs``:
-    the documents whose ids have the smallest hashes."""
+    of documents with personal data and of all others, those whose ids have
+    the smallest hashes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [w for t in batch.column(0).to_pylist() for w in training_windows(t or "")]
-            yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)], ["x", "y"])
-
-    chosen = docs.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+            yield pa.record_batch([*(pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)), pa.array([any(r[1]) for r in rows], pa.bool_())],
+                                  ["x", "y", "found"])
+
+    first = lambda rows, key, n: rows.orderBy(F.xxhash64(key), key).limit(n)
+    ids = lambda rows: first(rows.select("doc_id").filter("doc_id is not null").distinct(), "doc_id", TRAINING_DOCUMENTS // 2)
+    chosen = ids(docs).union(ids(docs.filter(F.col("text").rlike(HINT)))).distinct()
+    windows = checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+                           .mapInArrow(cut, "x binary, y binary, found boolean"))
     # Two hundred bytes a window, of a bounded number of them.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-              .mapInArrow(cut, "x binary, y binary").orderBy(F.xxhash64("x"), "x").limit(TRAINING_WINDOWS).toArrow())
+    sample = first(windows.filter("found"), "x", TRAINING_WINDOWS // 2).union(
+        first(windows.filter("not found"), "x", TRAINING_WINDOWS // 2)).select("x", "y").toArrow()
     x, y = (np.array([np.frombuffer(v.as_py(), np.uint8) for v in c], np.uint8).reshape(-1, TRAINING_LENGTH).T for c in sample.columns)
     return Tagger(len(KINDS) + 1).train(x, y) if y.any() else None
 

@@ -238,6 +238,18 @@ def test_personal_data(spark):
     assert len(tags) == len(seam)
 
 
+def test_tagger_learns_rare_personal_data(spark):
+    # Personal data made up for the test: one text in thirty has any.
+    plain = [" ".join(f"word{i * j % 89}" for j in range(40)) for i in range(12_000)]
+    rare = [f"or call +1 (202) 555-{i:04} from here, word{i} and word{i + 1}" for i in range(400)]
+    tagger = pii.fit(spark.createDataFrame(list(enumerate(plain + rare)), "doc_id long, text string"))
+    assert tagger is not None
+    # Two digits short of a phone number, so no pattern takes it.
+    short = spark.createDataFrame([(1, "or call +1 (202) 555-01 from here, word3 and word4"), (2, plain[7])], "doc_id long, text string")
+    found = {r.doc_id: (r.base, r.spans) for r in pii.tag_documents(short, tagger).collect()}
+    assert found[1][0] == "" and found[1][1].startswith("phone:") and found[2] == ("", "")
+
+
 def test_repeats_against_every_window(docs):
     got = {r.doc_id: (r.n_words, r.n_removed) for r in repeats.remove_repeats(docs).collect()}
     seen, expected = {}, {}
