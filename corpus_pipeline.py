@@ -1,8 +1,8 @@
 """Turns a raw document table into packed training sequences.
 
 The stages run in order; each one's result is written as Parquet and read
-again as the next one's documents, so a failed run can go on from the last
-stage that ended. All stages but the last return the columns of the documents.
+again as the next one's documents, so a lost executor never repeats an earlier
+stage. All stages but the last return the columns of the documents.
 """
 
 from __future__ import annotations
