@@ -5,8 +5,8 @@ folder. Every overwrite is copy-on-write: the next state is written to a new
 version folder while readers still see the old one, and only then does the
 catalog entry move to it. So a rewrite may read its own target (an update,
 merge or compaction), a failed write leaves the previous version in place,
-and no reader ever sees an empty or half-written table. Older version
-folders are left for the owner to expire; the store never deletes data.
+and no reader ever sees an empty or half-written table. Older versions stay
+until ``expire`` is called, which deletes only those that the store wrote itself.
 
 This assumes one writer per table, as plain Parquet tables always do.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ class TableStore:
     spark: SparkSession
     root: str
     format: str = "parquet"
+    #: Version folders that this store has written.
+    written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def location(self, name: str) -> str:
         """Folder that holds every version of table ``name``."""
@@ -74,6 +76,7 @@ class TableStore:
             writer = writer.bucketBy(buckets or 1, *bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
+        self.written.add(version)
         writer.saveAsTable(staging)
         self._swap(staging, name, version)
         return version
@@ -138,6 +141,25 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self._previous(name)}")
 
+    def expire(self, name: str) -> list[str]:
+        """Delete the old versions of an unpartitioned table that this store wrote,
+        with all rows that only they hold; queries that still read them fail.
+        Returns the old versions written by others, which stay."""
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            raise ValueError(f"{name} is partitioned: its versions share files")
+        current = self.current_location(name).rstrip("/").rsplit("/", 1)[-1]
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.location(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        left = []
+        for status in files.listStatus(folder):
+            version = f"{self.location(name)}/{status.getPath().getName()}"
+            if version in self.written and not version.endswith(f"/{current}"):
+                files.delete(status.getPath(), True)
+                self.written.discard(version)
+            elif not version.endswith(f"/{current}"):
+                left.append(version)
+        return left
+
     def current_location(self, name: str) -> str:
         """Folder of the version ``name`` currently points at."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._registered(name)}").collect()
