@@ -10,8 +10,8 @@ the longest phrase, and a phrase belongs to the chunk in which it begins
 before the overlap, so each occurrence counts once.
 
 Phrases are counted inside the distinct chunks, weighted by frequency: first
-words, then pairs, then longer ones. A phrase can't be more frequent than its
-parts, so longer ones are only built where all parts may be frequent. A bitmap
+words, then pairs by their hashes, then phrases. A phrase can't be more frequent than its
+parts, so phrases are only built where all their pairs may be frequent. A bitmap
 of fixed size tells that; the fuller it is, the more rare phrases it lets
 through, which cost time but are counted exactly and dropped like others.
 
@@ -135,75 +135,96 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * ODD[0] + second * ODD[1])
 
 
-def phrase_bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of ``phrases`` (phrase) of one or two words."""
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots, bits = marks(hashes)
+    return bitmap[slots] & bits != 0
+
+
+def bitmap_of(keys: DataFrame) -> np.ndarray:
+    """The bitmap of a column of words, or of pairs given by their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [[xxhash.xxh3_64_intdigest(w) for w in p.split(" ")] for p in batch.column(0).to_pylist()]
-            one = np.array([h[0] for h in hashes], np.uint64)
-            two = np.array([h[-1] for h in hashes], np.uint64)
-            single = np.array([len(h) == 1 for h in hashes], bool)
-            slots, bits = marks(np.where(single, one, pair_hash(one, two)))
+            column = batch.column(0)
+            slots, bits = marks(column.to_numpy().view(np.uint64) if column.type == pa.int64() else word_hashes(column))
             yield pa.record_batch([pa.array(slots), pa.array(bits.view(np.int64))], ["slot", "bits"])
 
     # At most one row for each slot.
-    found = phrases.select("phrase").mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    found = keys.mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
     bitmap[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
     return bitmap
 
 
-def count_phrases(dictionary: DataFrame, lengths: range, parts: np.ndarray | None = None) -> DataFrame:
-    """(lang, length, phrase, n) of the phrases of the given lengths in a chunk
-    dictionary. ``parts``: the bitmap of their frequent words, or pairs for phrases of three or more."""
-    shared = None if parts is None else dictionary.sparkSession.sparkContext.broadcast(parts)
-    schema = "lang string, length int, phrase string, n long"
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, about ``CHUNKS_TOGETHER`` at once."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= CHUNKS_TOGETHER:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, held = [], 0
+    if held:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def unpacked(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a dictionary's rows one after another: their numbers, the
+    distinct words, each one's frequency and the end of its chunk; and where phrases begin."""
+    own, chunks, n = (rows[c].chunk(0) for c in ("own", "chunk", "n"))
+    split = pc.split_pattern(chunks, " ")
+    offsets = split.offsets.to_numpy().astype(np.int64)
+    codes, words = coded(split.flatten())
+    sizes = np.diff(offsets)
+    return (codes, words, np.repeat(n.to_numpy(), sizes), np.repeat(offsets[1:], sizes),
+            ranges(offsets[:-1], own.to_numpy().astype(np.int64)))
+
+
+def count_pairs(dictionary: DataFrame, often: np.ndarray) -> DataFrame:
+    """(pair, n): how often each pair of the words in the bitmap ``often`` occurs
+    in all languages together. Most pairs are rare, so only their hashes travel;
+    pairs that share a hash are counted together, never too low."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(often)
 
-    def known(hashes: np.ndarray) -> np.ndarray:
-        slots, bits = marks(hashes)
-        return shared.value[slots] & bits != 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches):
+            codes, words, weight, end, at = unpacked(rows)
+            hashes = word_hashes(words)
+            may = marked(shared.value, hashes)[codes]
+            at = at[at + 1 < end[at]]
+            at = at[may[at] & may[at + 1]]
+            pairs, place = np.unique(pair_hash(hashes[codes[at]], hashes[codes[at + 1]]), return_inverse=True)
+            n = np.bincount(place, weight[at], len(pairs)).astype(np.int64)
+            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    return dictionary.select("own", "chunk", "n").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def count_phrases(dictionary: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
+    """(lang, length, phrase, n) of a chunk dictionary's words or, given a bitmap
+    of pairs, of the phrases of two to five words made of these."""
+    shared = None if pairs is None else dictionary.sparkSession.sparkContext.broadcast(pairs)
+    schema = "lang string, length int, phrase string, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            held += len(batch)
-            if held >= CHUNKS_TOGETHER:
-                yield from counted(pa.Table.from_batches(waiting).combine_chunks())
-                waiting, held = [], 0
-        if held:
-            yield from counted(pa.Table.from_batches(waiting).combine_chunks())
-
-    def counted(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for lang in pc.unique(table["lang"]).to_pylist():
-            rows = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
-            for length, phrases, n in phrases_of(*(rows[c].chunk(0) for c in ("own", "chunk", "n"))):
-                same = pa.array(np.zeros(len(n), np.int32))
-                yield pa.record_batch([pa.array([lang]).take(same), pa.array([length], pa.int32()).take(same), phrases, pa.array(n)],
-                                      ["lang", "length", "phrase", "n"])
-
-    def phrases_of(own: pa.Array, chunks: pa.Array, weights: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-        split = pc.split_pattern(chunks, " ")
-        offsets = split.offsets.to_numpy().astype(np.int64)
-        codes, words = coded(split.flatten())
-        sizes = np.diff(offsets)
-        weight = np.repeat(weights.to_numpy(), sizes)
-        at = ranges(offsets[:-1], own.to_numpy().astype(np.int64))  # where phrases begin
+        for table in gathered(batches):
+            for lang in pc.unique(table["lang"]).to_pylist():
+                for length, phrases, n in phrases_of(table.filter(pc.equal(table["lang"], lang)).combine_chunks()):
+                    same = pa.array(np.zeros(len(n), np.int32))
+                    yield pa.record_batch([pa.array([lang]).take(same), pa.array([length], pa.int32()).take(same), phrases, pa.array(n)],
+                                          ["lang", "length", "phrase", "n"])
+
+    def phrases_of(rows: pa.Table) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+        codes, words, weight, end, at = unpacked(rows)
         if shared is None:
             n = np.bincount(codes[at], weight[at], len(words)).astype(np.int64)
             yield 1, words.filter(pa.array(n > 0)), n[n > 0]
             return
-        hashes = word_hashes(words)
-        if lengths[0] == 2:
-            may = known(hashes)[codes]
-            may = np.r_[may[:-1] & may[1:], False]
-        else:
-            h = hashes[codes]
-            may = np.r_[known(pair_hash(h[:-1], h[1:])), False]
-        end = np.repeat(offsets[1:], sizes)
+        h = word_hashes(words)[codes]
+        may = np.r_[marked(shared.value, pair_hash(h[:-1], h[1:])), False]
         key = codes[at].astype(np.int64)
-        for length in range(2, lengths[-1] + 1):
+        for length in range(2, LONGEST + 1):
             stay = at + length <= end[at]
             stay[stay] = may[at[stay] + length - 2]
             at, key = at[stay], key[stay]
@@ -211,9 +232,8 @@ def count_phrases(dictionary: DataFrame, lengths: range, parts: np.ndarray | Non
                 return
             # Phrases of one length are told apart by one number, counted anew so that it stays small.
             _, first, key = np.unique(key * len(words) + codes[at + length - 1], return_index=True, return_inverse=True)
-            if length in lengths:
-                parts = [words.take(pa.array(codes[at[first] + i])) for i in range(length)]
-                yield length, pc.binary_join_element_wise(*parts, " "), np.bincount(key, weight[at]).astype(np.int64)
+            parts = [words.take(pa.array(codes[at[first] + i])) for i in range(length)]
+            yield length, pc.binary_join_element_wise(*parts, " "), np.bincount(key, weight[at]).astype(np.int64)
 
     return dictionary.select("lang", "own", "chunk", "n").mapInArrow(run, schema).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
 
@@ -221,12 +241,13 @@ def count_phrases(dictionary: DataFrame, lengths: range, parts: np.ndarray | Non
 def frequent_phrases(dictionary: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """(lang, length, phrase, n) of all phrases of up to five words that occur
     ``least`` times or more, and (lang, total) with each language's number of words."""
-    words = checkpointed(count_phrases(dictionary, range(1, 2)))
+    words = checkpointed(count_phrases(dictionary))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    often = words.filter(F.col("n") >= least)
-    pairs = checkpointed(count_phrases(dictionary, range(2, 3), phrase_bitmap(often)).filter(F.col("n") >= least))
-    longer = count_phrases(dictionary, range(3, LONGEST + 1), phrase_bitmap(pairs)).filter(F.col("n") >= least)
-    return checkpointed(often.unionByName(pairs).unionByName(longer)), checkpointed(totals)
+    enough = F.col("n") >= least
+    often = words.filter(enough)
+    pairs = count_pairs(dictionary, bitmap_of(often.select("phrase"))).filter(enough)
+    longer = count_phrases(dictionary, bitmap_of(pairs.select("pair"))).filter(enough)
+    return checkpointed(often.unionByName(longer)), checkpointed(totals)
 
 
 def joined(words: Column, first: Column | int, size: Column) -> Column:
