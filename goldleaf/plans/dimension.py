@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse_amount
 from goldleaf.operators.mutate import latest_capture, scd2, scd2_replay
-from goldleaf.operators.ordered import previous_value
 from goldleaf.plans.inputs import order_raw, table
 from goldleaf.sources.catalog import TableStore
-from goldleaf.sources.storage import checkpointed, new_run_location, unique_table_name
+from goldleaf.sources.storage import new_run_location, unique_table_name
 
 # Type 2 step time, and the attributes a new customer version carries.
 AS_OF = "2025-07-01 00:00:00"
@@ -78,12 +77,14 @@ def amount_history(landed: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(rank).alias("rank"), amount.alias("amount")).alias("_event")]
     events = landed.select(event("ingest_ts", 0, parse_amount("amount"))).unionByName(
         changes.select(event("changed_at", 1, F.col("amount").cast("double"))))
-    states = checkpointed(events.groupBy("order_id", "valid_from").agg(F.max("_event").alias("_event"))
-                          .select("order_id", "valid_from", F.struct("_event.amount").alias("_state")))
-    versions = previous_value(states, ["valid_from"], "_state", "_before", partition=["order_id"]).filter(
+    states = events.groupBy("order_id", "valid_from").agg(F.max("_event").alias("_event")).select(
+        "order_id", "valid_from", F.struct("_event.amount").alias("_state"))
+    # Repeats are gone by now, and an order has few moments.
+    in_time = Window.partitionBy("order_id").orderBy("valid_from")
+    versions = states.withColumn("_before", F.lag("_state").over(in_time)).filter(
         F.col("_before").isNull() | ~F.col("_state.amount").eqNullSafe(F.col("_before.amount")))
-    versions = checkpointed(versions.select("order_id", F.col("_state.amount").alias("amount"), "valid_from"))
-    return previous_value(versions, ["valid_from"], "valid_from", "valid_to", partition=["order_id"], reverse=True)
+    return versions.select("order_id", F.col("_state.amount").alias("amount"), "valid_from",
+                           F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
 def order_amount_history(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,9 @@ content instead of appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions import clean_region, clean_status, parse_ymd_date, standardize
@@ -191,13 +193,21 @@ def sales_cube(lines: DataFrame, orders: DataFrame) -> DataFrame:
         standardize("category", case="lower", trim=True).alias("category_clean"),
         "order_id", F.col("_order.customer_id").alias("customer_id"),
         line_value().alias("_value"), F.col("quantity").cast("long").alias("_quantity"))
-    # Orders have several lines: sum those before the cube copies each row eightfold.
+    # Orders have several lines: sum those before the subtotals copy each row eightfold.
     per_order = sales.groupBy(*CUBE, "order_id", "customer_id").agg(
         F.sum("_value").alias("_value"), F.sum("_quantity").alias("_quantity"))
-    cube = per_order.cube(*CUBE).agg(
-        F.sum("_value").alias("revenue"), F.sum("_quantity").alias("quantity"),
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+    # An order has a row for each of its categories; over all categories only the first counts.
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category_clean")) == 1
+    # Once each customer has one row in a cell, rows are counted instead of distinct values.
+    sets = [[*kept, "customer_id"] for n in range(len(CUBE) + 1) for kept in combinations(CUBE, n)]
+    per_customer = per_order.withColumn("_first", first.cast("long")).groupingSets(sets, *CUBE, "customer_id").agg(
+        F.sum("_value").alias("_value"), F.sum("_quantity").alias("_quantity"),
+        F.count("order_id").alias("_orders"), F.sum("_first").alias("_first"),
         *[F.grouping(c).alias(f"_all_{c}") for c in CUBE])
+    orders_in_cell = F.when(F.col("_all_category_clean") == 1, F.col("_first")).otherwise(F.col("_orders"))
+    cube = per_customer.groupBy(*CUBE, *[f"_all_{c}" for c in CUBE]).agg(
+        F.sum("_value").alias("revenue"), F.sum("_quantity").alias("quantity"),
+        F.sum(orders_in_cell).alias("orders"), F.count("customer_id").alias("customers"))
     return cube.select(*[F.when(F.col(f"_all_{c}") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in CUBE],
                        "revenue", "quantity", "orders", "customers")
 
@@ -281,12 +291,14 @@ def backfill_months(store: TableStore, name: str, landed: DataFrame) -> list[str
     """Bring monthly silver up to date with ``landed``, rows that landed after all
     it was built from; returns the months rewritten. Rows it already holds
     change nothing, so a second run rewrites no month."""
-    latest = (cleansed_orders(landed).groupBy("order_id").agg(last_landing().alias("_last"))
-              .select("order_id", "_last.*").withColumn("order_month", order_month()))
-    silver = store.read(name)
-    arrived = checkpointed(latest.subtract(silver.select(latest.columns)))
-    left = silver.join(arrived.select("order_id"), "order_id", "left_semi")
-    months = listed_months(left.select("order_month").union(arrived.select("order_month")))
+    latest = checkpointed(cleansed_orders(landed).groupBy("order_id").agg(last_landing().alias("_last"))
+                          .select("order_id", "_last.*").withColumn("order_month", order_month()))
+    # Silver is searched for the landed orders first, so that only those are compared.
+    held = store.read(name).join(latest.select("order_id"), "order_id", "left_semi").select(
+        "order_id", F.struct(*latest.columns).alias("_held"))
+    changed = checkpointed(latest.join(held, "order_id", "left").filter(~F.struct(*latest.columns).eqNullSafe(F.col("_held"))))
+    arrived = changed.select(latest.columns)
+    months = listed_months(changed.select("_held.order_month").union(arrived.select("order_month")))
     if months:
         replace_orders(store, name, arrived, months)
     return months

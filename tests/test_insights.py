@@ -6,7 +6,7 @@ import datetime as dt
 from collections import defaultdict
 from itertools import combinations
 
-from goldleaf.plans import aggregates, insights
+from goldleaf.plans import aggregates, insights, medallion
 from goldleaf.plans.inputs import ORDER_RAW_SCHEMA, cleansed_orders, is_valid_order, order_raw, table
 
 DAY = dt.datetime(2024, 3, 1)
@@ -98,3 +98,22 @@ def test_similar_names_against_all_pairs(spark, odd_dir):
 def test_rising_days_compare_saved_totals(spark, odd_dir):
     plan = aggregates.category_rising_days(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" in plan and "FileScan" not in plan
+
+
+def test_cube_counts_each_order_and_customer_once(spark):
+    def order(o, c, date, region, hour=0):
+        return o, c, date, "10", "NEW", region, DAY + dt.timedelta(hours=hour), "f", None
+
+    # Order 1 was sent again for another region; order 4 never landed.
+    raw = spark.createDataFrame([order(1, 7, "2024-01-05", "west"), order(1, 7, "2024-01-05", "East ", 1), order(2, 7, "2024-01-09", "east"),
+                                 order(3, None, "2024-02-01", "east")], ORDER_RAW_SCHEMA)
+    lines = spark.createDataFrame([(1, 1, "toys", 2, 1.5), (1, 1, "toys", 2, 1.5), (1, 2, "Toys", 1, 4.0), (1, 3, "food", 1, 1.0),
+                                   (2, 1, "food", 3, 1.0), (3, 1, "food", None, 1.0), (4, 1, "food", 5, 2.0)],
+                                  "order_id long, line_no int, category string, quantity int, unit_price double")
+    cube = {tuple(r[:3]): tuple(r[3:]) for r in medallion.sales_cube(lines, raw).collect()}
+    assert cube["2024-01", "east", "toys"] == (7.0, 3, 1, 1)
+    assert cube["2024-01", "east", "ALL"] == cube["2024-01", "ALL", "ALL"] == (11.0, 7, 2, 1)
+    assert cube["2024-02", "ALL", "ALL"] == (None, None, 1, 0)
+    assert cube[None, None, "food"] == cube[None, "ALL", "ALL"] == (10.0, 5, 1, 0)
+    assert cube["ALL", "ALL", "food"] == (14.0, 9, 4, 1) and cube["ALL", "ALL", "ALL"] == (21.0, 12, 4, 1)
+    assert not any(region == "west" for _, region, _ in cube)
