@@ -28,13 +28,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from goldleaf.llm.batches import parts
 from goldleaf.llm.tokens import ChunkEncoder
 
 TIERS = (256, 512, 1024, 2048, 4096)
 STEP_WINDOWS = 16
 #: Pieces held open before the tiers are packed.
 OPEN_PIECES = 4096
-#: Texts tokenized together; their chunks and ids are in memory at once.
+#: Texts tokenized together, at most; their chunks and ids are in memory at once.
 TEXTS_TOGETHER = 2000
 #: Sequence and step numbers of one partition start at its number times this.
 NUMBERS_PER_TASK = 1 << 33
@@ -60,7 +61,8 @@ class Packer:
         for start in range(0, whole, self.longest):
             self._emit([(doc, start, ids[start:start + self.longest], len(ids))])
         if whole < len(ids):
-            self._route((doc, whole, ids[whole:], len(ids)))
+            # A copy, so that an open piece doesn't hold its whole document in memory.
+            self._route((doc, whole, ids[whole:].copy(), len(ids)))
 
     def _route(self, piece: tuple) -> None:
         self.pools[next(t for t in self.tiers if t >= len(piece[2]))].append(piece)
@@ -137,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers:
         encoder = ChunkEncoder(tokenizer_file)
         packer = Packer(tiers, TaskContext.get().partitionId() * NUMBERS_PER_TASK)
         end = np.array([end_id], dtype=np.uint32)
-        for batch in (b.slice(i, TEXTS_TOGETHER) for b in batches for i in range(0, len(b), TEXTS_TOGETHER)):
+        for batch in (part for b in batches for part in parts(b, 1, TEXTS_TOGETHER)):
             ids, at = encoder.encode(batch.column(1))
             for doc, a, b in zip(batch.column(0).to_pylist(), at[:-1], at[1:]):
                 packer.add(doc, np.concatenate([ids[a:b], end]))

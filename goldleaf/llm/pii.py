@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldleaf.llm.batches import parts
 from goldleaf.llm.tagger import PADDING, Tagger, codes
 from goldleaf.sources.storage import checkpointed
 
@@ -181,7 +182,7 @@ def span_list(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-#: Texts tagged together; their characters, labels and windows are in memory at once.
+#: Texts tagged together, at most; their characters, labels and windows are in memory at once.
 TEXTS_TOGETHER = 512
 
 
@@ -191,8 +192,7 @@ def tag_documents(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_TOGETHER):
-                part = batch.slice(at, TEXTS_TOGETHER)
+            for part in parts(batch, 1, TEXTS_TOGETHER):
                 found = list(find_spans([t or "" for t in part.column(1).to_pylist()], tagger))
                 counts = [[sum(k == kind for _, k, _ in base) for base, _ in found] for kind in range(len(KINDS))]
                 lists = [[span_list(f[i]) for f in found] for i in (0, 1)]
@@ -219,8 +219,7 @@ def redact_documents(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_TOGETHER):
-                part = batch.slice(at, TEXTS_TOGETHER)
+            for part in parts(batch, text, TEXTS_TOGETHER):
                 texts = part.column(text).to_pylist()
                 clean = [t and redacted(t, spans) for t, (_, spans) in zip(texts, find_spans([t or "" for t in texts], tagger))]
                 yield part.set_column(text, part.schema.field(text), pa.array(clean, part.schema.field(text).type))

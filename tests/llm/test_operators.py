@@ -7,10 +7,12 @@ import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from goldleaf.llm import credentials, decontaminate, nearest, packing, pii, repeats, simhash, toxicity, urls, warc
 from goldleaf.operators.components import connected_components
+from goldleaf.llm.batches import parts
 from goldleaf.llm.tagger import Tagger
 
 PROSE = " ".join(f"word{i * i % 97}" for i in range(120))
@@ -87,6 +89,13 @@ def test_large_groups_link_like_small_ones():
     assert all(np.bitwise_count(prints[a] ^ prints[b]) <= 3 for a, b in edges)
 
 
+def test_long_texts_are_worked_on_alone():
+    texts = ["a", None, "é" * 4, "b" * 30, "", "c", "d", "e"]
+    batch = pa.record_batch([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"])
+    assert [p.column(0).to_pylist() for p in parts(batch, 1, 3, 9)] == [[0, 1, 2], [3], [4, 5, 6], [7]]
+    assert [len(p) for p in parts(batch.slice(2), 1, 9, 9)] == [1, 1, 4] and not list(parts(batch.slice(8), 1, 3))
+
+
 def test_packing_places_every_token_once(docs, tokenizer_file):
     from tokenizers import Tokenizer
 
