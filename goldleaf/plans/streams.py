@@ -1,9 +1,8 @@
 """Streaming jobs over landed files.
 
-Each job streams one table's files from its folder (a glob picks the file
-name), runs until it has caught up with everything landed, and returns the
-sink as a batch DataFrame. Sink tables and checkpoints live in the run's
-folder; running a job again with the same ``root`` resumes after the last
+Each job streams one table's files from its folder, runs until it has
+caught up with everything landed, and returns the sink as a batch
+DataFrame. Sink tables and checkpoints live in the run's folder; running a job again with the same ``root`` resumes after the last
 committed batch instead of starting over.
 """
 
@@ -69,14 +68,21 @@ class StreamRun:
         return self.spark.table(self.table)
 
 
+def _landed(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    """Table ``name`` of the folder ``base`` as a stream. Like the batch reader,
+    it takes a table stored as one file or as a folder of files; Spark streams
+    a single file only if the path is a pattern."""
+    return jobs.file_stream(spark, f"{base.rstrip('/')}/{name}[.]parquet", schema)
+
+
 def _rate_ticks(spark: SparkSession, base: str) -> DataFrame:
-    """The rate tick file read as a stream of (timestamp, value)."""
-    return jobs.file_stream(spark, base, RATE_TICK_SCHEMA, glob="rate_tick.parquet")
+    """The rate ticks read as a stream of (timestamp, value)."""
+    return _landed(spark, base, "rate_tick", RATE_TICK_SCHEMA)
 
 
 def _order_files(spark: SparkSession, base: str) -> DataFrame:
     """Landed order files read as a stream with the declared bronze schema."""
-    return jobs.file_stream(spark, base, ORDER_RAW_SCHEMA, glob="order_raw.parquet")
+    return _landed(spark, base, "order_raw", ORDER_RAW_SCHEMA)
 
 
 def _sink_run(spark: SparkSession, stream: DataFrame, job: str, root: str | None,
@@ -256,7 +262,7 @@ def order_stream_change_match(spark: SparkSession, base: str, root: str | None =
     run = StreamRun.create(spark, "order_stream_change_match", root)
     landing, change = F.struct("ingest_ts", "amount_clean"), F.struct("changed_at", "change_source", "amount")
     landed = cleansed_orders(_order_files(spark, base)).select("order_id", landing.alias("landing"))
-    changed = jobs.file_stream(spark, base, ORDER_CHANGE_SCHEMA, glob="order_change.parquet").select("order_id", change.alias("change"))
+    changed = _landed(spark, base, "order_change", ORDER_CHANGE_SCHEMA).select("order_id", change.alias("change"))
     orders = landed.unionByName(changed, allowMissingColumns=True).groupBy("order_id").agg(
         F.collect_set("landing").alias("landings"), F.collect_set("change").alias("changes"))
 

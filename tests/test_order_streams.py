@@ -57,3 +57,17 @@ def test_changes_match_whichever_side_comes_first(spark, landing):
     assert read() == {(1, days(30), "web", 9, None, None), unmatched}
     land(spark, folder, "order_raw", [order(1, 0, "NEW"), order(1, 24, "NEW", "x"), order(1, 24 * 31, "NEW")], ORDER_RAW_SCHEMA)
     assert read() == {(1, days(30), "web", 9, days(0), 5.0), (1, days(30), "web", 9, days(1), None), unmatched}
+
+
+def test_streams_read_tables_stored_as_folders(spark, landing):
+    folder, root = landing
+    rows = [order(1, 0, "NEW"), order(2, 1, "NEW"), order(2, 1, "NEW")]
+    stored = spark.createDataFrame(rows, ORDER_RAW_SCHEMA).repartition(2)
+    stored.write.parquet(f"{folder}/order_raw.parquet")
+    spark.range(3).selectExpr("timestamp_ntz'2024-05-01' AS timestamp", "id AS value").write.parquet(f"{folder}/rate_tick.parquet")
+    counts = lambda: [tuple(r) for r in streams.order_stream_region_count(spark, folder, root).collect()]
+    assert counts() == [("east", 3)]
+    assert streams.order_stream_bronze_append(spark, folder, root).count() == 3
+    assert streams.rate_stream_transform(spark, folder, root).count() == 3
+    stored.limit(1).write.mode("append").parquet(f"{folder}/order_raw.parquet")
+    assert counts() == [("east", 4)]
