@@ -42,8 +42,8 @@ def region_partition_scan(spark: SparkSession, base: str, region: str = "east")
 
 def silver_hash_distributed_write(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Silver orders written after hash-distributing by cleaned region into
-    ``n`` tasks: every region's rows come from one task. (A hot region then
-    makes one large task; ``layout.write_partitioned`` is the balanced form.)"""
+    ``n`` buckets: every region's rows are in one bucket, which several tasks
+    write if the region is hot."""
     store = _store(spark, "silver_hash_distributed_write")
     name = unique_table_name("silver_orders")
     rows = order_raw(spark, base).withColumn("region_clean", clean_region("region"))

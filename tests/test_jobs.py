@@ -270,6 +270,27 @@ def test_hash_distributed_write_keeps_region_in_one_task(spark, odd_dir):
     assert len({r.task for r in task_of}) <= 10
 
 
+def test_hot_value_is_written_by_several_tasks_into_one_bucket(spark):
+    from goldleaf.operators.layout import write_distributed
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, "east").otherwise(F.concat(F.lit("r"), F.col("id") % 20)).alias("region"),
+        F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "1m")
+    try:
+        write_distributed(store, rows, "hot_region_t", "region", 10)
+    finally:
+        spark.conf.unset(setting)
+    table = store.read("hot_region_t")
+    file = F.col("_metadata.file_path")
+    files = table.select("region", F.regexp_extract(file, r"part-(\d+)", 1).alias("task"),
+                         F.regexp_extract(file, r"_(\d+)\.c000", 1).alias("bucket")).distinct().collect()
+    buckets = {r.region: {x.bucket for x in files if x.region == r.region} for r in files}
+    assert all(len(b) == 1 for b in buckets.values()) and len(set.union(*buckets.values())) <= 10
+    assert len({r.task for r in files if r.region == "east"}) > 1 and table.count() == 400_000
+
+
 def test_region_date_layout_sorted_within_files(spark, odd_dir):
     df = layout.region_date_layout(spark, odd_dir)
     for f in df.inputFiles():
