@@ -6,7 +6,7 @@ import datetime as dt
 from collections import defaultdict
 from itertools import combinations
 
-from goldleaf.plans import aggregates, insights, medallion
+from goldleaf.plans import aggregates, insights, medallion, quality
 from goldleaf.plans.inputs import ORDER_RAW_SCHEMA, cleansed_orders, is_valid_order, order_raw, table
 
 DAY = dt.datetime(2024, 3, 1)
@@ -117,3 +117,13 @@ def test_cube_counts_each_order_and_customer_once(spark):
     assert cube[None, None, "food"] == cube[None, "ALL", "ALL"] == (10.0, 5, 1, 0)
     assert cube["ALL", "ALL", "food"] == (14.0, 9, 4, 1) and cube["ALL", "ALL", "ALL"] == (21.0, 12, 4, 1)
     assert not any(region == "west" for _, region, _ in cube)
+
+
+def test_only_orders_with_several_versions_have_them_counted(spark, tmp_path):
+    sent = [(1, "5", "NEW"), (1, "5", "NEW"), (2, "5", "NEW"), (2, "5", None), (3, None, "NEW"), (3, "6", "NEW"), (3, "6", "PAID"), (4, None, None)]
+    spark.createDataFrame(sent, "order_id long, amount string, status string").write.parquet(f"{tmp_path}/order_raw.parquet")
+    conflicts = quality.order_resend_conflicts(spark, str(tmp_path))
+    assert rows(conflicts) == {(2, 2, 1, 2), (3, 3, 2, 2)}
+    # Read from the scan upwards, orders of one version go before any hash table of versions is built.
+    plan = conflicts._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Window") > plan.rindex("HashAggregate")
