@@ -7,7 +7,10 @@ content instead of appending to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -183,33 +186,64 @@ CUBE = ["order_month", "region_clean", "category_clean"]
 def sales_cube(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue, quantity, orders and customers per month, region and category and
     for every subtotal, where 'ALL' stands for all values, NULL included. A line
-    delivered twice counts once; an order sent twice counts as last landed."""
+    delivered twice counts once; an order sent twice counts as last landed.
+
+    Each distinct order or customer of a subtotal is counted at one of the cells
+    below it, so subtotals are sums over the cells and not over the orders."""
     latest = orders.groupBy("order_id").agg(F.max(F.struct(
         "ingest_ts", parse_ymd_date("order_date").alias("day"), clean_region("region").alias("region"),
         "customer_id")).alias("_order"))
-    sales = lines.dropDuplicates().join(latest, "order_id", "left").select(
-        F.date_format("_order.day", "yyyy-MM").alias("order_month"),
-        F.col("_order.region").alias("region_clean"),
-        standardize("category", case="lower", trim=True).alias("category_clean"),
-        "order_id", F.col("_order.customer_id").alias("customer_id"),
-        line_value().alias("_value"), F.col("quantity").cast("long").alias("_quantity"))
-    # Orders have several lines: sum those before the subtotals copy each row eightfold.
-    per_order = sales.groupBy(*CUBE, "order_id", "customer_id").agg(
-        F.sum("_value").alias("_value"), F.sum("_quantity").alias("_quantity"))
-    # An order has a row for each of its categories; over all categories only the first counts.
-    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category_clean")) == 1
-    # Once each customer has one row in a cell, rows are counted instead of distinct values.
-    sets = [[*kept, "customer_id"] for n in range(len(CUBE) + 1) for kept in combinations(CUBE, n)]
-    per_customer = per_order.withColumn("_first", first.cast("long")).groupingSets(sets, *CUBE, "customer_id").agg(
-        F.sum("_value").alias("_value"), F.sum("_quantity").alias("_quantity"),
-        F.count("order_id").alias("_orders"), F.sum("_first").alias("_first"),
-        *[F.grouping(c).alias(f"_all_{c}") for c in CUBE])
-    orders_in_cell = F.when(F.col("_all_category_clean") == 1, F.col("_first")).otherwise(F.col("_orders"))
-    cube = per_customer.groupBy(*CUBE, *[f"_all_{c}" for c in CUBE]).agg(
-        F.sum("_value").alias("revenue"), F.sum("_quantity").alias("quantity"),
-        F.sum(orders_in_cell).alias("orders"), F.count("customer_id").alias("customers"))
-    return cube.select(*[F.when(F.col(f"_all_{c}") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in CUBE],
-                       "revenue", "quantity", "orders", "customers")
+    # Dealt out by order once, for all steps up to the join.
+    sold = lines.repartition("order_id").dropDuplicates().select(
+        "order_id", standardize("category", case="lower", trim=True).alias("category_clean"),
+        line_value().alias("revenue"), F.col("quantity").cast("long").alias("quantity"))
+    # An order counts at its first line of each category, and over all categories at its first line.
+    by = Window.partitionBy("order_id").orderBy("category_clean")
+    first = F.row_number().over(by) == 1
+    new = first | ~F.lag("category_clean").over(by).eqNullSafe(F.col("category_clean"))
+    sales = sold.withColumns({"_orders": new.cast("long"), "_first": first.cast("long")}).join(latest, "order_id", "left").select(
+        F.trunc("_order.day", "month").alias("order_month"), F.col("_order.region").alias("region_clean"),
+        "category_clean", F.col("_order.customer_id").alias("customer_id"), "revenue", "quantity", "_orders", "_first")
+    # From here on a customer has one row in a cell, however many orders it has.
+    per_customer = sales.groupBy(*CUBE, "customer_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+        F.sum("_orders").alias("_orders"), F.sum("_first").alias("_first"))
+    kept = [s for n in range(len(CUBE) + 1) for s in combinations(CUBE, n)]
+    per_cell = with_first_rows(per_customer.repartition("customer_id")).groupBy(*CUBE).agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "quantity", "_orders", "_first", *map(_customers, kept))])
+    whole = {c: F.grouping(c) == 1 for c in CUBE}
+    customers = F.coalesce(*[F.when(reduce(and_, [~whole[c] if c in s else whole[c] for c in CUBE]), F.sum(_customers(s)))
+                             for s in kept])
+    return per_cell.cube(*CUBE).agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+        F.when(whole["category_clean"], F.sum("_first")).otherwise(F.sum("_orders")).alias("orders"),
+        customers.alias("customers"), *[whole[c].alias(f"_all_{c}") for c in CUBE],
+    ).withColumn("order_month", F.date_format("order_month", "yyyy-MM")).select(
+        *[F.when(F.col(f"_all_{c}"), "ALL").otherwise(F.col(c)).alias(c) for c in CUBE],
+        "revenue", "quantity", "orders", "customers")
+
+
+def _customers(kept: Iterable[str]) -> str:
+    """Column that counts the customers of subtotals by the columns ``kept``."""
+    return "_".join(["_customers", *sorted(kept)])
+
+
+def with_first_rows(per_customer: DataFrame) -> DataFrame:
+    """For every choice of the cube's columns, a column that is 1 at one row of each
+    customer and combination of their values, else 0. In sorted order such a row
+    differs from the one before; sorting from each column on, round the cube,
+    covers all choices."""
+    flags = {_customers(CUBE): F.col("customer_id").isNotNull()}
+    for i in range(len(CUBE)):
+        turned = CUBE[i:] + CUBE[:i]
+        by = Window.partitionBy("customer_id").orderBy(*turned)
+        new = (F.row_number().over(by) == 1) & F.col("customer_id").isNotNull()
+        flags.setdefault(_customers([]), new)
+        for n in range(1, len(CUBE)):
+            last = turned[n - 1]
+            new = new | (F.col("customer_id").isNotNull() & ~F.lag(last).over(by).eqNullSafe(F.col(last)))
+            flags[_customers(turned[:n])] = new
+    return per_customer.withColumns({name: flag.cast("long") for name, flag in flags.items()})
 
 
 def sales_cube_gold(spark: SparkSession, base: str) -> DataFrame:

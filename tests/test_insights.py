@@ -127,3 +127,19 @@ def test_only_orders_with_several_versions_have_them_counted(spark, tmp_path):
     # Read from the scan upwards, orders of one version go before any hash table of versions is built.
     plan = conflicts._jdf.queryExecution().sparkPlan().toString()
     assert plan.rindex("Window") > plan.rindex("HashAggregate")
+
+
+def test_cube_subtotals_are_sums_over_cells(spark):
+    at = dt.datetime(2024, 5, 1)
+    orders = spark.createDataFrame([(1, "2024-05-01", "east", at, 7), (2, "2024-05-02", "east", at, 7), (3, "2024-06-01", "west", at, None)],
+                                   "order_id long, order_date string, region string, ingest_ts timestamp_ntz, customer_id long")
+    lines = spark.createDataFrame([(1, 1, "a", 1, 2.0), (1, 1, "a", 1, 2.0), (1, 2, "b", 1, 3.0), (2, 1, "a", 2, 2.0), (3, 1, None, 1, 1.0)],
+                                  "order_id long, line_no long, category string, quantity int, unit_price double")
+    cube = medallion.sales_cube(lines, orders)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in cube.collect()}
+    assert got["ALL", "ALL", "ALL"] == (10.0, 5, 3, 1)
+    assert got["ALL", "east", "a"] == (6.0, 3, 2, 1)
+    assert got["2024-05", "ALL", "ALL"] == (9.0, 4, 2, 1)
+    assert got["ALL", "ALL", None] == got["2024-06", "west", None] == (1.0, 1, 1, 0)
+    copied = [x for x in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in x]
+    assert len(copied) == 1 and "customer_id" not in copied[0]
