Similar names: bounded edit distance, each pair listed at its first meeting

Symptom: customer_name_matches spent most of its time comparing names that share a few letters, and shuffled every close pair to drop its repeats, so both costs grew with the pairs and not with the names.
Evidence: on 97 thousand customer captures the join made 34 million comparisons of full edit distance, and 282 thousand close pairs were shuffled for a result of 181 thousand.
Fix: names of one length are compared from one side only, the distance is given up once it passes the allowed slips, and a pair that shares several parts counts at the first of them, which needs no shuffle.
Effect: at 1 GB of input CPU 2172 -> 891 s, shuffle 0.33 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 243 -> 86 s, peak JVM execution memory of a task 212 -> 78 MB; at 6 GB of input CPU 3798 -> 1140 s, shuffle 0.62 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 533 -> 111 s, peak JVM execution memory of a task 289 -> 88 MB; with hot keys, at 1 GB of input CPU 2573 -> 919 s, shuffle 0.33 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 286 -> 85 s, peak JVM execution memory of a task 212 -> 78 MB.

@@ -162,47 +162,70 @@ def customer_reach_by_period(spark: SparkSession, base: str) -> DataFrame:
     return customer_reach(store.read(name))
 
 
-def name_keys(name: str, per_slip: int, seeking: bool) -> Iterator[str]:
-    """Keys under which a name meets those that differ in few characters.
+def name_parts(size: int, length: int, per_slip: int) -> Iterator[tuple[int, int, int, int]]:
+    """Start and end of each part of a name of ``length`` characters, and the first and
+    last place where slips can have moved that part in a name of ``size``.
 
     A name of n characters allows n // ``per_slip`` slips and is cut into one more
-    part than that, so a part survives. It is found by its parts; a name that is
-    no longer seeks them at the few places where slips can have moved them."""
+    part than that, so a part survives."""
+    slips, moved = length // per_slip, size - length
+    cuts = [i * length // (slips + 1) for i in range(slips + 2)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        yield a, b, max(a - i, a + moved - slips + i, 0), min(a + i, a + moved + slips - i, size - (b - a))
+
+
+def name_keys(name: str, per_slip: int, seeking: bool) -> Iterator[str]:
+    """Keys under which a name meets those that differ in few characters. It is
+    found by its parts; a name that is no longer seeks them at the few places
+    where slips can have moved them."""
     size = len(name)
     longest = size
     while seeking and longest + 1 - size <= (longest + 1) // per_slip:
         longest += 1
     for length in range(size, longest + 1):
-        slips = length // per_slip
-        cuts = [i * length // (slips + 1) for i in range(slips + 2)]
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            moved = size - length
-            low, high = (max(a - i, a + moved - slips + i), min(a + i, a + moved + slips - i)) if seeking else (a, a)
-            for at in range(max(low, 0), min(high, size - (b - a)) + 1):
+        for i, (a, b, low, high) in enumerate(name_parts(size, length, per_slip)):
+            for at in range(low, high + 1) if seeking else (a,):
                 yield f"{length} {i} {name[at:at + b - a]}"
 
 
+def first_shared_part(one: str, two: str, per_slip: int) -> int:
+    """Number of the first part of ``two`` that ``one``, which is no longer, finds."""
+    return next(i for i, (a, b, low, high) in enumerate(name_parts(len(one), len(two), per_slip))
+                if two[a:b] in one[low:high + b - a])
+
+
 def similar_names(holders: DataFrame, per_slip: int = CHARACTERS_PER_SLIP) -> DataFrame:
     """Pairs of different names of ``holders`` (name, customers; each name once)
-    whose edit distance is at most one in ``per_slip`` characters of the longer."""
+    whose edit distance is at most one in ``per_slip`` characters of the longer.
+
+    Names that share several parts meet several times. Only the first of these
+    meetings counts, so that the pairs, which may far outnumber the names, need
+    no shuffle to list each once."""
 
-    def keys(seeking: bool) -> DataFrame:
+    def keys(seeking: bool, side: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [set(name_keys(n, per_slip, seeking)) for n in batch.column(0).to_pylist()]
                 own = pa.array([i for i, k in enumerate(found) for _ in k], pa.int32())
                 yield pa.record_batch([pa.array([k for keys in found for k in keys], pa.string()), *(c.take(own) for c in batch.columns)],
-                                      ["key", "name", "customers"])
-
-        return holders.select("name", "customers").mapInArrow(run, "key string, name string, customers long")
-
-    one, two = (keys(s).select("key", F.struct("name", "customers").alias(x)) for s, x in ((True, "one"), (False, "two")))
-    longer = F.greatest(F.length("one.name"), F.length("two.name"))
-    met = one.join(two, "key").filter(F.col("one.name") != F.col("two.name")).select(
-        F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"), F.floor(longer / per_slip).cast("int").alias("most")).distinct()
-    return met.withColumn("distance", F.levenshtein("a.name", "b.name")).filter(F.col("distance") <= F.col("most")).select(
-        F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), "distance",
-        F.col("a.customers").alias("customers_a"), F.col("b.customers").alias("customers_b"))
+                                      ["key", side, f"customers_{side}"])
+
+        return holders.select("name", "customers").mapInArrow(run, f"key string, {side} string, customers_{side} long")
+
+    def first_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = zip(*(batch.column(c).to_pylist() for c in ("key", "one", "two")))
+            yield batch.filter(pa.array([int(key.split(" ", 2)[1]) == first_shared_part(one, two, per_slip) for key, one, two in met], pa.bool_()))
+
+    # Of two names of one length each seeks the other; the lesser one's search is enough.
+    pairs = keys(True, "one").join(keys(False, "two"), "key").filter((F.length("one") < F.length("two")) | (F.col("one") < F.col("two")))
+    # Given the most slips allowed, the distance is -1 beyond them and costs less to find.
+    close = pairs.withColumn("distance", F.expr(f"levenshtein(one, two, int(length(two) div {per_slip}))")).filter("distance >= 0")
+    once, ordered = close.mapInArrow(first_meetings, close.schema), F.col("one") < F.col("two")
+    return once.select(
+        F.least("one", "two").alias("name_a"), F.greatest("one", "two").alias("name_b"), "distance",
+        F.when(ordered, F.col("customers_one")).otherwise(F.col("customers_two")).alias("customers_a"),
+        F.when(ordered, F.col("customers_two")).otherwise(F.col("customers_one")).alias("customers_b"))
 
 
 def customer_name_matches(spark: SparkSession, base: str) -> DataFrame:

@@ -95,6 +95,16 @@ def test_similar_names_against_all_pairs(spark, odd_dir):
     assert rows(insights.customer_name_matches(spark, odd_dir)) == want
 
 
+def test_close_names_are_listed_once_without_a_shuffle_of_pairs(spark, tmp_path):
+    # Names made up for the test; these share more than one part with each other.
+    borne = [(1, "Maria Garcia"), (1, "Maria Garcia"), (2, " maria garcia "), (3, "maria garcía"), (1, "maria garcias"), (4, None), (5, ""), (6, " ")]
+    spark.createDataFrame(borne, "cust_id long, name string").write.parquet(f"{tmp_path}/customer_snapshot.parquet")
+    assert sorted(map(tuple, insights.customer_name_matches(spark, str(tmp_path)).collect())) == [
+        ("maria garcia", "maria garcias", 1, 2, 1), ("maria garcia", "maria garcía", 1, 2, 1), ("maria garcias", "maria garcía", 2, 1, 1)]
+    holders = spark.createDataFrame([("maria garcia", 2), ("maria garcias", 1)], "name string, customers long")
+    assert "Aggregate" not in insights.similar_names(holders)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rising_days_compare_saved_totals(spark, odd_dir):
     plan = aggregates.category_rising_days(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" in plan and "FileScan" not in plan
