@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions import clean_region, parse_ymd_date
@@ -29,15 +29,21 @@ def erase_customers(store: TableStore, tables: dict[str, str], gold: str, custom
     versions that ``store`` wrote before are deleted, so that no erased row is
     left in their files; ``store.expire`` lists older ones for their owner."""
     named = lambda column: F.coalesce(F.col(column).isin(*customers), F.lit(False))
-    orders = store.read(tables["order_raw"]).filter(named("customer_id")).select("order_id").distinct()
+    # Kept for all three joins. Counting fills it, so that its size is known and few orders need no shuffle of the rows.
+    landings = store.read(tables["order_raw"]).filter(named("customer_id")).select("order_id").persist()
+    landings.count()
+    orders = landings.distinct().withColumn("_theirs", F.lit(True))
     report = []
     for name in CUSTOMER_TABLES:
         rows = store.read(tables[name])
-        kept = rows.filter(~named("cust_id")) if "cust_id" in rows.columns else rows.join(orders, "order_id", "left_anti")
-        before = rows.count()
-        store.replace(kept.select(rows.columns), tables[name])
-        after = store.read(tables[name]).count()
-        report.append((name, before, before - after, after))
+        marked = rows.withColumn("_theirs", named("cust_id")) if "cust_id" in rows.columns else rows.join(orders, "order_id", "left")
+        theirs, seen = F.coalesce("_theirs", F.lit(False)), Observation()
+        # Rows are counted while they are rewritten, in the last stage, whose tasks count once even if repeated.
+        counted = marked.observe(seen, F.count(F.lit(1)).alias("before"), F.count_if(theirs).alias("removed"))
+        store.replace(counted.filter(~theirs).select(rows.columns), tables[name])
+        before, removed = seen.get["before"], seen.get["removed"]
+        report.append((name, before, removed, before - removed))
+    landings.unpersist()
     store.replace(customer_totals(with_silver_columns(store.read(tables["order_raw"]))), gold)
     for name in (*tables.values(), gold):
         store.expire(name)

@@ -73,6 +73,31 @@ def test_nothing_of_an_erased_customer_is_left(spark, odd_dir):
     assert {r.table_name: (r.rows_before, r.rows_removed) for r in again} == {n: (after, 0) for n, (_, _, after) in first.items()}
 
 
+def test_rows_are_counted_while_they_are_rewritten(spark):
+    reads = []
+
+    class WatchedStore(TableStore):
+        def read(self, name, where=None):
+            reads.append(name)
+            return super().read(name, where)
+
+    store = WatchedStore(spark, new_run_location(spark, "erasure_test"))
+    tables = {name: unique_table_name(name) for name in corrections.CUSTOMER_TABLES}
+    # Order 1 landed under two customers, order 3 under none; rows without a key are nobody's.
+    store.write(spark.createDataFrame([landing(1, 7), landing(1, 8), landing(1, 7), landing(2, 8), landing(3, None), landing(None, 7)],
+                                      ORDER_RAW_SCHEMA), tables["order_raw"])
+    store.write(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "b"), (None, "c"), (4, None)], "order_id long, item string"), tables["order_line"])
+    store.write(spark.createDataFrame([], "order_id long, item string"), tables["order_change"])
+    store.write(spark.createDataFrame([(7, "a"), (None, "b"), (8, None), (7, "a")], "cust_id long, name string"), tables["customer_snapshot"])
+    store.write(spark.createDataFrame([], "cust_id long"), tables["customer_dim"])
+    report = corrections.erase_customers(store, tables, unique_table_name("gold"), [7, 99]).collect()
+    assert {r[0]: tuple(r[1:]) for r in report} == {"order_raw": (6, 3, 3), "order_line": (6, 2, 4), "order_change": (0, 0, 0),
+                                                    "customer_snapshot": (4, 2, 2), "customer_dim": (0, 0, 0)}
+    # Raw orders are also read for whose the orders are and for the totals.
+    assert {name: reads.count(stored) for name, stored in tables.items()} == dict.fromkeys(tables, 1) | {"order_raw": 3}
+    assert sorted(map(tuple, store.read(tables["order_line"]).collect()), key=str) == [(2, "b"), (2, "b"), (4, None), (None, "c")]
+
+
 def test_versions_written_by_others_stay(spark):
     root, name = new_run_location(spark, "expiry_test"), unique_table_name("numbers")
     earlier = TableStore(spark, root).write(spark.range(3).toDF("n"), name)
